@@ -140,6 +140,8 @@ def apply_service(df: DataFrame, service: ColumnService | BatchService,
 
 def _apply_batch_service(df: DataFrame, service: BatchService, inputs: dict[str, str],
                          mask: Column | None, prefix: str) -> DataFrame:
+    from voxflow.session import ship_package
+    ship_package(df.sparkSession)
     mask_col = "_service_mask"
     staged = df.withColumn(mask_col, F.coalesce(mask, F.lit(False)) if mask is not None else F.lit(True))
     out_fields = [T.StructField(prefix + f.name, f.dataType, True) for f in service.outputs.fields]

@@ -61,3 +61,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output folder for one run of ``job`` in the shared folder."""
     return f"{shared_dir(spark)}/voxflow/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Python stages that call library code (batch services, models) need the
+    package on the executors; when it is not installed there, a zip of it is
+    added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    import voxflow
+    root = os.path.dirname(os.path.abspath(voxflow.__file__))
+    folder = tempfile.mkdtemp(prefix="voxflow-pyfiles-")
+    archive = os.path.join(folder, "voxflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for dirpath, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
