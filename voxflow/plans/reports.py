@@ -189,7 +189,7 @@ def payload_size_quantiles(spark: SparkSession, base: str, accuracy: int = 10000
 
 def top_message_keys(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The busiest keys and their share of all input records (null keys in the total)."""
-    msgs = tables.voice_messages(spark, base)
+    msgs = tables.voice_messages(spark, base, spread_small=False)
     total = msgs.agg(F.count(F.lit(1))).scalar()
     counts = (msgs.filter(F.col("key").isNotNull()).groupBy("key")
               .agg(F.count(F.lit(1)).alias("records")))
@@ -200,14 +200,14 @@ def top_message_keys(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def approx_distinct_devices_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct non-null keys per UTC day."""
-    msgs = tables.voice_messages(spark, base)
+    msgs = tables.voice_messages(spark, base, spread_small=False)
     return (msgs.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("bigint").alias("devices")))
 
 
 def partition_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Offset and create-time coverage of each input partition."""
-    msgs = tables.voice_messages(spark, base)
+    msgs = tables.voice_messages(spark, base, spread_small=False)
     return (msgs.groupBy("partition")
             .agg(F.count_distinct("offset").alias("records"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"), F.min("timestamp").alias("min_timestamp"),
@@ -225,7 +225,7 @@ def late_arrival_report(spark: SparkSession, base: str, block: int = 100_000,
     running maximum inside each block give the same answer with bounded
     work per task. One shuffle, by (partition, block), serves every step.
     """
-    msgs = tables.voice_messages(spark, base).select("partition", "offset", "timestamp")
+    msgs = tables.voice_messages(spark, base, spread_small=False).select("partition", "offset", "timestamp")
     blocked = msgs.withColumn("block", F.floor(F.col("offset") / F.lit(block)))
     # Copies of one offset are identical: keep one row per offset.
     per_offset = (blocked.repartition("partition", "block")
@@ -252,7 +252,7 @@ def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
     The input is hash-partitioned once on (key, value, timestamp); both the
     per-offset and the per-group aggregation reuse that partitioning.
     """
-    msgs = tables.voice_messages(spark, base)
+    msgs = tables.voice_messages(spark, base, spread_small=False)
     grouped = (msgs.repartition("key", "value", "timestamp")
                .groupBy("key", "value", "timestamp", "partition", "offset").count()
                .groupBy("key", "value", "timestamp")
@@ -275,5 +275,5 @@ def dedupe_messages(msgs: DataFrame) -> DataFrame:
 
 def dedupe_retried_messages(spark: SparkSession, base: str) -> DataFrame:
     """The input topic without producer retries and repeated landings."""
-    return dedupe_messages(tables.voice_messages(spark, base))
+    return dedupe_messages(tables.voice_messages(spark, base, spread_small=False))
 

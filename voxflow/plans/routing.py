@@ -227,16 +227,15 @@ def outcome_per_record(spark: SparkSession, base: str) -> DataFrame:
 
 
 def routing_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Number of input records per outcome, all five outcomes listed."""
-    counts = _labelled(spark, base).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
-    spine = tables_spine(spark, "outcome", schemas.OUTCOMES)
-    return (spine.join(counts, "outcome", "left")
-            .select("outcome", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+    """Number of input records per outcome, all five outcomes listed.
 
-
-def tables_spine(spark: SparkSession, name: str, values) -> DataFrame:
-    """A tiny fixed list of labels (report rows that must appear even when empty)."""
-    return spark.createDataFrame([(v,) for v in values], f"{name} string")
+    One global aggregate of conditional counts (partial per task, so a
+    single tiny shuffle), unpivoted into one row per outcome.
+    """
+    lab = _labelled(spark, base)
+    wide = lab.agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in schemas.OUTCOMES])
+    pairs = ", ".join(f"'{o}', `{o}`" for o in schemas.OUTCOMES)
+    return wide.selectExpr(f"stack({len(schemas.OUTCOMES)}, {pairs}) as (outcome, records)")
 
 
 def route_voice_commands_frame(spark: SparkSession, base: str) -> DataFrame:

@@ -28,12 +28,27 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE).parquet(path)
 
 
-def voice_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "voice_messages")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
 
+    Decoding and routing are CPU-bound per record. A large topic dump already
+    scans as thousands of splits and is left alone; a small file (one row
+    group is one split) is redistributed round-robin so all cores share it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
 
-def parsed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "parsed_messages")
+
+def voice_messages(spark: SparkSession, base_dir: str, spread_small: bool = True) -> DataFrame:
+    df = read_table(spark, base_dir, "voice_messages")
+    return spread(df) if spread_small else df
+
+
+def parsed_messages(spark: SparkSession, base_dir: str, spread_small: bool = True) -> DataFrame:
+    df = read_table(spark, base_dir, "parsed_messages")
+    return spread(df) if spread_small else df
 
 
 def transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
