@@ -15,3 +15,15 @@ def fence(df: DataFrame) -> DataFrame:
     columns of a fenced frame stay above it.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def select_where(df: DataFrame, condition, *columns) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Only the named columns and the condition are computed, once, behind a
+    fence, so column pruning still reaches the scan and the filter cannot be
+    rewritten into a second evaluation of the columns it depends on.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    fenced = fence(df.select(*cols, condition.alias("_keep")))
+    return fenced.filter(F.col("_keep")).drop("_keep")

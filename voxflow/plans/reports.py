@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from voxflow import schemas
+from voxflow.functions.plan import select_where
 from voxflow.operators import routing
 from voxflow.plans.routing import _labelled, decode_messages
 from voxflow.sources import tables
@@ -35,18 +36,17 @@ def _outcome_is(name: str) -> Column:
 
 
 def _eligible_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Rows the transcriber saw, with their heard probability and language."""
+    """Rows the transcriber saw: timestamp, heard probability and language."""
     lab = _labelled(spark, base)
-    return lab.filter(F.col("outcome").isin(schemas.OUTCOME_UNRECOGNIZED, schemas.OUTCOME_ENGLISH,
-                                            schemas.OUTCOME_TRANSLATED)
-                      | F.col("reason").isin(schemas.ERR_NULL_PROBABILITY, schemas.ERR_NULL_LANGUAGE))
+    seen = (F.col("outcome").isin(schemas.OUTCOME_UNRECOGNIZED, schemas.OUTCOME_ENGLISH, schemas.OUTCOME_TRANSLATED)
+            | F.col("reason").isin(schemas.ERR_NULL_PROBABILITY, schemas.ERR_NULL_LANGUAGE))
+    return select_where(lab, seen, "timestamp", "heard_probability", "heard_language")
 
 
 def outcome_counts_by_language(spark: SparkSession, base: str) -> DataFrame:
     """Routing outcomes of valid records per declared language tag."""
-    lab = _labelled(spark, base).filter(F.col("reason").isNull()
-                                        | F.col("reason").isin(schemas.ERR_NULL_PROBABILITY,
-                                                               schemas.ERR_NULL_LANGUAGE))
+    valid = F.col("reason").isNull() | F.col("reason").isin(schemas.ERR_NULL_PROBABILITY, schemas.ERR_NULL_LANGUAGE)
+    lab = select_where(_labelled(spark, base), valid, "declared_language", "outcome")
     return (lab.groupBy(F.col("declared_language").alias("language"))
             .agg(F.count(F.lit(1)).alias("records"),
                  _count(_outcome_is(schemas.OUTCOME_DROPPED)).alias("dropped_short"),
@@ -102,7 +102,8 @@ def language_tag_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def translation_volume_daily(spark: SparkSession, base: str) -> DataFrame:
     """Rows sent to the translator per UTC day and transcribed source language."""
-    rows = _labelled(spark, base).filter(F.col("route") == schemas.BRANCH_LANG_OTHER)
+    rows = select_where(_labelled(spark, base), F.col("route") == schemas.BRANCH_LANG_OTHER,
+                        "timestamp", "heard_language")
     return (rows.groupBy(F.to_date("timestamp").alias("day"), F.col("heard_language").alias("language"))
             .agg(F.count(F.lit(1)).alias("translated")))
 
@@ -115,9 +116,9 @@ def _top(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
 
 def low_confidence_top_texts(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The most frequent transcripts among unrecognized commands."""
-    rows = _labelled(spark, base).filter(F.col("topic") == schemas.UNRECOGNIZED_TOPIC)
-    counts = (rows.filter(F.col("textCommand").isNotNull())
-              .groupBy("textCommand").agg(F.count(F.lit(1)).alias("records")))
+    rows = select_where(_labelled(spark, base), (F.col("topic") == schemas.UNRECOGNIZED_TOPIC)
+                        & F.col("textCommand").isNotNull(), "textCommand")
+    counts = (rows.groupBy("textCommand").agg(F.count(F.lit(1)).alias("records")))
     top = _top(counts, n, [F.col("records").desc(), F.col("textCommand").asc()])
     return top.select("rank", "textCommand", "records")
 
@@ -125,9 +126,9 @@ def low_confidence_top_texts(spark: SparkSession, base: str, n: int = 20) -> Dat
 def sample_unrecognized_for_review(spark: SparkSession, base: str, fraction: float = 0.01,
                                    seed: int = 20260301) -> DataFrame:
     """Bernoulli sample (fixed seed) of unrecognized commands for human review."""
-    rows = _labelled(spark, base).filter(F.col("topic") == schemas.UNRECOGNIZED_TOPIC)
-    return (rows.select("key", "partition", "offset", "id", "textCommand", "probability", "language")
-            .sample(withReplacement=False, fraction=fraction, seed=seed))
+    rows = select_where(_labelled(spark, base), F.col("topic") == schemas.UNRECOGNIZED_TOPIC,
+                        "key", "partition", "offset", "id", "textCommand", "probability", "language")
+    return (rows.sample(withReplacement=False, fraction=fraction, seed=seed))
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
@@ -156,7 +157,7 @@ def short_clip_devices(spark: SparkSession, base: str, n: int = 20) -> DataFrame
 
 def quarantine_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined input records per UTC day and reason."""
-    rows = _labelled(spark, base).filter(_outcome_is(schemas.OUTCOME_QUARANTINED))
+    rows = select_where(_labelled(spark, base), _outcome_is(schemas.OUTCOME_QUARANTINED), "timestamp", "reason")
     return (rows.groupBy(F.to_date("timestamp").alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("records")))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voxflow import schemas
 from voxflow.functions import codec
-from voxflow.functions.plan import fence
+from voxflow.functions.plan import select_where
 from voxflow.operators import routing, services
 from voxflow.operators.lookup import enrich_lookup
 from voxflow.sources import tables
@@ -109,25 +109,25 @@ def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
     def pick(name: str) -> Column:
         return F.when(other, F.col("x_" + name)).otherwise(F.col("t_" + name))
 
-    return fence(translated.select(
+    return translated.select(
         "partition", "offset", "key", "timestamp", "value",
         F.col("language").alias("declared_language"), F.col("audioCodec").alias("audio_codec"),
         "audio_bytes", outcome.alias("outcome"), reason.alias("reason"), "route", topic.alias("topic"),
         pick("id").alias("id"), pick("textCommand").alias("textCommand"),
         pick("probability").alias("probability"), pick("language").alias("language"),
         F.col("t_textCommand").alias("heard_text"), F.col("t_probability").alias("heard_probability"),
-        F.col("t_language").alias("heard_language")))
+        F.col("t_language").alias("heard_language"))
 
 
 def routed_results(labelled: DataFrame) -> DataFrame:
     """Rows published to the two result topics."""
-    return labelled.filter(F.col("topic").isNotNull()).select(*RESULT_COLUMNS)
+    return select_where(labelled, F.col("topic").isNotNull(), *RESULT_COLUMNS)
 
 
 def quarantined(labelled: DataFrame) -> DataFrame:
     """Records set aside, with their raw value and reason."""
-    return (labelled.filter(F.col("outcome") == schemas.OUTCOME_QUARANTINED)
-            .select("partition", "offset", "key", "value", "reason"))
+    return select_where(labelled, F.col("outcome") == schemas.OUTCOME_QUARANTINED,
+                        "partition", "offset", "key", "value", "reason")
 
 
 def fail_on_quarantine(labelled: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def fail_on_quarantine(labelled: DataFrame) -> DataFrame:
     bad = F.col("outcome") == schemas.OUTCOME_QUARANTINED
     message = F.format_string("invalid record at partition %s offset %s: %s",
                               F.col("partition"), F.col("offset"), F.col("reason"))
-    return labelled.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    return select_where(labelled, F.when(bad, F.raise_error(message)).otherwise(F.lit(True)), *labelled.columns)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -199,21 +199,18 @@ def route_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def translate_selected(spark: SparkSession, base: str) -> DataFrame:
     """Stub translation of the recognized non-English commands only."""
-    lab = _labelled(spark, base)
-    return (lab.filter(F.col("route") == schemas.BRANCH_LANG_OTHER)
-            .select("partition", "offset", "key", "id", "textCommand", "probability", "language"))
+    return select_where(_labelled(spark, base), F.col("route") == schemas.BRANCH_LANG_OTHER,
+                        "partition", "offset", "key", "id", "textCommand", "probability", "language")
 
 
 def recognized_commands(spark: SparkSession, base: str) -> DataFrame:
     """Merged English and translated branches of the recognized topic."""
-    lab = _labelled(spark, base)
-    return lab.filter(F.col("topic") == schemas.RECOGNIZED_TOPIC).select(*BRANCH_COLUMNS)
+    return select_where(_labelled(spark, base), F.col("topic") == schemas.RECOGNIZED_TOPIC, *BRANCH_COLUMNS)
 
 
 def unrecognized_commands(spark: SparkSession, base: str) -> DataFrame:
     """Transcribed commands at or below the threshold, transcripts untranslated."""
-    lab = _labelled(spark, base)
-    return lab.filter(F.col("topic") == schemas.UNRECOGNIZED_TOPIC).select(*BRANCH_COLUMNS)
+    return select_where(_labelled(spark, base), F.col("topic") == schemas.UNRECOGNIZED_TOPIC, *BRANCH_COLUMNS)
 
 
 def quarantine_voice_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -250,12 +247,6 @@ def rekey_commands_by_id(spark: SparkSession, base: str) -> DataFrame:
             .select("partition", "offset", F.col("id").alias("key"), "id", "audio", "audioCodec", "language"))
 
 
-def replay_window(labelled: DataFrame, start: str, end: str) -> DataFrame:
-    """Restrict a routing run to records whose create time is in [start, end)."""
-    ts = F.col("timestamp")
-    return labelled.filter((ts >= F.to_timestamp(F.lit(start))) & (ts < F.to_timestamp(F.lit(end))))
-
-
 def replay_from_timestamp(spark: SparkSession, base: str, start: str = "2026-03-08 00:00:00",
                           end: str = "2026-03-15 00:00:00") -> DataFrame:
     """Backfill: rerun routing for records created in [start, end) UTC.
