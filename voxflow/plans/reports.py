@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from voxflow import schemas
 from voxflow.functions.plan import select_where
+from voxflow.functions.timeparts import utc_day, utc_hour
 from voxflow.operators import routing
 from voxflow.plans.routing import _labelled, decode_messages
 from voxflow.sources import tables
@@ -59,7 +60,7 @@ def outcome_counts_by_language(spark: SparkSession, base: str) -> DataFrame:
 def device_daily_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Per message key and UTC day: records and how they fared."""
     lab = _labelled(spark, base)
-    return (lab.groupBy("key", F.to_date("timestamp").alias("day"))
+    return (lab.groupBy("key", utc_day(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  _count(_outcome_is(schemas.OUTCOME_QUARANTINED)).alias("quarantined"),
                  _count(_outcome_is(schemas.OUTCOME_DROPPED)).alias("dropped_short"),
@@ -71,7 +72,7 @@ def device_daily_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def recognition_rate_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly share of transcribed commands recognized, by create time."""
     rows = _eligible_rows(spark, base)
-    agg = (rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+    agg = (rows.groupBy(utc_hour(F.col("timestamp")).alias("hour"))
            .agg(F.count(F.lit(1)).alias("transcribed"),
                 _count(routing.is_recognized(F.col("heard_probability"))).alias("recognized")))
     return agg.withColumn("recognized_share", F.col("recognized") / F.col("transcribed"))
@@ -104,7 +105,7 @@ def translation_volume_daily(spark: SparkSession, base: str) -> DataFrame:
     """Rows sent to the translator per UTC day and transcribed source language."""
     rows = select_where(_labelled(spark, base), F.col("route") == schemas.BRANCH_LANG_OTHER,
                         "timestamp", "heard_language")
-    return (rows.groupBy(F.to_date("timestamp").alias("day"), F.col("heard_language").alias("language"))
+    return (rows.groupBy(utc_day(F.col("timestamp")).alias("day"), F.col("heard_language").alias("language"))
             .agg(F.count(F.lit(1)).alias("translated")))
 
 
@@ -158,7 +159,7 @@ def short_clip_devices(spark: SparkSession, base: str, n: int = 20) -> DataFrame
 def quarantine_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined input records per UTC day and reason."""
     rows = select_where(_labelled(spark, base), _outcome_is(schemas.OUTCOME_QUARANTINED), "timestamp", "reason")
-    return (rows.groupBy(F.to_date("timestamp").alias("day"), "reason")
+    return (rows.groupBy(utc_day(F.col("timestamp")).alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
@@ -202,7 +203,7 @@ def top_message_keys(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 def approx_distinct_devices_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct non-null keys per UTC day."""
     msgs = tables.voice_messages(spark, base, spread_small=False)
-    return (msgs.groupBy(F.to_date("timestamp").alias("day"))
+    return (msgs.groupBy(utc_day(F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("bigint").alias("devices")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voxflow import schemas
 from voxflow.functions import codec
+from voxflow.functions.timeparts import utc_hour
 from voxflow.operators import routing
 from voxflow.sources import tables
 
@@ -94,7 +95,7 @@ def result_topic_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly volume and mean confidence per result topic."""
     r = _results(spark, base)
     p = F.col("probability")
-    return (r.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (r.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(~_usable(p)).alias("missing_probability"),
                  F.avg(F.when(_usable(p), p)).alias("mean_probability")))
