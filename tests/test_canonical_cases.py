@@ -1,4 +1,4 @@
-"""The four reference topology cases, in batch and streaming, with call counting."""
+"""The four canonical routing cases, in batch and streaming, with call counting."""
 
 import os
 
@@ -58,7 +58,7 @@ def _run(spark, df):
     return rows, stt.value, tr.value
 
 
-def test_reference_cases_batch(spark):
+def test_canonical_cases_batch(spark):
     rows, stt_calls, tr_calls = _run(spark, _inputs(spark))
     assert rows["english"]["topic"] == schemas.RECOGNIZED_TOPIC
     assert rows["english"]["textCommand"] == "call john"
@@ -72,7 +72,7 @@ def test_reference_cases_batch(spark):
     assert tr_calls == 1   # only the recognized Spanish command
 
 
-def test_reference_cases_streaming(spark, tmp_path):
+def test_canonical_cases_streaming(spark, tmp_path):
     from voxflow.streaming.jobs import folder_messages, run_to_end
     from voxflow.sources import sinks
     src = tmp_path / "in"

@@ -5,6 +5,7 @@ import collections
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from voxflow import schemas
@@ -267,3 +268,17 @@ def test_resume_after_stop(spark, small, tmp_path):
     got = bag(tuple(r) for r in jobs.resume_routing(spark, landing, str(tmp_path / "run"), "*.parquet", 1).collect())
     want = bag(tuple(r) for r in routing.route_voice_commands_frame(spark, small).collect())
     assert got == want
+
+
+def test_streaming_dedupe_is_order_independent(spark, small, tmp_path):
+    from voxflow.plans import reports
+    from voxflow.streaming import jobs
+    landing = str(tmp_path / "landing")
+    # Newest offsets first, so retries arrive before the records they copy.
+    (tables.voice_messages(spark, small, spread_small=False)
+     .repartitionByRange(5, F.col("offset").desc()).write.parquet(landing))
+    run = str(tmp_path / "run")
+    jobs.run_to_end(jobs.start_dedupe(jobs.folder_messages(spark, landing, "*.parquet", 1), run))
+    got = bag(tuple(r) for r in jobs.deduped_table(spark, run).collect())
+    want = bag(tuple(r) for r in reports.dedupe_retried_messages(spark, small).collect())
+    assert got == want

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voxflow import schemas
 from voxflow.plans import results as result_plans
 from voxflow.plans.loading import ingest_clips
+from voxflow.plans.reports import dedupe_messages
 from voxflow.plans.routing import decode_messages, route_records
 from voxflow.session import new_run_dir
 from voxflow.sources import files, sinks
@@ -215,3 +216,36 @@ def latest_result_per_command(spark: SparkSession, base: str) -> DataFrame:
     folder, name = _split_dir(f"{base}/parsed_messages.parquet")
     t = latest_result_table(spark, folder, new_run_dir(spark, "latest_result_per_command"), name)
     return t.select("id", "topic", "textCommand", "probability", "language", "timestamp", "partition", "offset")
+
+
+def start_dedupe(messages: DataFrame, run: str, watermark: str | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Streaming de-duplication of producer retries and repeated landings.
+
+    State per (key, value, timestamp) group, kept in the checkpoint, holds
+    the smallest (partition, offset) seen so far; each micro-batch appends
+    the groups whose minimum changed to a change log (one folder per batch
+    id, overwritten on replay, so the sink is idempotent). With a
+    ``watermark`` on create time the state of old groups is dropped; a retry
+    carries its original create time, so the delay must cover the longest
+    retry interval.
+    """
+    if watermark:
+        messages = messages.withWatermark("timestamp", watermark)
+    first = F.min(F.struct("partition", "offset", "topic", "timestampType")).alias("first")
+    groups = messages.groupBy("key", "value", "timestamp").agg(first)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run}/changes/batch={batch_id}")
+
+    writer = (groups.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", f"{run}/checkpoint"))
+    return _trigger(writer, available_now).start()
+
+
+def deduped_table(spark: SparkSession, run: str) -> DataFrame:
+    """The de-duplicated topic: the final minimum per group over the change log."""
+    changes = spark.read.parquet(f"{run}/changes").drop("batch")
+    flat = changes.select("key", "value", "timestamp", "first.partition", "first.offset", "first.topic",
+                          "first.timestampType")
+    return dedupe_messages(flat).select(*[f.name for f in schemas.MESSAGE.fields])
