@@ -282,3 +282,22 @@ def test_streaming_dedupe_is_order_independent(spark, small, tmp_path):
     got = bag(tuple(r) for r in jobs.deduped_table(spark, run).collect())
     want = bag(tuple(r) for r in reports.dedupe_retried_messages(spark, small).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_result_topics_split_into_valid_and_quarantined(spark, data_root, dataset):
+    folder = f"{data_root}/{dataset}"
+    keys = lambda df: bag((r["topic"], r["partition"], r["offset"]) for r in df.collect())
+    total = keys(tables.parsed_messages(spark, folder).filter(F.col("topic").isin(*schemas.RESULT_TOPICS)))
+    valid = keys(results.read_result_topics(spark, folder))
+    bad = keys(results.quarantine_result_topics(spark, folder))
+    assert valid + bad == total
+    assert not (set(valid) & set(bad)) or all(total[k] > 1 for k in set(valid) & set(bad))
+
+
+def test_dedupe_stream_registered_job(spark, small):
+    from voxflow.plans import reports
+    from voxflow.streaming import jobs
+    got = bag(tuple(r) for r in jobs.dedupe_retried_messages_stream(spark, small).collect())
+    want = bag(tuple(r) for r in reports.dedupe_retried_messages(spark, small).collect())
+    assert got == want

@@ -132,3 +132,8 @@ def latest_per_id(results: DataFrame) -> DataFrame:
     return (results.filter(F.col("id").isNotNull()).groupBy("id").agg(best)
             .select("id", "best.topic", "best.textCommand", "best.probability", "best.language",
                     "best.timestamp", "best.partition", "best.offset"))
+
+
+def quarantine_result_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Result-topic records the consumer cannot decode, with the reason."""
+    return result_quarantine(decode_result_messages(tables.parsed_messages(spark, base)))

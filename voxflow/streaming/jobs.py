@@ -249,3 +249,11 @@ def deduped_table(spark: SparkSession, run: str) -> DataFrame:
     flat = changes.select("key", "value", "timestamp", "first.partition", "first.offset", "first.topic",
                           "first.timestampType")
     return dedupe_messages(flat).select(*[f.name for f in schemas.MESSAGE.fields])
+
+
+def dedupe_retried_messages_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The input topic de-duplicated by a stateful stream, read back after all input."""
+    folder, name = _split_dir(f"{base}/voice_messages.parquet")
+    run = new_run_dir(spark, "dedupe_retried_messages_stream")
+    run_to_end(start_dedupe(folder_messages(spark, folder, name), run))
+    return deduped_table(spark, run)
