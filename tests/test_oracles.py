@@ -3,7 +3,8 @@
 import pytest
 
 import bagcompare as B
-from voxflow.plans import reports, results, routing
+from voxflow.plans import loading, models, reports, results, routing
+from voxflow.streaming import jobs as streaming
 from voxflow.plans.sql import ORACLES
 
 JOBS = {
@@ -46,11 +47,23 @@ JOBS = {
     "ids_in_both_topics": results.ids_in_both_topics,
     "result_topic_hourly_counts": results.result_topic_hourly_counts,
     "confidence_histogram": results.confidence_histogram,
+    "ingest_audio_files": loading.ingest_audio_files,
+    "export_commands_json": loading.export_commands_json,
+    "stream_voice_source": streaming.stream_voice_source,
+    "route_voice_commands_stream": streaming.route_voice_commands_stream,
+    "follow_result_topics": streaming.follow_result_topics,
+    "latest_result_per_command": streaming.latest_result_per_command,
+    "transcribe_with_speech_model": models.transcribe_with_speech_model,
+    "translate_with_model": models.translate_with_model,
+    "dedupe_retried_messages_stream": streaming.dedupe_retried_messages_stream,
 }
 
+# Queries staged outside the library; their statements are checked through the entry file.
+STAGED = {"resume_voice_commands"}
+
 
 def test_every_statement_has_a_job():
-    assert set(ORACLES) == set(JOBS)
+    assert set(ORACLES) == set(JOBS) | STAGED
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

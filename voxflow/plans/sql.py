@@ -358,13 +358,25 @@ SELECT topic,
        count(*) AS records
 FROM results GROUP BY 1, 2""")
 
-INGEST_AUDIO_FILES_PATHS = r"""
-SELECT path, content AS audio, 'FLAC' AS "audioCodec",
+# Clip files taken by name, with the id derived from the path (SHA-256 hex).
+INGEST_AUDIO_FILES = r"""
+SELECT path, sha256(path) AS id, content AS audio, 'FLAC' AS "audioCodec",
        CASE WHEN regexp_matches(path, '/lang=[^/]*/') THEN regexp_extract(path, '/lang=([^/]*)/', 1) END AS "language"
 FROM audio_files
 WHERE suffix(regexp_extract(path, '[^/]*$'), '.flac')
   AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.') AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')"""
 
+EXPORT_COMMANDS_JSON = "SELECT id, audio, \"audioCodec\", \"language\" FROM (" + INGEST_AUDIO_FILES + ")"
+
+STREAM_VOICE_SOURCE = r"""
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM voice_messages"""
+
+LATEST_RESULT_PER_COMMAND = _with(RESULTS_CTE, """
+SELECT id, topic, "textCommand", probability, "language", "timestamp", "partition", "offset"
+FROM results WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, topic DESC, "partition" DESC,
+                                                    "offset" DESC) = 1""")
+
 ORACLES: dict[str, str] = {
     "decode_voice_messages": DECODE_VOICE_MESSAGES,
     "filter_payload": FILTER_PAYLOAD,
@@ -405,4 +417,14 @@ ORACLES: dict[str, str] = {
     "ids_in_both_topics": IDS_IN_BOTH_TOPICS,
     "result_topic_hourly_counts": RESULT_TOPIC_HOURLY_COUNTS,
     "confidence_histogram": CONFIDENCE_HISTOGRAM,
+    "ingest_audio_files": INGEST_AUDIO_FILES,
+    "export_commands_json": EXPORT_COMMANDS_JSON,
+    "stream_voice_source": STREAM_VOICE_SOURCE,
+    "route_voice_commands_stream": ROUTE_VOICE_COMMANDS,
+    "resume_voice_commands": ROUTE_VOICE_COMMANDS,
+    "follow_result_topics": READ_RESULT_TOPICS,
+    "latest_result_per_command": LATEST_RESULT_PER_COMMAND,
+    "transcribe_with_speech_model": TRANSCRIBE_COMMANDS,
+    "translate_with_model": TRANSLATE_SELECTED,
+    "dedupe_retried_messages_stream": DEDUPE_RETRIED_MESSAGES,
 }
