@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from voxflow import schemas
 from voxflow.functions import codec
 from voxflow.functions.plan import select_where
-from voxflow.operators import routing, services
+from voxflow.operators import routing, services, transforms
 from voxflow.operators.lookup import enrich_lookup
 from voxflow.sources import tables
 
@@ -243,8 +243,9 @@ def route_voice_commands_frame(spark: SparkSession, base: str) -> DataFrame:
 def rekey_commands_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Valid commands re-keyed by their own id (null id, null key); no shuffle."""
     d = decode_messages(tables.voice_messages(spark, base))
-    return (d.filter(F.col("error").isNull())
-            .select("partition", "offset", F.col("id").alias("key"), "id", "audio", "audioCodec", "language"))
+    valid = d.filter(F.col("error").isNull()).select(
+        "partition", "offset", "key", "id", "audio", "audioCodec", "language")
+    return transforms.select_key(valid, F.col("id"))
 
 
 def replay_from_timestamp(spark: SparkSession, base: str, start: str = "2026-03-08 00:00:00",
@@ -346,7 +347,8 @@ def unbatch_messages(messages: DataFrame) -> DataFrame:
     as_object = F.try_variant_get(doc, "$", "map<string,variant>")
     as_array = F.try_variant_get(doc, "$", "array<variant>")
     elements = F.when(closed & as_object.isNotNull(), F.array(doc)).when(closed, as_array)
-    exploded = base.select("partition", "offset", "key", F.posexplode(elements).alias("position", "element"))
+    exploded = transforms.flat_map(base.select("partition", "offset", "key", elements.alias("_elements")),
+                                   F.col("_elements"), "element").drop("_elements")
     decoded = codec.decode_command_elements(exploded, "element", require_audio=False)
     return decoded.filter(F.col("error").isNull()).select(
         "partition", "offset", F.col("position").cast("int").alias("position"), "key",
