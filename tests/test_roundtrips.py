@@ -184,15 +184,28 @@ def test_latest_result_per_command(spark, small):
 
 
 def test_latest_upsert_is_order_independent(spark, small, tmp_path):
-    from voxflow.streaming.jobs import upsert_latest
+    from voxflow.streaming.jobs import compact_latest, read_latest, upsert_latest
     rows = results.read_result_topics(spark, small)
     a, b = rows.randomSplit([0.5, 0.5], seed=7)
     upsert_latest(spark, str(tmp_path / "t1"), b, 0)
     upsert_latest(spark, str(tmp_path / "t1"), a, 1)
     upsert_latest(spark, str(tmp_path / "t2"), rows, 0)
-    one = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "t1/v=1")).collect())
-    two = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "t2/v=0")).collect())
+    one = sorted(tuple(r) for r in read_latest(spark, str(tmp_path / "t1")).collect())
+    two = sorted(tuple(r) for r in read_latest(spark, str(tmp_path / "t2")).collect())
     assert one == two
+    compact_latest(spark, str(tmp_path / "t1"))
+    upsert_latest(spark, str(tmp_path / "t1"), a, 2)
+    assert sorted(tuple(r) for r in read_latest(spark, str(tmp_path / "t1")).collect()) == two
+
+
+def test_latest_stream_in_several_batches(spark, small, tmp_path):
+    from voxflow.streaming import jobs
+    landing = str(tmp_path / "landing")
+    (tables.parsed_messages(spark, small, spread_small=False)
+     .repartitionByRange(4, F.col("offset").desc()).write.parquet(landing))
+    got = sorted(tuple(r) for r in jobs.latest_result_table(spark, landing, str(tmp_path / "run"), "*.parquet", 1).collect())
+    want = sorted(tuple(r) for r in results.latest_per_id(results.read_result_topics(spark, small)).collect())
+    assert got == want
 
 
 def test_approx_distinct_within_five_percent(spark, data_root):

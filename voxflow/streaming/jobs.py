@@ -179,20 +179,59 @@ def ingest_stream(spark: SparkSession, folder: str, run: str, files_per_batch: i
 def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of result rows into the latest-per-id table.
 
-    The table is a series of versioned snapshots (``v=<batch_id>``). Each
-    merge reduces the previous snapshot plus the batch to one row per id
-    (insert new ids, replace older rows) and writes the next version; a
-    replayed batch id rewrites its own version, so the merge is idempotent.
+    The table is a change log: each batch id writes (idempotently, replays
+    overwrite their own folder) the rows that may be the latest for their
+    id; readers reduce the log with ``read_latest``. Only the batch's own
+    rows are written, so a merge costs the size of the batch, not of the
+    table; ``compact_latest`` folds the log into a snapshot when it grows.
     """
+    result_plans.latest_per_id(batch).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest result per id: the newest snapshot plus the changes written after it."""
     from pyspark.errors import AnalysisException
-    latest = result_plans.latest_per_id(batch)
     try:
-        current = spark.read.parquet(f"{table_dir}/v={batch_id - 1}") if batch_id > 0 else None
+        changes = spark.read.parquet(f"{table_dir}/changes")
     except AnalysisException:
-        current = None
-    if current is not None:
-        latest = result_plans.latest_per_id(current.unionByName(latest))
-    latest.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        changes = None
+    try:
+        snaps = spark.read.parquet(f"{table_dir}/snapshots")
+        upto = snaps.agg(F.max("upto")).scalar()
+        snapshot = snaps.filter(F.col("upto") == upto).drop("upto")
+        if changes is not None:
+            changes = changes.filter(F.col("batch") > upto)
+    except AnalysisException:
+        snapshot = None
+    parts = [p.drop("batch") if "batch" in p.columns else p for p in (snapshot, changes) if p is not None]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return result_plans.latest_per_id(rows)
+
+
+def compact_latest(spark: SparkSession, table_dir: str) -> None:
+    """Fold the change log into a new snapshot (one shuffle by id over snapshot + changes)."""
+    last = spark.read.parquet(f"{table_dir}/changes").agg(F.max("batch")).first()[0]
+    read_latest(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={last}")
+
+
+def start_latest(results_stream: DataFrame, run: str, available_now: bool = True) -> StreamingQuery:
+    """Upsert a stream of result rows into the latest-per-id table under ``run``.
+
+    The newest record per id is kept in the checkpointed state of a
+    streaming aggregation (partitioned by id across the cluster); each
+    micro-batch emits only the ids whose newest record changed, and those
+    are merged into the table.
+    """
+    best = F.max(F.struct(*result_plans.LATEST_ORDER, "textCommand", "probability", "language")).alias("best")
+    changed = (results_stream.filter(F.col("id").isNotNull()).groupBy("id").agg(best)
+               .select("id", "best.*"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(batch.sparkSession, f"{run}/table", batch, batch_id)
+
+    writer = (changed.writeStream.outputMode("update").foreachBatch(merge)
+              .option("checkpointLocation", f"{run}/checkpoint"))
+    return _trigger(writer, available_now).start()
 
 
 def latest_result_table(spark: SparkSession, folder: str, run: str, glob: str | None = None,
@@ -200,16 +239,8 @@ def latest_result_table(spark: SparkSession, folder: str, run: str, glob: str |
     """Upsert both result topics, as a stream, into a table of the latest result per id."""
     decoded = result_plans.decode_result_messages(folder_messages(spark, folder, glob, files_per_batch))
     rows = decoded.filter(F.col("error").isNull()).select(*result_plans.RESULT_ROW)
-    state = {"last": -1}
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, f"{run}/table", batch, batch_id)
-        state["last"] = max(state["last"], batch_id)
-
-    q = (rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    return spark.read.parquet(f"{run}/table/v={state['last']}")
+    run_to_end(start_latest(rows, run))
+    return read_latest(spark, f"{run}/table")
 
 
 def latest_result_per_command(spark: SparkSession, base: str) -> DataFrame:
