@@ -63,3 +63,21 @@ def test_model_path_equals_expression_path(spark, small):
 def test_lookup_join_is_not_forced_to_broadcast(spark, small):
     text = plan(routing.route_commands_by_lookup(spark, small).filter(F.lit(True)))
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
+
+
+def test_retry_groups_combine_before_shuffling(spark, small):
+    from voxflow.plans import reports
+    text = plan(reports.retry_duplicates(spark, small))
+    tree = text.split("\n\n")[0]
+    # Every exchange sits on top of a partial aggregate: copies fold inside each task first.
+    lines = [ln.strip(" +-*") for ln in tree.splitlines()]
+    for i, ln in enumerate(lines):
+        if ln.startswith("Exchange"):
+            below = [x for x in lines[i + 1:] if not x.startswith("Sort (")][0]
+            assert below.startswith(("HashAggregate", "SortAggregate")), tree
+    assert "partial_min" in text
+
+
+def test_lookup_salts_unmatchable_rows(spark, small):
+    text = plan(routing.enrich_lookup_job(spark, small))
+    assert "_lookup_salt" in text

@@ -27,12 +27,17 @@ def enrich_lookup(commands: DataFrame, transcripts: DataFrame, id_col: str = "id
     or a row outside ``mask`` gets the defaults. Lookup ids must be unique.
     """
     key = F.col(id_col) if mask is None else F.when(mask, F.col(id_col))
-    left = commands.withColumn("_lookup_id", key)
-    right = transcripts.select(F.col("id").alias("_lookup_id"),
+    # Rows that cannot match (null id, or outside the mask) get a non-zero salt:
+    # they still never match, but they spread over the shuffle instead of all
+    # hashing to the partition of the null key.
+    salt = F.when(key.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in commands.columns]), F.lit(1024)) + 1
+                  ).otherwise(F.lit(0))
+    left = commands.withColumn("_lookup_id", key).withColumn("_lookup_salt", salt)
+    right = transcripts.select(F.col("id").alias("_lookup_id"), F.lit(0).cast("long").alias("_lookup_salt"),
                                F.col("textCommand").alias("_lookup_text"),
                                F.col("probability").alias("_lookup_prob"),
                                F.lit(True).alias("_lookup_hit"))
-    joined = left.join(right, on="_lookup_id", how="left")
+    joined = left.join(right, on=["_lookup_id", "_lookup_salt"], how="left")
     matched = F.coalesce(F.col("_lookup_hit"), F.lit(False))
     return joined.select(
         *[F.col(c) for c in commands.columns if c not in ("matched", "textCommand", "probability")],

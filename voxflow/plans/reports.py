@@ -224,14 +224,14 @@ def late_arrival_report(spark: SparkSession, base: str, block: int = 100_000,
     partition minus the record's own. A running maximum over a whole topic
     partition would put all of it in one task, so offsets are cut into
     blocks of ``block``: a block-level prefix maximum (small table) plus a
-    running maximum inside each block give the same answer with bounded
-    work per task. One shuffle, by (partition, block), serves every step.
+    running maximum inside each block give the same answer with at most
+    ``block`` rows per window task. Copies of one offset are collapsed by a
+    map-side-combined aggregation first, so a record landed many times
+    never reaches one task in bulk.
     """
     msgs = tables.voice_messages(spark, base, spread_small=False).select("partition", "offset", "timestamp")
     blocked = msgs.withColumn("block", F.floor(F.col("offset") / F.lit(block)))
-    # Copies of one offset are identical: keep one row per offset.
-    per_offset = (blocked.repartition("partition", "block")
-                  .groupBy("partition", "block", "offset").agg(F.max("timestamp").alias("ts")))
+    per_offset = blocked.groupBy("partition", "block", "offset").agg(F.max("timestamp").alias("ts"))
     ts_us = F.unix_micros("ts")
     inside = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     with_inner = per_offset.withColumn("inner_max", F.max(ts_us).over(inside))
@@ -251,15 +251,15 @@ def late_arrival_report(spark: SparkSession, base: str, block: int = 100_000,
 def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of copies (same key, value and create time) at two or more offsets.
 
-    The input is hash-partitioned once on (key, value, timestamp); both the
-    per-offset and the per-group aggregation reuse that partitioning.
+    Two aggregations, each combined map-side before its shuffle: first one
+    row per (group, offset), which folds repeated landings, then one row per
+    group. A group holding a large share of all records is reduced inside
+    every task before anything moves.
     """
     msgs = tables.voice_messages(spark, base, spread_small=False)
-    grouped = (msgs.repartition("key", "value", "timestamp")
-               .groupBy("key", "value", "timestamp", "partition", "offset").count()
-               .groupBy("key", "value", "timestamp")
-               .agg(F.min(F.struct("partition", "offset")).alias("first"),
-                    F.count(F.lit(1)).alias("copies")))
+    per_offset = msgs.groupBy("key", "value", "timestamp", "partition", "offset").count()
+    grouped = (per_offset.groupBy("key", "value", "timestamp")
+               .agg(F.min(F.struct("partition", "offset")).alias("first"), F.count(F.lit(1)).alias("copies")))
     return grouped.filter(F.col("copies") >= 2).select(
         F.col("first.partition").alias("first_partition"), F.col("first.offset").alias("first_offset"),
         F.col("key").cast("string").alias("key"), "timestamp",
