@@ -314,3 +314,11 @@ def test_dedupe_stream_registered_job(spark, small):
     got = bag(tuple(r) for r in jobs.dedupe_retried_messages_stream(spark, small).collect())
     want = bag(tuple(r) for r in reports.dedupe_retried_messages(spark, small).collect())
     assert got == want
+
+
+def test_ingest_with_random_ids(spark, small):
+    got = loading.ingest_clips(tables.audio_files(spark, small), id_mode="uuid").collect()
+    ids = [r["id"] for r in got]
+    assert len(ids) == len(set(ids)) and all(len(i) == 36 for i in ids)
+    with pytest.raises(ValueError):
+        loading.ingest_clips(tables.audio_files(spark, small), id_mode="counter")
