@@ -45,13 +45,18 @@ def folder_messages(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+                   max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Kafka topics read as a stream from the earliest offset, message schema only.
 
-    Needs the spark-sql-kafka package on the classpath.
+    A topic has far fewer partitions than a cluster has cores, so the offset
+    ranges are split into at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) without a shuffle. Needs the spark-sql-kafka
+    package on the classpath.
     """
+    splits = min_partitions or spark.sparkContext.defaultParallelism
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
+              .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
+              .option("minPartitions", str(splits)))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*[f.name for f in schemas.MESSAGE.fields])
@@ -62,8 +67,14 @@ def _trigger(writer, once: bool):
 
 
 def start_routing(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                  query_name: str | None = None) -> StreamingQuery:
-    """Start the routing job over a message stream, writing through one routed sink."""
+                  query_name: str | None = None, spread_to: int | None = None) -> StreamingQuery:
+    """Start the routing job over a message stream, writing through one routed sink.
+
+    ``spread_to`` redistributes each micro-batch round-robin over that many
+    tasks before decoding, for sources with a few large splits.
+    """
+    if spread_to:
+        messages = messages.repartition(spread_to)
     routed = sinks.routed_messages(route_records(decode_messages(messages)))
     writer = (routed.writeStream.format("parquet").partitionBy("destination")
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -113,7 +124,9 @@ def route_voice_commands_stream(spark: SparkSession, base: str) -> DataFrame:
     """The routing job run as a stream over the input topic; result topics read back."""
     folder, name = _split_dir(f"{base}/voice_messages.parquet")
     run = new_run_dir(spark, "route_voice_commands_stream")
-    run_to_end(start_routing(folder_messages(spark, folder, name), f"{run}/out", f"{run}/checkpoint"))
+    # The dump is one file (one split): spread each micro-batch over the cluster.
+    run_to_end(start_routing(folder_messages(spark, folder, name), f"{run}/out", f"{run}/checkpoint",
+                             spread_to=spark.sparkContext.defaultParallelism))
     return read_routed_results(spark, f"{run}/out")
 
 
