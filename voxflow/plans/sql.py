@@ -377,6 +377,63 @@ FROM results WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, topic DESC, "partition" DESC,
                                                     "offset" DESC) = 1""")
 
+# Flat-map: an object value is one command at position 0, a top-level array one
+# per element; elements must be command objects (audio may be null).
+UNBATCH_ARRAY_MESSAGES = r"""
+WITH src AS (
+  SELECT "partition", "offset", CASE WHEN "key" IS NULL THEN NULL ELSE decode("key") END AS "key",
+         try(decode("value")) AS txt
+  FROM voice_messages),
+docs AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND regexp_matches(txt, '[}\]][ \t\r\n]*$')
+                 THEN CAST(txt AS JSON) END AS j
+  FROM src),
+arrs AS (
+  SELECT "partition", "offset", "key",
+         CASE WHEN json_type(j) = 'OBJECT' THEN [j]
+              WHEN json_type(j) = 'ARRAY' THEN CAST(json_extract(j, '$[*]') AS JSON[]) END AS elems
+  FROM docs WHERE j IS NOT NULL),
+el AS (
+  SELECT "partition", "offset", "key", generate_subscripts(elems, 1) - 1 AS position, unnest(elems) AS e
+  FROM arrs),
+ok AS (
+  SELECT * FROM el
+  WHERE json_type(e) = 'OBJECT'
+    AND len(list_filter(json_keys(e), lambda k: k NOT IN ('id', 'audio', 'audioCodec', 'language'))) = 0
+    AND coalesce(json_type(e, '$.id'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(e, '$.audio'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(e, '$.audioCodec'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(e, '$.language'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND (json_extract_string(e, '$.audio') IS NULL
+         OR (regexp_full_match(json_extract_string(e, '$.audio'), '[A-Za-z0-9+/]*={0,2}')
+             AND length(json_extract_string(e, '$.audio')) % 4 = 0)))
+SELECT "partition", "offset", CAST(position AS INTEGER) AS position, "key",
+       json_extract_string(e, '$.id') AS id, from_base64(json_extract_string(e, '$.audio')) AS audio,
+       json_extract_string(e, '$.audioCodec') AS "audioCodec", json_extract_string(e, '$.language') AS "language"
+FROM ok"""
+
+# Result-topic records that are not valid results, with the first failed rule.
+QUARANTINE_RESULT_TOPICS = _with(RESULTS_CTE, r"""
+, allr AS (
+  SELECT topic, "partition", "offset", "key", "value", try(decode("value")) AS txt
+  FROM parsed_messages WHERE topic IN ('recognized-commands', 'unrecognized-commands')),
+typed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(CAST(txt AS JSON)) END AS jtype,
+         CASE WHEN txt IS NOT NULL AND json_valid(txt) AND regexp_matches(txt, '\}[ \t\r\n]*$')
+              THEN CAST(txt AS JSON) END AS j
+  FROM allr)
+SELECT a.topic, a."partition", a."offset",
+       CASE WHEN a."key" IS NULL THEN NULL ELSE decode(a."key") END AS "key", a."value",
+       CASE WHEN a."value" IS NULL OR octet_length(a."value") = 0 THEN 'no_record'
+            WHEN a.jtype = 'NULL' THEN 'no_record'
+            WHEN a.j IS NULL OR a.jtype <> 'OBJECT' THEN 'malformed'
+            WHEN len(list_filter(json_keys(a.j), lambda k: k NOT IN ('id', 'textCommand', 'probability', 'language'))) > 0
+              THEN 'unknown_field'
+            ELSE 'bad_type' END AS reason
+FROM typed a
+WHERE NOT EXISTS (SELECT 1 FROM results r
+                  WHERE r.topic = a.topic AND r."partition" = a."partition" AND r."offset" = a."offset")""")
+
 ORACLES: dict[str, str] = {
     "decode_voice_messages": DECODE_VOICE_MESSAGES,
     "filter_payload": FILTER_PAYLOAD,
@@ -427,4 +484,6 @@ ORACLES: dict[str, str] = {
     "transcribe_with_speech_model": TRANSCRIBE_COMMANDS,
     "translate_with_model": TRANSLATE_SELECTED,
     "dedupe_retried_messages_stream": DEDUPE_RETRIED_MESSAGES,
+    "unbatch_array_messages": UNBATCH_ARRAY_MESSAGES,
+    "quarantine_result_topics": QUARANTINE_RESULT_TOPICS,
 }
