@@ -79,18 +79,22 @@ def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
     translator = translator or services.StubTranslator()
     valid = F.col("error").isNull()
     eligible = valid & routing.payload_large_enough(F.col("audio"), min_audio_bytes)
-    staged = (decoded.withColumn("audio_bytes", F.octet_length("audio"))
-              .withColumn("_eligible", F.coalesce(eligible, F.lit(False))))
-    heard = transcribe(staged, F.col("_eligible")).drop("audio")
+    staged = decoded.withColumns({"audio_bytes": F.octet_length("audio"),
+                                  "_eligible": F.coalesce(eligible, F.lit(False))})
+    heard = transcribe(staged, F.col("_eligible"))
     route = F.when(F.col("_eligible"), routing.route_label(
         F.col("t_probability"), F.col("t_language"), threshold, english_prefix))
-    labelled = heard.withColumn("route", route)
-    translate_mask = F.col("route") == schemas.BRANCH_LANG_OTHER
-    translated = services.apply_service(
-        labelled, translator,
-        {"id": "t_id", "textCommand": "t_textCommand", "probability": "t_probability", "language": "t_language"},
-        translate_mask, prefix="x_")
+    labelled = heard.select(*[c for c in heard.columns if c != "audio"], route.alias("route"))
     other = F.col("route") == schemas.BRANCH_LANG_OTHER
+    heard_fields = {"id": "t_id", "textCommand": "t_textCommand", "probability": "t_probability",
+                    "language": "t_language"}
+    if isinstance(translator, services.ColumnService):
+        # An expression translator is evaluated in the final projection, for lang-other rows only.
+        answers = translator.outputs({n: F.col(c) for n, c in heard_fields.items()})
+        translated = labelled
+    else:
+        translated = services.apply_service(labelled, translator, heard_fields, other, prefix="x_")
+        answers = {n: F.col("x_" + n) for n in heard_fields}
 
     outcome = (F.when(~valid, F.lit(schemas.OUTCOME_QUARANTINED))
                .when(~F.col("_eligible"), F.lit(schemas.OUTCOME_DROPPED))
@@ -107,7 +111,7 @@ def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
              .when(F.col("route") == schemas.BRANCH_NOT_RECOGNIZED, F.lit(schemas.UNRECOGNIZED_TOPIC)))
 
     def pick(name: str) -> Column:
-        return F.when(other, F.col("x_" + name)).otherwise(F.col("t_" + name))
+        return F.when(other, answers[name]).otherwise(F.col(heard_fields[name]))
 
     return translated.select(
         "partition", "offset", "key", "timestamp", "value",
