@@ -217,11 +217,6 @@ def unrecognized_commands(spark: SparkSession, base: str) -> DataFrame:
     return select_where(_labelled(spark, base), F.col("topic") == schemas.UNRECOGNIZED_TOPIC, *BRANCH_COLUMNS)
 
 
-def quarantine_voice_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Every input record the routing job sets aside, with its reason."""
-    return quarantined(_labelled(spark, base))
-
-
 def outcome_per_record(spark: SparkSession, base: str) -> DataFrame:
     """What happened to each input record."""
     return _labelled(spark, base).select("partition", "offset", "outcome", "reason")
@@ -254,22 +249,24 @@ def rekey_commands_by_id(spark: SparkSession, base: str) -> DataFrame:
 
 def replay_from_timestamp(spark: SparkSession, base: str, start: str = "2026-03-08 00:00:00",
                           end: str = "2026-03-15 00:00:00") -> DataFrame:
-    """Backfill: rerun routing for records created in [start, end) UTC.
+    """Backfill: rerun the routing job for records created in [start, end) UTC.
 
     The window filter is applied to the scan, so Parquet skips row groups
-    outside it before any decoding.
+    outside it before any decoding; records outside the window produce
+    nothing, not even quarantine rows. Both result topics and the quarantine
+    destination are written; the result topics are read back.
     """
     ts = F.col("timestamp")
     msgs = tables.voice_messages(spark, base).filter(
         (ts >= F.to_timestamp(F.lit(start))) & (ts < F.to_timestamp(F.lit(end))))
-    return routed_results(route_records(decode_messages(msgs)))
+    return _read_results(spark, _run(spark, msgs, "replay_from_timestamp"))
 
 
 def route_commands_by_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """Routing job with transcription replaced by the transcript lookup."""
+    """The routing job with transcription replaced by the transcript lookup; results read back."""
     lookup = lookup_transcriber(tables.transcripts(spark, base))
-    lab = route_records(decode_messages(tables.voice_messages(spark, base)), transcribe=lookup)
-    return routed_results(lab)
+    out = _run(spark, tables.voice_messages(spark, base), "route_commands_by_lookup", transcribe=lookup)
+    return _read_results(spark, out)
 
 
 def enrich_lookup_job(spark: SparkSession, base: str) -> DataFrame:
@@ -310,21 +307,38 @@ def run_routing_job(messages: DataFrame, out_dir: str, transcribe: Transcribe |
     return out_dir
 
 
-def _run_and_read(spark: SparkSession, base: str, job: str, on_error: str = "quarantine") -> DataFrame:
+def _run(spark: SparkSession, messages: DataFrame, job: str, on_error: str = "quarantine",
+         transcribe: Transcribe | None = None) -> str:
     from voxflow.session import new_run_dir
+    return run_routing_job(messages, new_run_dir(spark, job), transcribe=transcribe, on_error=on_error)
+
+
+def _read_results(spark: SparkSession, out: str) -> DataFrame:
     from voxflow.sources import sinks
-    out = run_routing_job(tables.voice_messages(spark, base), new_run_dir(spark, job), on_error=on_error)
     return sinks.decode_routed_results(sinks.read_destination(spark, out))
 
 
+def _read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    from voxflow.sources import sinks
+    q = sinks.read_destination(spark, out, schemas.QUARANTINE_DESTINATION)
+    return q.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                    codec.utf8_text(F.col("key")).alias("key"), "value", "reason")
+
+
 def route_voice_commands(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch job: publish both result topics (and quarantine), read results back."""
-    return _run_and_read(spark, base, "route_voice_commands")
+    return _read_results(spark, _run(spark, tables.voice_messages(spark, base), "route_voice_commands"))
 
 
 def fail_on_invalid_record(spark: SparkSession, base: str) -> DataFrame:
     """The routing job under the failing error policy: an invalid record aborts the run."""
-    return _run_and_read(spark, base, "fail_on_invalid_record", on_error="fail")
+    out = _run(spark, tables.voice_messages(spark, base), "fail_on_invalid_record", on_error="fail")
+    return _read_results(spark, out)
+
+
+def quarantine_voice_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Run the routing job and read back its quarantine destination: every record set aside."""
+    return _read_quarantine(spark, _run(spark, tables.voice_messages(spark, base), "quarantine_voice_messages"))
 
 
 def routed_sink(spark: SparkSession, base: str) -> DataFrame:
