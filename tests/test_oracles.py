@@ -61,7 +61,7 @@ JOBS = {
 }
 
 # Queries staged outside the library; their statements are checked through the entry file.
-STAGED = {"resume_voice_commands"}
+STAGED = {"resume_voice_commands", "ingest_audio_stream"}
 
 
 def test_every_statement_has_a_job():

@@ -322,3 +322,17 @@ def test_ingest_with_random_ids(spark, small):
     assert len(ids) == len(set(ids)) and all(len(i) == 36 for i in ids)
     with pytest.raises(ValueError):
         loading.ingest_clips(tables.audio_files(spark, small), id_mode="counter")
+
+
+def test_clip_folder_watcher(spark, tmp_path):
+    from voxflow.streaming import jobs
+    folder = tmp_path / "clips"
+    # Made-up clip files: two taken, one with the wrong case, one hidden.
+    for rel, body in [("lang=en-US/day=1/a.flac", b"fLaC95hi there"), ("lang=es-AR/day=1/b.flac", b"fLaC10x" * 3),
+                      ("unsorted/c.FLAC", b"fLaC99no"), ("lang=en-US/day=1/._d.flac", b"junk")]:
+        (folder / rel).parent.mkdir(parents=True, exist_ok=True)
+        (folder / rel).write_bytes(body)
+    got = jobs.ingest_stream(spark, str(folder), str(tmp_path / "run"), files_per_batch=1, stop_after=1, source="files")
+    rows = {r["path"].rsplit("/", 1)[-1]: r for r in got.collect()}
+    assert set(rows) == {"a.flac", "b.flac"}
+    assert rows["a.flac"]["language"] == "en-US" and bytes(rows["b.flac"]["audio"]) == b"fLaC10x" * 3

@@ -479,6 +479,7 @@ ORACLES: dict[str, str] = {
     "stream_voice_source": STREAM_VOICE_SOURCE,
     "route_voice_commands_stream": ROUTE_VOICE_COMMANDS,
     "resume_voice_commands": ROUTE_VOICE_COMMANDS,
+    "ingest_audio_stream": INGEST_AUDIO_FILES,
     "follow_result_topics": READ_RESULT_TOPICS,
     "latest_result_per_command": LATEST_RESULT_PER_COMMAND,
     "transcribe_with_speech_model": TRANSCRIBE_COMMANDS,

@@ -20,7 +20,11 @@ def read_audio_folder(spark: SparkSession, path: str, glob: str | None = None) -
 
 
 def watch_audio_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of newly arriving clip files, oldest modification time first."""
+    """A stream of newly arriving clip files, oldest modification time first.
+
+    Spark's file sources give no row for a zero-length file; when empty
+    clips must be seen, stream a file listing instead (``listing_stream``).
+    """
     reader = (spark.readStream.format("binaryFile").schema(schemas.AUDIO_FILE)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -37,3 +41,16 @@ def read_text_folder(spark: SparkSession, path: str, glob: str | None = None) ->
     return df.select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("modificationTime"),
                      F.col("value").alias("content"))
+
+
+def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of file-listing rows (path, modificationTime, length, content).
+
+    A lister (or an upstream landing job) appends one row per arriving file
+    to Parquet files under ``folder``; unlike a binary file watch, empty
+    files arrive as rows too.
+    """
+    reader = spark.readStream.schema(schemas.AUDIO_FILE).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)

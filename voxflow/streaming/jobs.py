@@ -176,11 +176,25 @@ def follow_result_topics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, folder: str, run: str, files_per_batch: int | None = None,
-                  stop_after: int | None = None) -> DataFrame:
-    """Watch a clip folder and turn each new clip file into a command, resumably."""
+                  stop_after: int | None = None, source: str = "listing") -> DataFrame:
+    """Turn each newly arriving clip file into a command, resumably.
+
+    ``source="listing"`` streams file-listing rows landed under ``folder``
+    (empty files included); ``source="files"`` watches a folder of clip
+    files directly (Spark gives no row for zero-length files). With
+    ``stop_after`` the first run stops after that many committed batches
+    and a second run resumes from the checkpoint.
+    """
+    if source not in ("listing", "files"):
+        raise ValueError("source must be 'listing' or 'files'")
+
     def start(available_now: bool) -> StreamingQuery:
-        commands = ingest_clips(files.watch_audio_folder(spark, folder, files_per_batch))
-        writer = commands.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
+        if source == "listing":
+            arriving = files.listing_stream(spark, folder, files_per_batch)
+        else:
+            arriving = files.watch_audio_folder(spark, folder, files_per_batch)
+        writer = (ingest_clips(arriving).writeStream.format("parquet")
+                  .option("checkpointLocation", f"{run}/checkpoint"))
         return _trigger(writer, available_now).start(f"{run}/out")
 
     if stop_after:
