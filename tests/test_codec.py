@@ -55,3 +55,12 @@ def test_decode_keeps_text_exact(spark):
     assert row["language"] == "én"
     assert row["audioCodec"] is None
     assert row["key"] is None
+
+
+def test_unknown_fields_can_be_allowed(spark):
+    # Made-up values: an extra numeric field, and a wrong-case name.
+    values = [b'{"id":"a","audio":"QQ==","sampleRateHertz":16000}', b'{"id":"a","Audio":"QQ=="}']
+    strict = {r["offset"]: r["error"] for r in decode_messages(messages(spark, values)).collect()}
+    lax = {r["offset"]: r["error"] for r in decode_messages(messages(spark, values), allow_unknown_fields=True).collect()}
+    assert strict == {0: "unknown_field", 1: "unknown_field"}
+    assert lax == {0: None, 1: "null_audio"}

@@ -54,34 +54,39 @@ def _with_document(df: DataFrame, value: str, doc: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(doc)))))
 
 
-def _object_error(value: Column, doc: Column, obj: Column, allowed: tuple[str, ...]) -> Column:
-    """Common checks: empty record, malformed text, unknown fields."""
+def _object_error(value: Column, doc: Column, obj: Column, allowed: tuple[str, ...],
+                  allow_unknown: bool = False) -> Column:
+    """Common checks: empty record, malformed text, unknown fields (unless allowed)."""
     text = value.cast("string")
-    return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(schemas.ERR_NO_RECORD))
-            .when(F.is_variant_null(doc), F.lit(schemas.ERR_NO_RECORD))
-            .when(~F.is_valid_utf8(value.cast("binary")) | obj.isNull()
-                  | ~text.rlike(_ENDS_WITH_OBJECT), F.lit(schemas.ERR_MALFORMED))
-            .when(F.exists(F.map_keys(obj), lambda k: ~k.isin(*allowed)),
-                  F.lit(schemas.ERR_UNKNOWN_FIELD)))
+    error = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(schemas.ERR_NO_RECORD))
+             .when(F.is_variant_null(doc), F.lit(schemas.ERR_NO_RECORD))
+             .when(~F.is_valid_utf8(value.cast("binary")) | obj.isNull()
+                   | ~text.rlike(_ENDS_WITH_OBJECT), F.lit(schemas.ERR_MALFORMED)))
+    if allow_unknown:
+        return error
+    return error.when(F.exists(F.map_keys(obj), lambda k: ~k.isin(*allowed)), F.lit(schemas.ERR_UNKNOWN_FIELD))
 
 
 def _field(doc: Column, name: str, kind: str = "string") -> Column:
     return F.try_variant_get(doc, f"$.{name}", kind)
 
 
-def decode_commands(df: DataFrame, value: str = "value") -> DataFrame:
+def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: bool = False) -> DataFrame:
     """Add command columns (id, audio, audioCodec, language) and ``error``.
 
     ``error`` is the first failed rule: no_record, malformed, unknown_field,
     bad_type, bad_base64, null_audio; null for a valid command. The command
     columns are null for invalid records. ``value`` may be binary or text.
+    With ``allow_unknown_fields`` extra fields (of any type) are ignored
+    instead of rejecting the record; field names stay case-sensitive.
     """
     staged = _with_document(df, value, "_doc").withColumn(
         "_obj", F.try_variant_get("_doc", "$", "map<string,variant>"))
     doc, obj = F.col("_doc"), F.col("_obj")
     audio_text = _field(doc, "audio")
-    error = (_object_error(F.col(value), doc, obj, schemas.COMMAND_FIELDS)
-             .when(F.exists(F.map_values(obj), lambda v: ~F.schema_of_variant(v).isin(*_STRING_OR_NULL)),
+    known = F.map_filter(obj, lambda k, v: k.isin(*schemas.COMMAND_FIELDS))
+    error = (_object_error(F.col(value), doc, obj, schemas.COMMAND_FIELDS, allow_unknown_fields)
+             .when(F.exists(F.map_values(known), lambda v: ~F.schema_of_variant(v).isin(*_STRING_OR_NULL)),
                    F.lit(schemas.ERR_BAD_TYPE))
              .when(audio_text.isNotNull() & ~is_standard_base64(audio_text), F.lit(schemas.ERR_BAD_BASE64))
              .when(audio_text.isNull(), F.lit(schemas.ERR_NULL_AUDIO)))

@@ -28,13 +28,13 @@ RESULT_COLUMNS = ("topic", "key", "partition", "offset", "id", "textCommand", "p
 BRANCH_COLUMNS = ("key", "partition", "offset", "id", "textCommand", "probability", "language")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, allow_unknown_fields: bool = False) -> DataFrame:
     """Decode input-topic records: keeps partition, offset, timestamp and the
     raw value, shows the key as UTF-8 text and adds the command fields and
     ``error`` (see ``codec.decode_commands``)."""
     base = messages.select("partition", "offset", "timestamp", "value",
                            codec.utf8_text(F.col("key")).alias("key"))
-    return codec.decode_commands(base, "value")
+    return codec.decode_commands(base, "value", allow_unknown_fields)
 
 
 def service_transcriber(service: services.ColumnService | services.BatchService) -> Transcribe:
