@@ -32,7 +32,9 @@ def test_result_filter_does_not_recompute_routing(spark, small):
 
 
 def test_window_filter_reaches_the_scan(spark, small):
-    text = plan(routing.replay_from_timestamp(spark, small))
+    msgs = routing.window_messages(tables.voice_messages(spark, small, spread_small=False),
+                                   "2026-03-08 00:00:00", "2026-03-15 00:00:00")
+    text = plan(routed_results(route_records(decode_messages(msgs))))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in text
 
 
@@ -61,7 +63,9 @@ def test_model_path_equals_expression_path(spark, small):
 
 
 def test_lookup_join_is_not_forced_to_broadcast(spark, small):
-    text = plan(routing.route_commands_by_lookup(spark, small).filter(F.lit(True)))
+    lookup = routing.lookup_transcriber(tables.transcripts(spark, small))
+    text = plan(routed_results(route_records(decode_messages(tables.voice_messages(spark, small)), lookup)))
+    assert "broadcast(" not in text.lower().replace("broadcasthashjoin", "")
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
 
 
@@ -81,3 +85,15 @@ def test_retry_groups_combine_before_shuffling(spark, small):
 def test_lookup_salts_unmatchable_rows(spark, small):
     text = plan(routing.enrich_lookup_job(spark, small))
     assert "_lookup_salt" in text
+
+
+def test_window_bounds_are_utc_in_any_session_zone(spark, small):
+    msgs = tables.voice_messages(spark, small, spread_small=False)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = routing.window_messages(msgs, "2026-03-08 00:00:00", "2026-03-15 00:00:00").count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    utc = routing.window_messages(msgs, "2026-03-08 00:00:00", "2026-03-15 00:00:00").count()
+    assert la == utc

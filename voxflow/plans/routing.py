@@ -256,12 +256,18 @@ def replay_from_timestamp(spark: SparkSession, base: str, start: str = "2026-03-
     nothing, not even quarantine rows. Both result topics and the quarantine
     destination are written; the result topics are read back.
     """
-    ts = F.col("timestamp")
-    msgs = tables.voice_messages(spark, base).filter(
-        (ts >= F.to_timestamp(F.lit(start))) & (ts < F.to_timestamp(F.lit(end))))
+    msgs = window_messages(tables.voice_messages(spark, base), start, end)
     return _read_results(spark, _run(spark, msgs, "replay_from_timestamp"))
 
 
+def window_messages(messages: DataFrame, start: str, end: str) -> DataFrame:
+    """Records whose create time lies in [start, end) UTC; the filter reaches the scan."""
+    ts = F.col("timestamp")
+    lo = F.lit(start + "Z").cast("timestamp")
+    hi = F.lit(end + "Z").cast("timestamp")
+    return messages.filter((ts >= lo) & (ts < hi))
+
+
 def route_commands_by_lookup(spark: SparkSession, base: str) -> DataFrame:
     """The routing job with transcription replaced by the transcript lookup; results read back."""
     lookup = lookup_transcriber(tables.transcripts(spark, base))
