@@ -58,11 +58,13 @@ def is_english(language: Column, prefix: str = schemas.ENGLISH_PREFIX) -> Column
 
 
 def confidence_branch(probability: Column, threshold: float = schemas.THRESHOLD) -> Column:
+    """Branch name of the confidence split: recognized above the threshold, else not recognized."""
     return F.when(is_recognized(probability, threshold), F.lit(schemas.BRANCH_RECOGNIZED)).otherwise(
         F.lit(schemas.BRANCH_NOT_RECOGNIZED))
 
 
 def language_branch(language: Column, prefix: str = schemas.ENGLISH_PREFIX) -> Column:
+    """Branch name of the language split: lang-en for the English prefix, else lang-other."""
     return F.when(is_english(language, prefix), F.lit(schemas.BRANCH_LANG_EN)).otherwise(
         F.lit(schemas.BRANCH_LANG_OTHER))
 

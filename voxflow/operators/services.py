@@ -114,10 +114,12 @@ def _parsed_struct() -> T.StructType:
 
 
 def stub_batch_transcriber() -> BatchService:
+    """The stand-in transcriber as an Arrow-batch service (for checking the batch path)."""
     return BatchService(lambda: stub_transcribe_table, schemas.COMMAND_FIELDS, _parsed_struct())
 
 
 def stub_batch_translator() -> BatchService:
+    """The stand-in translator as an Arrow-batch service (for checking the batch path)."""
     return BatchService(lambda: stub_translate_table, PARSED_OUT, _parsed_struct())
 
 

@@ -26,10 +26,12 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_results(decoded: DataFrame) -> DataFrame:
+    """Decodable result records: topic, partition, offset, timestamp, key and parsed fields."""
     return decoded.filter(F.col("error").isNull()).select(*RESULT_ROW)
 
 
 def result_quarantine(decoded: DataFrame) -> DataFrame:
+    """Undecodable result records with their raw value and reason."""
     return decoded.filter(F.col("error").isNotNull()).select(
         "topic", "partition", "offset", "key", "value", F.col("error").alias("reason"))
 
@@ -56,6 +58,7 @@ def format_lines(results: DataFrame) -> DataFrame:
 
 
 def format_result_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The console report line of every valid result record."""
     return format_lines(_results(spark, base))
 
 
@@ -66,6 +69,7 @@ def encode_results(results: DataFrame) -> DataFrame:
 
 
 def encode_parsed_results(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid result record re-encoded as a keyed JSON message."""
     return encode_results(_results(spark, base))
 
 

@@ -380,4 +380,5 @@ def unbatch_messages(messages: DataFrame) -> DataFrame:
 
 
 def unbatch_array_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every command carried by the input topic, arrays flattened to one row per element."""
     return unbatch_messages(tables.voice_messages(spark, base))

@@ -13,6 +13,7 @@ from voxflow import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of table ``name`` in a tables folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -42,22 +43,27 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def voice_messages(spark: SparkSession, base_dir: str, spread_small: bool = True) -> DataFrame:
+    """The input topic dump (spread over all cores when it scans as few splits)."""
     df = read_table(spark, base_dir, "voice_messages")
     return spread(df) if spread_small else df
 
 
 def parsed_messages(spark: SparkSession, base_dir: str, spread_small: bool = True) -> DataFrame:
+    """The result topics dump (spread over all cores when it scans as few splits)."""
     df = read_table(spark, base_dir, "parsed_messages")
     return spread(df) if spread_small else df
 
 
 def transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known transcripts by command id (the lookup table)."""
     return read_table(spark, base_dir, "transcripts")
 
 
 def audio_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing of the clip folder, one row per file with its content."""
     return read_table(spark, base_dir, "audio_files")
 
 
 def command_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing of the JSON command-file folder, one row per file with its text."""
     return read_table(spark, base_dir, "command_files")

@@ -84,6 +84,7 @@ def start_routing(messages: DataFrame, out_dir: str, checkpoint: str, available_
 
 
 def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query to finish and re-raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -117,6 +118,7 @@ def stream_voice_source(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_routed_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result topics written by a routing run, decoded back into rows."""
     return sinks.decode_routed_results(sinks.read_destination(spark, out_dir))
 
 
@@ -171,6 +173,7 @@ def follow_results(spark: SparkSession, folder: str, run: str, glob: str | None
 
 
 def follow_result_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Follow both result topics as a stream into a checkpointed sink; valid records read back."""
     folder, name = _split_dir(f"{base}/parsed_messages.parquet")
     return follow_results(spark, folder, new_run_dir(spark, "follow_result_topics"), name)
 
@@ -271,6 +274,7 @@ def latest_result_table(spark: SparkSession, folder: str, run: str, glob: str |
 
 
 def latest_result_per_command(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert both result topics, as a stream, into the latest-result-per-id table; read it back."""
     folder, name = _split_dir(f"{base}/parsed_messages.parquet")
     t = latest_result_table(spark, folder, new_run_dir(spark, "latest_result_per_command"), name)
     return t.select("id", "topic", "textCommand", "probability", "language", "timestamp", "partition", "offset")
