@@ -336,3 +336,15 @@ def test_clip_folder_watcher(spark, tmp_path):
     rows = {r["path"].rsplit("/", 1)[-1]: r for r in got.collect()}
     assert set(rows) == {"a.flac", "b.flac"}
     assert rows["a.flac"]["language"] == "en-US" and bytes(rows["b.flac"]["audio"]) == b"fLaC10x" * 3
+
+
+def test_export_splits_files_by_size(spark, small, tmp_path):
+    from voxflow.sources import files
+    commands = loading.ingest_clips(tables.audio_files(spark, small))
+    loading.export_commands(commands.coalesce(1), str(tmp_path / "out"), max_file_bytes=200)
+    listing = files.read_text_folder(spark, str(tmp_path / "out"), "*.txt")
+    n_files = listing.count()
+    assert n_files > 1
+    back = loading.scan_commands(listing, array_suffixes=(".txt",)).filter(F.col("error").isNull())
+    assert bag(tuple(r) for r in back.select("id", "audio", "audioCodec", "language").collect()) == \
+        bag(tuple(r) for r in commands.select("id", "audio", "audioCodec", "language").collect())
