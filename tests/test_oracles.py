@@ -5,7 +5,10 @@ import pytest
 import bagcompare as B
 from voxflow.plans import loading, models, reports, results, routing
 from voxflow.streaming import jobs as streaming
-from voxflow.plans.sql import ORACLES
+from voxflow.plans.sql import ORACLES as BATCH
+from voxflow.streaming.sql import ORACLES as STREAMING
+
+ORACLES = {**BATCH, **STREAMING}
 
 JOBS = {
     "decode_voice_messages": routing.decode_voice_messages,

@@ -72,7 +72,7 @@ routed AS (
          WHEN h_prob IS NULL THEN 'quarantined'
          WHEN NOT (h_prob > 0.85) THEN 'unrecognized'
          WHEN "language" IS NULL THEN 'quarantined'
-         WHEN starts_with("language", 'en') THEN 'recognized_english'
+         WHEN startswith_ctes("language", 'en') THEN 'recognized_english'
          ELSE 'recognized_translated' END AS outcome,
     CASE WHEN error IS NOT NULL THEN error
          WHEN audio_bytes <= 10 THEN NULL
@@ -118,83 +118,84 @@ results AS (
   FROM rok)"""
 
 
-def _with(cte: str, body: str) -> str:
+def with_ctes(cte: str, body: str) -> str:
+    """A statement made of common table expressions and a final SELECT."""
     return "WITH " + cte.strip() + "\n" + body.strip()
 
 
-DECODE_VOICE_MESSAGES = _with(DECODED_CTE, """
+DECODE_VOICE_MESSAGES = with_ctes(DECODED_CTE, """
 SELECT "partition", "offset", "key", id, audio, "audioCodec", "language", error FROM commands""")
 
-FILTER_PAYLOAD = _with(DECODED_CTE, """
+FILTER_PAYLOAD = with_ctes(DECODED_CTE, """
 SELECT "partition", "offset", "key", id, audio, "audioCodec", "language" FROM commands
 WHERE error IS NULL AND octet_length(audio) > 10""")
 
-REKEY_COMMANDS_BY_ID = _with(DECODED_CTE, """
+REKEY_COMMANDS_BY_ID = with_ctes(DECODED_CTE, """
 SELECT "partition", "offset", id AS "key", id, audio, "audioCodec", "language" FROM commands
 WHERE error IS NULL""")
 
-TRANSCRIBE_COMMANDS = _with(ROUTED_CTE, """
+TRANSCRIBE_COMMANDS = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", "key", id, h_text AS "textCommand", h_prob AS probability, "language"
 FROM published WHERE error IS NULL AND audio_bytes > 10""")
 
-ROUTE_CONFIDENCE = _with(ROUTED_CTE, """
+ROUTE_CONFIDENCE = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", id, h_prob AS probability,
        CASE WHEN h_prob > 0.85 THEN 'branches-recognized' ELSE 'branches-not-recognized' END AS branch
 FROM published WHERE error IS NULL AND audio_bytes > 10 AND h_prob IS NOT NULL""")
 
-ROUTE_LANGUAGE = _with(ROUTED_CTE, """
+ROUTE_LANGUAGE = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", id, "language",
-       CASE WHEN starts_with("language", 'en') THEN 'lang-en' ELSE 'lang-other' END AS branch
+       CASE WHEN startswith_ctes("language", 'en') THEN 'lang-en' ELSE 'lang-other' END AS branch
 FROM published WHERE error IS NULL AND audio_bytes > 10 AND h_prob > 0.85 AND "language" IS NOT NULL""")
 
-ROUTE_LABELS = _with(ROUTED_CTE, """
+ROUTE_LABELS = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", id,
        CASE WHEN h_prob IS NULL THEN 'error_null_probability'
             WHEN NOT (h_prob > 0.85) THEN 'branches-not-recognized'
             WHEN "language" IS NULL THEN 'error_null_language'
-            WHEN starts_with("language", 'en') THEN 'lang-en' ELSE 'lang-other' END AS route
+            WHEN startswith_ctes("language", 'en') THEN 'lang-en' ELSE 'lang-other' END AS route
 FROM published WHERE error IS NULL AND audio_bytes > 10""")
 
-TRANSLATE_SELECTED = _with(ROUTED_CTE, """
+TRANSLATE_SELECTED = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", "key", id, out_text AS "textCommand", h_prob AS probability,
        out_language AS "language"
 FROM published WHERE outcome = 'recognized_translated'""")
 
-ROUTE_VOICE_COMMANDS = _with(ROUTED_CTE, """
+ROUTE_VOICE_COMMANDS = with_ctes(ROUTED_CTE, """
 SELECT topic, "key", "partition", "offset", id, out_text AS "textCommand", h_prob AS probability,
        out_language AS "language"
 FROM published WHERE topic IS NOT NULL""")
 
-RECOGNIZED_COMMANDS = _with(ROUTED_CTE, """
+RECOGNIZED_COMMANDS = with_ctes(ROUTED_CTE, """
 SELECT "key", "partition", "offset", id, out_text AS "textCommand", h_prob AS probability,
        out_language AS "language"
 FROM published WHERE topic = 'recognized-commands'""")
 
-UNRECOGNIZED_COMMANDS = _with(ROUTED_CTE, """
+UNRECOGNIZED_COMMANDS = with_ctes(ROUTED_CTE, """
 SELECT "key", "partition", "offset", id, out_text AS "textCommand", h_prob AS probability,
        out_language AS "language"
 FROM published WHERE topic = 'unrecognized-commands'""")
 
-REPLAY_FROM_TIMESTAMP = _with(ROUTED_CTE, """
+REPLAY_FROM_TIMESTAMP = with_ctes(ROUTED_CTE, """
 SELECT topic, "key", "partition", "offset", id, out_text AS "textCommand", h_prob AS probability,
        out_language AS "language"
 FROM published WHERE topic IS NOT NULL
   AND "timestamp" >= TIMESTAMPTZ '2026-03-08 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-03-15 00:00:00+00'""")
 
-QUARANTINE_VOICE_MESSAGES = _with(ROUTED_CTE, """
+QUARANTINE_VOICE_MESSAGES = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", "key", "value", reason FROM published WHERE outcome = 'quarantined'""")
 
-OUTCOME_PER_RECORD = _with(ROUTED_CTE, """
+OUTCOME_PER_RECORD = with_ctes(ROUTED_CTE, """
 SELECT "partition", "offset", outcome, reason FROM published""")
 
-ROUTING_OUTCOME_COUNTS = _with(ROUTED_CTE, """
+ROUTING_OUTCOME_COUNTS = with_ctes(ROUTED_CTE, """
 SELECT o.outcome, CAST(count(p.outcome) AS BIGINT) AS records
 FROM (VALUES ('quarantined'), ('dropped_short'), ('unrecognized'), ('recognized_english'),
              ('recognized_translated')) AS o(outcome)
 LEFT JOIN published p ON p.outcome = o.outcome
 GROUP BY o.outcome""")
 
-OUTCOME_COUNTS_BY_LANGUAGE = _with(ROUTED_CTE, """
+OUTCOME_COUNTS_BY_LANGUAGE = with_ctes(ROUTED_CTE, """
 SELECT "language", count(*) AS records,
        count(*) FILTER (WHERE outcome = 'dropped_short') AS dropped_short,
        count(*) FILTER (WHERE outcome = 'unrecognized') AS unrecognized,
@@ -203,7 +204,7 @@ SELECT "language", count(*) AS records,
        count(*) FILTER (WHERE outcome = 'quarantined') AS quarantined
 FROM published WHERE error IS NULL GROUP BY "language" """)
 
-DEVICE_DAILY_OUTCOMES = _with(ROUTED_CTE, """
+DEVICE_DAILY_OUTCOMES = with_ctes(ROUTED_CTE, """
 SELECT "key", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS records,
        count(*) FILTER (WHERE outcome = 'quarantined') AS quarantined,
        count(*) FILTER (WHERE outcome = 'dropped_short') AS dropped_short,
@@ -211,13 +212,13 @@ SELECT "key", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS rec
        count(*) FILTER (WHERE outcome IN ('recognized_english', 'recognized_translated')) AS recognized
 FROM published GROUP BY 1, 2""")
 
-RECOGNITION_RATE_HOURLY = _with(ROUTED_CTE, """
+RECOGNITION_RATE_HOURLY = with_ctes(ROUTED_CTE, """
 SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS transcribed,
        count(*) FILTER (WHERE h_prob > 0.85) AS recognized,
        (count(*) FILTER (WHERE h_prob > 0.85)) / count(*) AS recognized_share
 FROM published WHERE error IS NULL AND audio_bytes > 10 GROUP BY 1""")
 
-THRESHOLD_SENSITIVITY = _with(ROUTED_CTE, """
+THRESHOLD_SENSITIVITY = with_ctes(ROUTED_CTE, """
 SELECT t.threshold, count(p.h_prob) FILTER (WHERE p.h_prob > t.threshold) AS recognized,
        count(p.h_prob) FILTER (WHERE NOT (p.h_prob > t.threshold)) AS unrecognized
 FROM (VALUES (0.50::DOUBLE), (0.55::DOUBLE), (0.60::DOUBLE), (0.65::DOUBLE), (0.70::DOUBLE),
@@ -226,39 +227,39 @@ LEFT JOIN (SELECT h_prob FROM published WHERE error IS NULL AND audio_bytes > 10
            AND NOT isnan(h_prob)) p ON TRUE
 GROUP BY t.threshold""")
 
-LANGUAGE_TAG_AUDIT = _with(ROUTED_CTE, """
+LANGUAGE_TAG_AUDIT = with_ctes(ROUTED_CTE, """
 SELECT "language", count(*) AS records,
-       CASE WHEN "language" IS NULL THEN NULL WHEN starts_with("language", 'en') THEN 'lang-en'
+       CASE WHEN "language" IS NULL THEN NULL WHEN startswith_ctes("language", 'en') THEN 'lang-en'
             ELSE 'lang-other' END AS route
 FROM published WHERE error IS NULL AND audio_bytes > 10 AND h_prob > 0.85 GROUP BY "language" """)
 
-TRANSLATION_VOLUME_DAILY = _with(ROUTED_CTE, """
+TRANSLATION_VOLUME_DAILY = with_ctes(ROUTED_CTE, """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, "language", count(*) AS translated
 FROM published WHERE outcome = 'recognized_translated' GROUP BY 1, 2""")
 
-LOW_CONFIDENCE_TOP_TEXTS = _with(ROUTED_CTE, """
+LOW_CONFIDENCE_TOP_TEXTS = with_ctes(ROUTED_CTE, """
 SELECT CAST(row_number() OVER (ORDER BY records DESC, "textCommand" COLLATE "C" ASC) AS INTEGER) AS rank,
        "textCommand", records
 FROM (SELECT out_text AS "textCommand", count(*) AS records FROM published
       WHERE topic = 'unrecognized-commands' AND out_text IS NOT NULL GROUP BY 1)
 ORDER BY rank LIMIT 20""")
 
-REUSED_COMMAND_IDS = _with(DECODED_CTE, """
+REUSED_COMMAND_IDS = with_ctes(DECODED_CTE, """
 SELECT id, count(*) AS records, count(DISTINCT audio) AS distinct_audio
 FROM commands WHERE error IS NULL AND id IS NOT NULL GROUP BY id HAVING count(DISTINCT audio) >= 2""")
 
-SHORT_CLIP_DEVICES = _with(DECODED_CTE, """
+SHORT_CLIP_DEVICES = with_ctes(DECODED_CTE, """
 SELECT CAST(row_number() OVER (ORDER BY short_records DESC, "key" COLLATE "C" ASC) AS INTEGER) AS rank,
        "key", short_records, records, short_records / records AS short_share
 FROM (SELECT "key", count(*) FILTER (WHERE octet_length(audio) <= 10) AS short_records, count(*) AS records
       FROM commands WHERE error IS NULL AND "key" IS NOT NULL GROUP BY "key")
 WHERE short_records >= 1 ORDER BY rank LIMIT 20""")
 
-QUARANTINE_REASON_COUNTS = _with(ROUTED_CTE, """
+QUARANTINE_REASON_COUNTS = with_ctes(ROUTED_CTE, """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, reason, count(*) AS records
 FROM published WHERE outcome = 'quarantined' GROUP BY 1, 2""")
 
-PAYLOAD_SIZE_HISTOGRAM = _with(DECODED_CTE, """
+PAYLOAD_SIZE_HISTOGRAM = with_ctes(DECODED_CTE, """
 SELECT b.bucket, count(c.n) AS records
 FROM (VALUES ('0', 0, 0), ('1-10', 1, 10), ('11-100', 11, 100), ('101-1000', 101, 1000),
              ('1001-10000', 1001, 10000), ('10001+', 10001, 9223372036854775807)) AS b(bucket, lo, hi)
@@ -301,19 +302,19 @@ SELECT "key", "value", arg_min(topic, ("partition", "offset")) AS topic,
        "timestamp", arg_min("timestampType", ("partition", "offset")) AS "timestampType"
 FROM voice_messages GROUP BY "key", "value", "timestamp" """
 
-ENRICH_LOOKUP = _with(DECODED_CTE, """
+ENRICH_LOOKUP = with_ctes(DECODED_CTE, """
 SELECT c."partition", c."offset", c."key", c.id, c."language", t.id IS NOT NULL AS matched,
        CASE WHEN t.id IS NOT NULL THEN t."textCommand" ELSE 'call john' END AS "textCommand",
        CASE WHEN t.id IS NOT NULL THEN t.probability ELSE 0.37 END AS probability
 FROM commands c LEFT JOIN transcripts t ON c.id = t.id
 WHERE c.error IS NULL""")
 
-UNMATCHED_LOOKUP_IDS = _with(DECODED_CTE, """
+UNMATCHED_LOOKUP_IDS = with_ctes(DECODED_CTE, """
 SELECT id, count(*) AS records FROM commands
 WHERE error IS NULL AND id IS NOT NULL AND id NOT IN (SELECT id FROM transcripts WHERE id IS NOT NULL)
 GROUP BY id""")
 
-ROUTE_COMMANDS_BY_LOOKUP = _with(DECODED_CTE, """,
+ROUTE_COMMANDS_BY_LOOKUP = with_ctes(DECODED_CTE, """,
 lk AS (
   SELECT c.*, octet_length(c.audio) AS audio_bytes,
          CASE WHEN t.id IS NOT NULL THEN t."textCommand" ELSE 'call john' END AS h_text,
@@ -322,35 +323,35 @@ lk AS (
   WHERE c.error IS NULL AND octet_length(c.audio) > 10)
 SELECT CASE WHEN h_prob > 0.85 AND NOT isnan(h_prob) THEN 'recognized-commands' ELSE 'unrecognized-commands' END AS topic,
        "key", "partition", "offset", id,
-       CASE WHEN h_prob > 0.85 AND NOT isnan(h_prob) AND NOT starts_with("language", 'en')
+       CASE WHEN h_prob > 0.85 AND NOT isnan(h_prob) AND NOT startswith_ctes("language", 'en')
             THEN '[' || "language" || '] ' || h_text ELSE h_text END AS "textCommand",
        h_prob AS probability,
-       CASE WHEN h_prob > 0.85 AND NOT isnan(h_prob) AND NOT starts_with("language", 'en') THEN 'en-US'
+       CASE WHEN h_prob > 0.85 AND NOT isnan(h_prob) AND NOT startswith_ctes("language", 'en') THEN 'en-US'
             ELSE "language" END AS "language"
 FROM lk
 WHERE h_prob IS NOT NULL AND NOT (h_prob > 0.85 AND NOT isnan(h_prob) AND "language" IS NULL)""")
 
-READ_RESULT_TOPICS = _with(RESULTS_CTE, """
+READ_RESULT_TOPICS = with_ctes(RESULTS_CTE, """
 SELECT topic, "partition", "offset", "timestamp", "key", id, "textCommand", probability, "language"
 FROM results""")
 
-RECOGNIZED_BELOW_THRESHOLD = _with(RESULTS_CTE, """
+RECOGNIZED_BELOW_THRESHOLD = with_ctes(RESULTS_CTE, """
 SELECT "partition", "offset", id, probability, "language" FROM results
 WHERE topic = 'recognized-commands' AND NOT coalesce(probability > 0.85 AND NOT isnan(probability), FALSE)""")
 
-IDS_IN_BOTH_TOPICS = _with(RESULTS_CTE, """
+IDS_IN_BOTH_TOPICS = with_ctes(RESULTS_CTE, """
 SELECT id, count(*) FILTER (WHERE topic = 'recognized-commands') AS recognized_records,
        count(*) FILTER (WHERE topic = 'unrecognized-commands') AS unrecognized_records
 FROM results WHERE id IS NOT NULL GROUP BY id
 HAVING recognized_records > 0 AND unrecognized_records > 0""")
 
-RESULT_TOPIC_HOURLY_COUNTS = _with(RESULTS_CTE, """
+RESULT_TOPIC_HOURLY_COUNTS = with_ctes(RESULTS_CTE, """
 SELECT topic, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS records,
        count(*) FILTER (WHERE probability IS NULL OR isnan(probability)) AS missing_probability,
        avg(probability) FILTER (WHERE probability IS NOT NULL AND NOT isnan(probability)) AS mean_probability
 FROM results GROUP BY 1, 2""")
 
-CONFIDENCE_HISTOGRAM = _with(RESULTS_CTE, """
+CONFIDENCE_HISTOGRAM = with_ctes(RESULTS_CTE, """
 SELECT topic,
        CASE WHEN probability IS NULL OR isnan(probability) OR probability < 0 OR probability > 1 THEN NULL
             ELSE (SELECT max(k / 20.0::DOUBLE) FROM range(0, 21) r(k) WHERE k / 20.0::DOUBLE <= probability)
@@ -364,19 +365,10 @@ SELECT path, sha256(path) AS id, content AS audio, 'FLAC' AS "audioCodec",
        CASE WHEN regexp_matches(path, '/lang=[^/]*/') THEN regexp_extract(path, '/lang=([^/]*)/', 1) END AS "language"
 FROM audio_files
 WHERE suffix(regexp_extract(path, '[^/]*$'), '.flac')
-  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.') AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')"""
+  AND NOT startswith_ctes(regexp_extract(path, '[^/]*$'), '.') AND NOT startswith_ctes(regexp_extract(path, '[^/]*$'), '_')"""
 
 EXPORT_COMMANDS_JSON = "SELECT id, audio, \"audioCodec\", \"language\" FROM (" + INGEST_AUDIO_FILES + ")"
 
-STREAM_VOICE_SOURCE = r"""
-SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM voice_messages"""
-
-LATEST_RESULT_PER_COMMAND = _with(RESULTS_CTE, """
-SELECT id, topic, "textCommand", probability, "language", "timestamp", "partition", "offset"
-FROM results WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, topic DESC, "partition" DESC,
-                                                    "offset" DESC) = 1""")
-
 # Flat-map: an object value is one command at position 0, a top-level array one
 # per element; elements must be command objects (audio may be null).
 UNBATCH_ARRAY_MESSAGES = r"""
@@ -413,7 +405,7 @@ SELECT "partition", "offset", CAST(position AS INTEGER) AS position, "key",
 FROM ok"""
 
 # Result-topic records that are not valid results, with the first failed rule.
-QUARANTINE_RESULT_TOPICS = _with(RESULTS_CTE, r"""
+QUARANTINE_RESULT_TOPICS = with_ctes(RESULTS_CTE, r"""
 , allr AS (
   SELECT topic, "partition", "offset", "key", "value", try(decode("value")) AS txt
   FROM parsed_messages WHERE topic IN ('recognized-commands', 'unrecognized-commands')),
@@ -476,15 +468,8 @@ ORACLES: dict[str, str] = {
     "confidence_histogram": CONFIDENCE_HISTOGRAM,
     "ingest_audio_files": INGEST_AUDIO_FILES,
     "export_commands_json": EXPORT_COMMANDS_JSON,
-    "stream_voice_source": STREAM_VOICE_SOURCE,
-    "route_voice_commands_stream": ROUTE_VOICE_COMMANDS,
-    "resume_voice_commands": ROUTE_VOICE_COMMANDS,
-    "ingest_audio_stream": INGEST_AUDIO_FILES,
-    "follow_result_topics": READ_RESULT_TOPICS,
-    "latest_result_per_command": LATEST_RESULT_PER_COMMAND,
     "transcribe_with_speech_model": TRANSCRIBE_COMMANDS,
     "translate_with_model": TRANSLATE_SELECTED,
-    "dedupe_retried_messages_stream": DEDUPE_RETRIED_MESSAGES,
     "unbatch_array_messages": UNBATCH_ARRAY_MESSAGES,
     "quarantine_result_topics": QUARANTINE_RESULT_TOPICS,
 }
