@@ -35,6 +35,10 @@ _ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 _BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 _STRING_OR_NULL = ("STRING", "VOID")
+# The variant schema of a well-formed command: known fields only, each a string
+# or null. Records of this shape skip the per-field checks.
+_COMMAND_SHAPE = (r"^OBJECT<((audio|audioCodec|id|language): (STRING|VOID)"
+                  r"(, (audio|audioCodec|id|language): (STRING|VOID))*)?>$")
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -54,17 +58,17 @@ def _with_document(df: DataFrame, value: str, doc: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(doc)))))
 
 
-def _object_error(value: Column, doc: Column, obj: Column, allowed: tuple[str, ...],
-                  allow_unknown: bool = False) -> Column:
-    """Common checks: empty record, malformed text, unknown fields (unless allowed)."""
+def _record_error(value: Column, doc: Column, obj: Column) -> Column:
+    """Checks on the whole record: no record at all, or not exactly one JSON object."""
     text = value.cast("string")
-    error = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(schemas.ERR_NO_RECORD))
-             .when(F.is_variant_null(doc), F.lit(schemas.ERR_NO_RECORD))
-             .when(~F.is_valid_utf8(value.cast("binary")) | obj.isNull()
-                   | ~text.rlike(_ENDS_WITH_OBJECT), F.lit(schemas.ERR_MALFORMED)))
-    if allow_unknown:
-        return error
-    return error.when(F.exists(F.map_keys(obj), lambda k: ~k.isin(*allowed)), F.lit(schemas.ERR_UNKNOWN_FIELD))
+    return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(schemas.ERR_NO_RECORD))
+            .when(F.is_variant_null(doc), F.lit(schemas.ERR_NO_RECORD))
+            .when(~F.is_valid_utf8(value.cast("binary")) | obj.isNull()
+                  | ~text.rlike(_ENDS_WITH_OBJECT), F.lit(schemas.ERR_MALFORMED)))
+
+
+def _unknown_field(obj: Column, allowed: tuple[str, ...]) -> Column:
+    return F.exists(F.map_keys(obj), lambda k: ~k.isin(*allowed))
 
 
 def _field(doc: Column, name: str, kind: str = "string") -> Column:
@@ -84,10 +88,16 @@ def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: b
         "_obj", F.try_variant_get("_doc", "$", "map<string,variant>"))
     doc, obj = F.col("_doc"), F.col("_obj")
     audio_text = _field(doc, "audio")
+    # Per-field checks, only for records whose variant schema is not the common shape.
     known = F.map_filter(obj, lambda k, v: k.isin(*schemas.COMMAND_FIELDS))
-    error = (_object_error(F.col(value), doc, obj, schemas.COMMAND_FIELDS, allow_unknown_fields)
-             .when(F.exists(F.map_values(known), lambda v: ~F.schema_of_variant(v).isin(*_STRING_OR_NULL)),
-                   F.lit(schemas.ERR_BAD_TYPE))
+    bad_type = F.exists(F.map_values(known), lambda v: ~F.schema_of_variant(v).isin(*_STRING_OR_NULL))
+    field_error = F.when(bad_type, F.lit(schemas.ERR_BAD_TYPE))
+    if not allow_unknown_fields:
+        field_error = F.when(_unknown_field(obj, schemas.COMMAND_FIELDS),
+                             F.lit(schemas.ERR_UNKNOWN_FIELD)).otherwise(field_error)
+    usual_shape = F.coalesce(F.schema_of_variant(doc).rlike(_COMMAND_SHAPE), F.lit(False))
+    error = (_record_error(F.col(value), doc, obj)
+             .when(~usual_shape & field_error.isNotNull(), field_error)
              .when(audio_text.isNotNull() & ~is_standard_base64(audio_text), F.lit(schemas.ERR_BAD_BASE64))
              .when(audio_text.isNull(), F.lit(schemas.ERR_NULL_AUDIO)))
     staged = staged.withColumn("error", error)
@@ -150,7 +160,8 @@ def decode_parsed(df: DataFrame, value: str = "value") -> DataFrame:
         return F.when(k == "probability", ~(number_ok | (kind == "VOID"))).otherwise(
             ~kind.isin(*_STRING_OR_NULL))
 
-    error = (_object_error(F.col(value), doc, obj, schemas.PARSED_FIELDS)
+    error = (_record_error(F.col(value), doc, obj)
+             .when(_unknown_field(obj, schemas.PARSED_FIELDS), F.lit(schemas.ERR_UNKNOWN_FIELD))
              .when(F.exists(F.map_entries(obj), lambda e: _bad_type(e["key"], e["value"])),
                    F.lit(schemas.ERR_BAD_TYPE)))
     staged = staged.withColumn("error", error)
