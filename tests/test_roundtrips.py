@@ -348,3 +348,15 @@ def test_export_splits_files_by_size(spark, small, tmp_path):
     back = loading.scan_commands(listing, array_suffixes=(".txt",)).filter(F.col("error").isNull())
     assert bag(tuple(r) for r in back.select("id", "audio", "audioCodec", "language").collect()) == \
         bag(tuple(r) for r in commands.select("id", "audio", "audioCodec", "language").collect())
+
+
+def test_kafka_record_layout(spark, small):
+    from voxflow.plans.routing import _labelled
+    from voxflow.sources import sinks
+    recs = sinks.kafka_records(sinks.routed_messages(_labelled(spark, small)))
+    assert recs.columns == ["topic", "key", "value", "headers"]
+    assert dict(recs.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
+    topics = {r["topic"] for r in recs.select("topic").distinct().collect()}
+    assert topics == {schemas.RECOGNIZED_TOPIC, schemas.UNRECOGNIZED_TOPIC, schemas.QUARANTINE_DESTINATION}
+    q = recs.filter(F.col("topic") == schemas.QUARANTINE_DESTINATION).first()
+    assert {h["key"] for h in q["headers"]} == {"source_partition", "source_offset", "reason"}
