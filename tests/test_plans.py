@@ -1,5 +1,6 @@
 """Plan checks: the routing job is linear, scans are pruned, services appear once."""
 
+import collections
 import contextlib
 import io
 
@@ -97,3 +98,32 @@ def test_window_bounds_are_utc_in_any_session_zone(spark, small):
         spark.conf.set("spark.sql.session.timeZone", old)
     utc = routing.window_messages(msgs, "2026-03-08 00:00:00", "2026-03-15 00:00:00").count()
     assert la == utc
+
+
+def test_batch_services_called_once_per_row_in_the_full_job(spark, data_root):
+    import pyarrow as pa
+    from voxflow import schemas
+    from voxflow.operators import services
+    from voxflow.plans.routing import service_transcriber
+
+    folder = f"{data_root}/odd"
+    heard = spark.sparkContext.accumulator(0)
+    translated = spark.sparkContext.accumulator(0)
+
+    def counting(fn, acc):
+        def factory():
+            def client(table: pa.Table) -> pa.Table:
+                acc.add(table.num_rows)
+                return fn(table)
+            return client
+        return factory
+
+    stt = services.BatchService(counting(services.stub_transcribe_table, heard), schemas.COMMAND_FIELDS, schemas.PARSED)
+    tr = services.BatchService(counting(services.stub_translate_table, translated), services.PARSED_OUT, schemas.PARSED)
+    msgs = tables.voice_messages(spark, folder)
+    out = routed_results(route_records(decode_messages(msgs), service_transcriber(stt), tr))
+    got = collections.Counter(tuple(r) for r in out.collect())
+    want = collections.Counter(tuple(r) for r in routing.route_voice_commands_frame(spark, folder).collect())
+    assert got == want
+    assert heard.value == routing.transcribe_commands(spark, folder).count()
+    assert translated.value == routing.translate_selected(spark, folder).count()
