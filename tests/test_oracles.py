@@ -61,6 +61,7 @@ JOBS = {
     "dedupe_retried_messages_stream": streaming.dedupe_retried_messages_stream,
     "unbatch_array_messages": routing.unbatch_array_messages,
     "quarantine_result_topics": results.quarantine_result_topics,
+    "service_load_hourly": reports.service_load_hourly,
 }
 
 # Queries staged outside the library; their statements are checked through the entry file.

@@ -360,3 +360,12 @@ def test_kafka_record_layout(spark, small):
     assert topics == {schemas.RECOGNIZED_TOPIC, schemas.UNRECOGNIZED_TOPIC, schemas.QUARANTINE_DESTINATION}
     q = recs.filter(F.col("topic") == schemas.QUARANTINE_DESTINATION).first()
     assert {h["key"] for h in q["headers"]} == {"source_partition", "source_offset", "reason"}
+
+
+def test_translation_review_sample(spark, data_root):
+    folder = f"{data_root}/odd"
+    n = routing.translate_selected(spark, folder).count()
+    rows = reports.translation_review_sample(spark, folder).collect()
+    assert abs(len(rows) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5
+    for r in rows:
+        assert r["translated_text"] == f"[{r['source_language']}] {r['source_text']}"

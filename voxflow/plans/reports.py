@@ -279,3 +279,29 @@ def dedupe_retried_messages(spark: SparkSession, base: str) -> DataFrame:
     """The input topic without producer retries and repeated landings."""
     return dedupe_messages(tables.voice_messages(spark, base, spread_small=False))
 
+
+
+def service_load_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Rows sent to the transcriber and to the translator per UTC hour of create time.
+
+    For sizing the services: every valid clip over the size limit is one
+    transcription call, every recognized non-English one a translation call.
+    """
+    lab = _labelled(spark, base)
+    seen = (F.col("outcome").isin(schemas.OUTCOME_UNRECOGNIZED, schemas.OUTCOME_ENGLISH, schemas.OUTCOME_TRANSLATED)
+            | F.col("reason").isin(schemas.ERR_NULL_PROBABILITY, schemas.ERR_NULL_LANGUAGE))
+    rows = select_where(lab, seen, "timestamp", "route")
+    return (rows.groupBy(utc_hour(F.col("timestamp")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("transcriber_rows"),
+                 _count(F.col("route") == schemas.BRANCH_LANG_OTHER).alias("translator_rows")))
+
+
+def translation_review_sample(spark: SparkSession, base: str, fraction: float = 0.01,
+                              seed: int = 20260302) -> DataFrame:
+    """Fixed-seed Bernoulli sample of translated commands, source and translation side by side."""
+    lab = _labelled(spark, base)
+    rows = select_where(lab, F.col("route") == schemas.BRANCH_LANG_OTHER,
+                        "partition", "offset", "id", F.col("heard_language").alias("source_language"),
+                        F.col("heard_text").alias("source_text"), F.col("textCommand").alias("translated_text"),
+                        "probability")
+    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -426,6 +426,11 @@ FROM typed a
 WHERE NOT EXISTS (SELECT 1 FROM results r
                   WHERE r.topic = a.topic AND r."partition" = a."partition" AND r."offset" = a."offset")""")
 
+SERVICE_LOAD_HOURLY = with_ctes(ROUTED_CTE, """
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS transcriber_rows,
+       count(*) FILTER (WHERE outcome = 'recognized_translated') AS translator_rows
+FROM published WHERE error IS NULL AND audio_bytes > 10 GROUP BY 1""")
+
 ORACLES: dict[str, str] = {
     "decode_voice_messages": DECODE_VOICE_MESSAGES,
     "filter_payload": FILTER_PAYLOAD,
@@ -472,4 +477,5 @@ ORACLES: dict[str, str] = {
     "translate_with_model": TRANSLATE_SELECTED,
     "unbatch_array_messages": UNBATCH_ARRAY_MESSAGES,
     "quarantine_result_topics": QUARANTINE_RESULT_TOPICS,
+    "service_load_hourly": SERVICE_LOAD_HOURLY,
 }
