@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+import bagcompare as B
 import brute
 from voxflow import schemas
 from voxflow.plans import loading, reports, results, routing
@@ -369,3 +370,33 @@ def test_translation_review_sample(spark, data_root):
     assert abs(len(rows) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5
     for r in rows:
         assert r["translated_text"] == f"[{r['source_language']}] {r['source_text']}"
+
+
+def test_streaming_quarantine_equals_batch(spark, data_root, tmp_path):
+    from voxflow.plans.routing import _read_quarantine
+    from voxflow.streaming import jobs
+    folder = f"{data_root}/odd"
+    landing = str(tmp_path / "landing")
+    tables.voice_messages(spark, folder, spread_small=False).repartitionByRange(4, "partition", "offset") \
+        .write.parquet(landing)
+    out = str(tmp_path / "out")
+    jobs.run_to_end(jobs.start_routing(jobs.folder_messages(spark, landing, "*.parquet", 1), out, str(tmp_path / "ck")))
+    got = bag(tuple(r) for r in _read_quarantine(spark, out).collect())
+    want = bag(tuple(r) for r in routing.quarantine_voice_messages(spark, folder).collect())
+    assert got == want and sum(got.values()) > 0
+
+
+def test_consumer_quarantines_once_across_restart(spark, data_root, tmp_path):
+    from voxflow.streaming import jobs
+    folder = f"{data_root}/odd"
+    landing = str(tmp_path / "landing")
+    tables.parsed_messages(spark, folder, spread_small=False).repartitionByRange(5, "topic", "partition", "offset") \
+        .write.parquet(landing)
+    run = str(tmp_path / "run")
+    valid = jobs.follow_results(spark, landing, run, "*.parquet", files_per_batch=1, stop_after=1)
+    assert bag(B.rows_of_spark(valid)) == bag(B.rows_of_spark(results.read_result_topics(spark, folder)))
+    bad = spark.read.parquet(f"{run}/out").filter(F.col("destination") == "quarantine")
+    got = bag((r["topic"], r["partition"], r["offset"], r["reason"]) for r in bad.collect())
+    want = bag((r["topic"], r["partition"], r["offset"], r["reason"])
+               for r in results.quarantine_result_topics(spark, folder).collect())
+    assert got == want and sum(got.values()) > 0
