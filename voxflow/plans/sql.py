@@ -431,6 +431,53 @@ SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS tra
        count(*) FILTER (WHERE outcome = 'recognized_translated') AS translator_rows
 FROM published WHERE error IS NULL AND audio_bytes > 10 GROUP BY 1""")
 
+# Command files: arrays for '.json', one object per non-blank line for '.jsonl';
+# a file is rejected whole for its first rule broken (malformed, unknown_field,
+# bad_type, bad_base64), otherwise one row per element.
+COMMAND_FILE_ELEMENTS_CTE = r"""
+f AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS name,
+         trim(regexp_replace(content, '^\x{FEFF}', ''), ' ' || chr(9) || chr(13) || chr(10)) AS text
+  FROM command_files),
+arr AS (
+  SELECT path, CASE WHEN text = '' THEN CAST([] AS JSON[])
+                    WHEN json_valid(text) AND ends_with(text, ']') AND json_type(CAST(text AS JSON)) = 'ARRAY'
+                      THEN CAST(json_extract(CAST(text AS JSON), '$[*]') AS JSON[]) END AS elems
+  FROM f WHERE suffix(name, '.json')),
+lin AS (
+  SELECT path, list_transform(
+           list_filter(string_split_regex(text, '\r?\n'), lambda l: NOT regexp_full_match(l, '[ \t\r]*')),
+           lambda l: CASE WHEN json_valid(l) AND regexp_matches(l, '\}[ \t\r]*$') THEN CAST(l AS JSON) END) AS elems
+  FROM f WHERE suffix(name, '.jsonl')),
+allf AS (SELECT * FROM arr UNION ALL SELECT * FROM lin),
+el AS (
+  SELECT path, generate_subscripts(elems, 1) - 1 AS position, unnest(elems) AS e
+  FROM allf WHERE elems IS NOT NULL),
+er AS (
+  SELECT path, position, e,
+    CASE WHEN e IS NULL OR json_type(e) <> 'OBJECT' THEN 1
+         WHEN len(list_filter(json_keys(e), lambda k: k NOT IN ('id', 'audio', 'audioCodec', 'language'))) > 0 THEN 2
+         WHEN coalesce(json_type(e, '$.id'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(e, '$.audio'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(e, '$.audioCodec'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(e, '$.language'), 'NULL') NOT IN ('VARCHAR', 'NULL') THEN 3
+         WHEN json_extract_string(e, '$.audio') IS NOT NULL
+          AND NOT (regexp_full_match(json_extract_string(e, '$.audio'), '[A-Za-z0-9+/]*={0,2}')
+                   AND length(json_extract_string(e, '$.audio')) % 4 = 0) THEN 4 END AS r
+  FROM el),
+verdict AS (
+  SELECT path, min(r) AS r FROM (SELECT path, r FROM er UNION ALL SELECT path, 1 FROM allf WHERE elems IS NULL)
+  GROUP BY path HAVING min(r) IS NOT NULL)"""
+
+SCAN_COMMAND_FILES = with_ctes(COMMAND_FILE_ELEMENTS_CTE, """
+SELECT path, CAST(position AS INTEGER) AS position, json_extract_string(e, '$.id') AS id,
+       from_base64(json_extract_string(e, '$.audio')) AS audio,
+       json_extract_string(e, '$.audioCodec') AS "audioCodec", json_extract_string(e, '$.language') AS "language"
+FROM er WHERE path NOT IN (SELECT path FROM verdict)""")
+
+QUARANTINE_COMMAND_FILES = with_ctes(COMMAND_FILE_ELEMENTS_CTE, """
+SELECT path, ['malformed', 'unknown_field', 'bad_type', 'bad_base64'][r] AS reason FROM verdict""")
+
 ORACLES: dict[str, str] = {
     "decode_voice_messages": DECODE_VOICE_MESSAGES,
     "filter_payload": FILTER_PAYLOAD,
@@ -478,4 +525,6 @@ ORACLES: dict[str, str] = {
     "unbatch_array_messages": UNBATCH_ARRAY_MESSAGES,
     "quarantine_result_topics": QUARANTINE_RESULT_TOPICS,
     "service_load_hourly": SERVICE_LOAD_HOURLY,
+    "scan_command_files": SCAN_COMMAND_FILES,
+    "quarantine_command_files": QUARANTINE_COMMAND_FILES,
 }
