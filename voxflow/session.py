@@ -73,7 +73,11 @@ def ship_package(spark: SparkSession) -> None:
     package on the executors; when it is not installed there, a zip of it is
     added with ``addPyFile``, which Spark distributes to every executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) ship code with addArtifacts instead.
+        return
     if id(sc) in _SHIPPED:
         return
     import zipfile

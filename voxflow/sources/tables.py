@@ -36,8 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     scans as thousands of splits and is left alone; a small file (one row
     group is one split) is redistributed round-robin so all cores share it.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) leave the scan as it is.
+        return df
+    if splits * 2 <= target:
         return df.repartition(target)
     return df
 
