@@ -3,7 +3,6 @@
 import os
 
 import pyarrow as pa
-import pytest
 
 from voxflow import schemas
 from voxflow.operators import services

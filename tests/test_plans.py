@@ -4,7 +4,6 @@ import collections
 import contextlib
 import io
 
-from pyspark.sql import functions as F
 
 from voxflow.plans import models, routing
 from voxflow.plans.routing import decode_messages, route_records, routed_results
