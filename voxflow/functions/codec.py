@@ -35,10 +35,6 @@ _ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 _BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 _STRING_OR_NULL = ("STRING", "VOID")
-# The variant schema of a well-formed command: known fields only, each a string
-# or null. Records of this shape skip the per-field checks.
-_COMMAND_SHAPE = (r"^OBJECT<((audio|audioCodec|id|language): (STRING|VOID)"
-                  r"(, (audio|audioCodec|id|language): (STRING|VOID))*)?>$")
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -68,7 +64,29 @@ def _record_error(value: Column, doc: Column, obj: Column) -> Column:
 
 
 def _unknown_field(obj: Column, allowed: tuple[str, ...]) -> Column:
-    return F.exists(F.map_keys(obj), lambda k: ~k.isin(*allowed))
+    """True when the object has a field name outside ``allowed`` (exact case)."""
+    return F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(x) for x in allowed]))) > 0
+
+
+def _kind(doc: Column, name: str) -> Column:
+    """Variant type name of field ``name`` (VOID for JSON null, SQL null when missing)."""
+    return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
+
+
+def _not_string(doc: Column, name: str) -> Column:
+    """True when field ``name`` is present and neither a string nor null."""
+    return ~F.coalesce(_kind(doc, name).isin(*_STRING_OR_NULL), F.lit(True))
+
+
+def _any_not_string(doc: Column, names) -> Column:
+    out = F.lit(False)
+    for n in names:
+        out = out | _not_string(doc, n)
+    return out
+
+
+# The checks avoid lambda functions on purpose: those disable whole-stage
+# code generation for the projection that holds them.
 
 
 def _field(doc: Column, name: str, kind: str = "string") -> Column:
@@ -88,16 +106,10 @@ def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: b
         "_obj", F.try_variant_get("_doc", "$", "map<string,variant>"))
     doc, obj = F.col("_doc"), F.col("_obj")
     audio_text = _field(doc, "audio")
-    # Per-field checks, only for records whose variant schema is not the common shape.
-    known = F.map_filter(obj, lambda k, v: k.isin(*schemas.COMMAND_FIELDS))
-    bad_type = F.exists(F.map_values(known), lambda v: ~F.schema_of_variant(v).isin(*_STRING_OR_NULL))
-    field_error = F.when(bad_type, F.lit(schemas.ERR_BAD_TYPE))
+    error = _record_error(F.col(value), doc, obj)
     if not allow_unknown_fields:
-        field_error = F.when(_unknown_field(obj, schemas.COMMAND_FIELDS),
-                             F.lit(schemas.ERR_UNKNOWN_FIELD)).otherwise(field_error)
-    usual_shape = F.coalesce(F.schema_of_variant(doc).rlike(_COMMAND_SHAPE), F.lit(False))
-    error = (_record_error(F.col(value), doc, obj)
-             .when(~usual_shape & field_error.isNotNull(), field_error)
+        error = error.when(_unknown_field(obj, schemas.COMMAND_FIELDS), F.lit(schemas.ERR_UNKNOWN_FIELD))
+    error = (error.when(_any_not_string(doc, schemas.COMMAND_FIELDS), F.lit(schemas.ERR_BAD_TYPE))
              .when(audio_text.isNotNull() & ~is_standard_base64(audio_text), F.lit(schemas.ERR_BAD_BASE64))
              .when(audio_text.isNull(), F.lit(schemas.ERR_NULL_AUDIO)))
     staged = staged.withColumn("error", error)
@@ -123,12 +135,7 @@ def decode_command_elements(df: DataFrame, doc: str, require_audio: bool) -> Dat
     staged = df.withColumn("_obj", obj)
     obj = F.col("_obj")
     audio_text = _field(d, "audio")
-    error = (F.when(obj.isNull(), F.lit(schemas.ERR_MALFORMED))
-             .when(F.exists(F.map_keys(obj), lambda k: ~k.isin(*schemas.COMMAND_FIELDS)),
-                   F.lit(schemas.ERR_UNKNOWN_FIELD))
-             .when(F.exists(F.map_values(obj), lambda v: ~F.schema_of_variant(v).isin(*_STRING_OR_NULL)),
-                   F.lit(schemas.ERR_BAD_TYPE))
-             .when(audio_text.isNotNull() & ~is_standard_base64(audio_text), F.lit(schemas.ERR_BAD_BASE64)))
+    error = command_element_error(d, obj, audio_text)
     if require_audio:
         error = error.when(audio_text.isNull(), F.lit(schemas.ERR_NULL_AUDIO))
     staged = staged.withColumn("error", error)
@@ -153,16 +160,13 @@ def decode_parsed(df: DataFrame, value: str = "value") -> DataFrame:
         "_obj", F.try_variant_get("_doc", "$", "map<string,variant>"))
     doc, obj = F.col("_doc"), F.col("_obj")
 
-    def _bad_type(k: Column, v: Column) -> Column:
-        kind = F.schema_of_variant(v)
-        number_ok = ((kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"))
-                     & ~F.abs(F.try_variant_get(v, "$", "double")).eqNullSafe(F.lit(float("inf"))))
-        return F.when(k == "probability", ~(number_ok | (kind == "VOID"))).otherwise(
-            ~kind.isin(*_STRING_OR_NULL))
-
+    kind = _kind(doc, "probability")
+    number = ((kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"))
+              & ~F.abs(_field(doc, "probability", "double")).eqNullSafe(F.lit(float("inf"))))
+    bad_probability = ~F.coalesce(number | (kind == "VOID"), F.lit(True))
     error = (_record_error(F.col(value), doc, obj)
              .when(_unknown_field(obj, schemas.PARSED_FIELDS), F.lit(schemas.ERR_UNKNOWN_FIELD))
-             .when(F.exists(F.map_entries(obj), lambda e: _bad_type(e["key"], e["value"])),
+             .when(_any_not_string(doc, ("id", "textCommand", "language")) | bad_probability,
                    F.lit(schemas.ERR_BAD_TYPE)))
     staged = staged.withColumn("error", error)
     ok = F.col("error").isNull()
@@ -202,3 +206,15 @@ def java_double_text(x: Column) -> Column:
 def utf8_text(binary: Column) -> Column:
     """Bytes shown as UTF-8 text; a null stays null."""
     return binary.cast("string")
+
+
+def command_element_error(doc: Column, obj: Column, audio_text: Column) -> Column:
+    """Why one parsed command element (a variant) is not acceptable, or null.
+
+    malformed when it is not an object, then unknown_field, bad_type and
+    bad_base64; a missing or null audio is accepted here.
+    """
+    return (F.when(obj.isNull(), F.lit(schemas.ERR_MALFORMED))
+            .when(_unknown_field(obj, schemas.COMMAND_FIELDS), F.lit(schemas.ERR_UNKNOWN_FIELD))
+            .when(_any_not_string(doc, schemas.COMMAND_FIELDS), F.lit(schemas.ERR_BAD_TYPE))
+            .when(audio_text.isNotNull() & ~is_standard_base64(audio_text), F.lit(schemas.ERR_BAD_BASE64)))
