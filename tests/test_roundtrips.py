@@ -400,3 +400,22 @@ def test_consumer_quarantines_once_across_restart(spark, data_root, tmp_path):
     want = bag((r["topic"], r["partition"], r["offset"], r["reason"])
                for r in results.quarantine_result_topics(spark, folder).collect())
     assert got == want and sum(got.values()) > 0
+
+
+def test_clips_to_topic_to_routing(spark, data_root, tmp_path):
+    from voxflow.plans.routing import run_routing_job
+    from voxflow.sources import sinks
+    folder = f"{data_root}/odd"
+    commands = loading.ingest_clips(tables.audio_files(spark, folder))
+    topic = str(tmp_path / "topic")
+    loading.publish(loading.command_messages(commands), topic)
+    msgs = loading.read_topic_folder(spark, topic)
+    assert msgs.count() == commands.count()
+    assert msgs.filter(F.col("partition").isNull() | F.col("offset").isNull()).count() == 0
+    out = run_routing_job(msgs, str(tmp_path / "out"))
+    routed = sinks.decode_routed_results(sinks.read_destination(spark, out))
+    # Every published clip over 10 bytes reaches a result topic or quarantine; shorter ones are dropped.
+    long_clips = commands.filter(F.octet_length("audio") > 10).count()
+    quarantined = sinks.read_destination(spark, out, schemas.QUARANTINE_DESTINATION).count()
+    assert routed.count() + quarantined == long_clips
+    assert {r["key"] for r in routed.collect()} <= {r["id"] for r in commands.collect()}
