@@ -279,9 +279,13 @@ def test_resume_after_stop(spark, small, tmp_path):
     from voxflow.streaming import jobs
     landing = str(tmp_path / "landing")
     tables.voice_messages(spark, small).repartitionByRange(6, "partition", "offset").write.parquet(landing)
-    got = bag(tuple(r) for r in jobs.resume_routing(spark, landing, str(tmp_path / "run"), "*.parquet", 1).collect())
+    read = []
+    got = bag(tuple(r) for r in jobs.resume_routing(spark, landing, str(tmp_path / "run"), "*.parquet", 1,
+                                                    input_rows=read).collect())
     want = bag(tuple(r) for r in routing.route_voice_commands_frame(spark, small).collect())
     assert got == want
+    # Two runs, several batches, and every input row read exactly once across them.
+    assert len(read) >= 2 and sum(read) == tables.voice_messages(spark, small).count()
 
 
 def test_streaming_dedupe_is_order_independent(spark, small, tmp_path):

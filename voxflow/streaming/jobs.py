@@ -133,11 +133,13 @@ def route_voice_commands_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resume_routing(spark: SparkSession, folder: str, run: str, glob: str | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = 1, input_rows: list[int] | None = None) -> DataFrame:
     """Run the streaming routing job, stop it after one committed batch, restart it.
 
     Both runs share one checkpoint; the second reads only files the first did
     not commit. Returns everything written to the result topics over both runs.
+    When ``input_rows`` is given, the input row count of every committed
+    micro-batch of both runs is appended to it.
     """
     first = start_routing(folder_messages(spark, folder, glob, files_per_batch), f"{run}/out",
                           f"{run}/checkpoint", available_now=False)
@@ -145,6 +147,9 @@ def resume_routing(spark: SparkSession, folder: str, run: str, glob: str | None
     second = start_routing(folder_messages(spark, folder, glob, files_per_batch), f"{run}/out",
                            f"{run}/checkpoint", available_now=True)
     run_to_end(second)
+    if input_rows is not None:
+        for q in (first, second):
+            input_rows.extend(p["numInputRows"] for p in q.recentProgress if p.get("numInputRows", 0) > 0)
     return read_routed_results(spark, f"{run}/out")
 
 
