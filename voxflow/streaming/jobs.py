@@ -153,6 +153,19 @@ def resume_routing(spark: SparkSession, folder: str, run: str, glob: str | None
     return read_routed_results(spark, f"{run}/out")
 
 
+def start_follow_results(spark: SparkSession, folder: str, run: str, glob: str | None = None,
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the result-topic consumer: valid records to ``destination=results``,
+    undecodable ones to ``destination=quarantine``, progress in the checkpoint."""
+    decoded = result_plans.decode_result_messages(folder_messages(spark, folder, glob, files_per_batch))
+    rows = decoded.select(
+        F.when(F.col("error").isNull(), F.lit("results")).otherwise(F.lit("quarantine")).alias("destination"),
+        *result_plans.RESULT_ROW, "value", F.col("error").alias("reason"))
+    writer = (rows.writeStream.format("parquet").partitionBy("destination")
+              .option("checkpointLocation", f"{run}/checkpoint"))
+    return _trigger(writer, available_now).start(f"{run}/out")
+
+
 def follow_results(spark: SparkSession, folder: str, run: str, glob: str | None = None,
                    files_per_batch: int | None = None, stop_after: int | None = None) -> DataFrame:
     """The result-topic consumer: follow both topics, commit progress, resume after a stop.
@@ -161,18 +174,9 @@ def follow_results(spark: SparkSession, folder: str, run: str, glob: str | None
     ``destination=quarantine``, once each. With ``stop_after`` the first run
     is stopped after that many committed batches and then resumed.
     """
-    def start(available_now: bool) -> StreamingQuery:
-        decoded = result_plans.decode_result_messages(folder_messages(spark, folder, glob, files_per_batch))
-        rows = decoded.select(
-            F.when(F.col("error").isNull(), F.lit("results")).otherwise(F.lit("quarantine")).alias("destination"),
-            *result_plans.RESULT_ROW, "value", F.col("error").alias("reason"))
-        writer = (rows.writeStream.format("parquet").partitionBy("destination")
-                  .option("checkpointLocation", f"{run}/checkpoint"))
-        return _trigger(writer, available_now).start(f"{run}/out")
-
     if stop_after:
-        stop_after_commits(start(False), stop_after)
-    run_to_end(start(True))
+        stop_after_commits(start_follow_results(spark, folder, run, glob, files_per_batch, False), stop_after)
+    run_to_end(start_follow_results(spark, folder, run, glob, files_per_batch, True))
     out = spark.read.parquet(f"{run}/out")
     return out.filter(F.col("destination") == "results").select(*result_plans.RESULT_ROW)
 
