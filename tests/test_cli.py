@@ -17,3 +17,12 @@ def test_route_command_runs(spark, small, tmp_path):
     out = str(tmp_path / "out")
     cli.run(cli.parser().parse_args(["route", "--input", f"{small}/voice_messages.parquet", "--output", out]), spark)
     assert sinks.decode_routed_results(sinks.read_destination(spark, out)).count() > 0
+
+
+def test_route_command_with_window(spark, small, tmp_path):
+    from voxflow.plans import routing
+    out = str(tmp_path / "out")
+    cli.run(cli.parser().parse_args(["route", "--input", f"{small}/voice_messages.parquet", "--output", out,
+                                     "--start", "2026-03-08 00:00:00", "--end", "2026-03-15 00:00:00"]), spark)
+    got = sinks.decode_routed_results(sinks.read_destination(spark, out)).count()
+    assert got == routing.replay_from_timestamp(spark, small).count()

@@ -423,3 +423,24 @@ def test_clips_to_topic_to_routing(spark, data_root, tmp_path):
     quarantined = sinks.read_destination(spark, out, schemas.QUARANTINE_DESTINATION).count()
     assert routed.count() + quarantined == long_clips
     assert {r["key"] for r in routed.collect()} <= {r["id"] for r in commands.collect()}
+
+
+def test_streaming_dedupe_with_watermark(spark, small, tmp_path):
+    from voxflow.plans import reports
+    from voxflow.streaming import jobs
+    landing = str(tmp_path / "landing")
+    tables.voice_messages(spark, small, spread_small=False).repartitionByRange(3, "offset").write.parquet(landing)
+    run = str(tmp_path / "run")
+    q = jobs.start_dedupe(jobs.folder_messages(spark, landing, "*.parquet", 1), run, watermark="400 days")
+    jobs.run_to_end(q)
+    got = bag(tuple(r) for r in jobs.deduped_table(spark, run).collect())
+    assert got == bag(tuple(r) for r in reports.dedupe_retried_messages(spark, small).collect())
+
+
+def test_folder_read_lists_only_clips(spark, tmp_path):
+    from voxflow.sources import files
+    (tmp_path / "a.flac").write_bytes(b"fLaC95hello there")   # made-up clip
+    (tmp_path / "b.wav").write_bytes(b"RIFF....")
+    (tmp_path / "c.flac.part").write_bytes(b"fLaC")
+    names = sorted(r["path"].rsplit("/", 1)[-1] for r in files.read_audio_folder(spark, str(tmp_path)).collect())
+    assert names == ["a.flac"]

@@ -1,6 +1,6 @@
 """Command-line entry point: run the jobs with spark-submit or ``python -m voxflow``.
 
-    python -m voxflow route --input TOPIC_DUMP --output OUT [--on-error fail]
+    python -m voxflow route --input TOPIC_DUMP --output OUT [--on-error fail] [--start T --end T]
     python -m voxflow route-stream --input FOLDER --output OUT --checkpoint CKPT [--once]
     python -m voxflow load-clips --clips CLIP_FOLDER --topic TOPIC_FOLDER [--json JSON_FOLDER]
     python -m voxflow follow-results --input FOLDER --output RUN_FOLDER [--once]
@@ -21,6 +21,8 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--input", required=True, help="Parquet message files (key, value, topic, partition, offset, ...)")
     r.add_argument("--output", required=True, help="output folder; one sub-folder per destination")
     r.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine")
+    r.add_argument("--start", default=None, help="replay window start, UTC 'YYYY-MM-DD HH:MM:SS' (inclusive)")
+    r.add_argument("--end", default=None, help="replay window end, UTC (exclusive)")
 
     s = sub.add_parser("route-stream", help="streaming routing job over a folder of message files")
     s.add_argument("--input", required=True)
@@ -47,7 +49,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     from voxflow.streaming import jobs
 
     if args.command == "route":
-        routing.run_routing_job(tables.read_messages(spark, args.input), args.output, on_error=args.on_error)
+        msgs = tables.read_messages(spark, args.input)
+        if args.start or args.end:
+            msgs = routing.window_messages(msgs, args.start or "0001-01-01 00:00:00", args.end or "9999-12-31 23:59:59")
+        routing.run_routing_job(msgs, args.output, on_error=args.on_error)
     elif args.command == "route-stream":
         q = jobs.start_routing(jobs.folder_messages(spark, args.input, None, args.files_per_batch),
                                args.output, args.checkpoint, available_now=args.once)

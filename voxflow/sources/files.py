@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from voxflow import schemas
 
 
-def read_audio_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def read_audio_folder(spark: SparkSession, path: str, glob: str | None = "*.flac") -> DataFrame:
     """List a clip folder recursively: one row (path, modificationTime, length, content) per file.
 
-    Zero-byte files are skipped by Spark's binaryFile source.
+    ``glob`` filters file names while listing, so other files are never
+    read (use None to list everything). Zero-byte files are skipped by
+    Spark's binaryFile source.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
@@ -19,7 +21,8 @@ def read_audio_folder(spark: SparkSession, path: str, glob: str | None = None) -
     return reader.load(path)
 
 
-def watch_audio_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def watch_audio_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       glob: str | None = "*.flac") -> DataFrame:
     """A stream of newly arriving clip files, oldest modification time first.
 
     Spark's file sources give no row for a zero-length file; when empty
@@ -27,6 +30,8 @@ def watch_audio_folder(spark: SparkSession, path: str, max_files_per_trigger: in
     """
     reader = (spark.readStream.format("binaryFile").schema(schemas.AUDIO_FILE)
               .option("recursiveFileLookup", "true"))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
