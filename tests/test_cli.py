@@ -26,3 +26,14 @@ def test_route_command_with_window(spark, small, tmp_path):
                                      "--start", "2026-03-08 00:00:00", "--end", "2026-03-15 00:00:00"]), spark)
     got = sinks.decode_routed_results(sinks.read_destination(spark, out)).count()
     assert got == routing.replay_from_timestamp(spark, small).count()
+
+
+def test_rerun_needs_overwrite(spark, small, tmp_path):
+    out = str(tmp_path / "out")
+    argv = ["route", "--input", f"{small}/voice_messages.parquet", "--output", out]
+    cli.run(cli.parser().parse_args(argv), spark)
+    first = sinks.read_destination(spark, out).count()
+    with pytest.raises(Exception):
+        cli.run(cli.parser().parse_args(argv), spark)
+    cli.run(cli.parser().parse_args(argv + ["--overwrite"]), spark)
+    assert sinks.read_destination(spark, out).count() == first

@@ -21,6 +21,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--input", required=True, help="Parquet message files (key, value, topic, partition, offset, ...)")
     r.add_argument("--output", required=True, help="output folder; one sub-folder per destination")
     r.add_argument("--on-error", choices=("quarantine", "fail"), default="quarantine")
+    r.add_argument("--overwrite", action="store_true", help="replace an existing output instead of failing")
     r.add_argument("--start", default=None, help="replay window start, UTC 'YYYY-MM-DD HH:MM:SS' (inclusive)")
     r.add_argument("--end", default=None, help="replay window end, UTC (exclusive)")
 
@@ -52,7 +53,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         msgs = tables.read_messages(spark, args.input)
         if args.start or args.end:
             msgs = routing.window_messages(msgs, args.start or "0001-01-01 00:00:00", args.end or "9999-12-31 23:59:59")
-        routing.run_routing_job(msgs, args.output, on_error=args.on_error)
+        routing.run_routing_job(msgs, args.output, on_error=args.on_error,
+                                mode="overwrite" if args.overwrite else "errorifexists")
     elif args.command == "route-stream":
         q = jobs.start_routing(jobs.folder_messages(spark, args.input, None, args.files_per_batch),
                                args.output, args.checkpoint, available_now=args.once)

@@ -297,12 +297,14 @@ def unmatched_lookup_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_routing_job(messages: DataFrame, out_dir: str, transcribe: Transcribe | None = None,
-                    translator=None, on_error: str = "quarantine") -> str:
+                    translator=None, on_error: str = "quarantine", mode: str = "errorifexists") -> str:
     """Run the batch routing job and write its outputs under ``out_dir``.
 
     One write pass feeds every destination: ``destination=recognized-commands``,
     ``destination=unrecognized-commands`` and ``destination=quarantine``.
     With ``on_error="fail"`` the first invalid record aborts the job instead.
+    ``mode`` is the write mode: by default an existing output is an error, so
+    a rerun never duplicates results; ``"overwrite"`` replaces it.
     """
     from voxflow.sources import sinks
     labelled = route_records(decode_messages(messages), transcribe, translator)
@@ -310,7 +312,7 @@ def run_routing_job(messages: DataFrame, out_dir: str, transcribe: Transcribe |
         labelled = fail_on_quarantine(labelled)
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    sinks.write_routed(sinks.routed_messages(labelled), out_dir)
+    sinks.write_routed(sinks.routed_messages(labelled), out_dir, mode)
     return out_dir
 
 
