@@ -93,6 +93,47 @@ def _field(doc: Column, name: str, kind: str = "string") -> Column:
     return F.try_variant_get(doc, f"$.{name}", kind)
 
 
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_in(values) -> str:
+    return ", ".join(sql_str(v) for v in values)
+
+
+# The record-level checks are SQL expression text: one parse on the driver
+# instead of hundreds of column-builder calls, with the same rules as the
+# column helpers above.
+_DOC, _OBJ = "`_doc`", "`_obj`"
+
+
+def _sql_field(name: str, kind: str = "string") -> str:
+    return f"try_variant_get({_DOC}, '$.{name}', '{kind}')"
+
+
+def _sql_record_error(value: str) -> str:
+    v = f"`{value}`"
+    return (f"WHEN {v} IS NULL OR octet_length({v}) = 0 THEN '{schemas.ERR_NO_RECORD}' "
+            f"WHEN is_variant_null({_DOC}) THEN '{schemas.ERR_NO_RECORD}' "
+            f"WHEN NOT is_valid_utf8(CAST({v} AS BINARY)) OR {_OBJ} IS NULL "
+            rf"OR NOT (CAST({v} AS STRING) RLIKE r'\}}[ \t\r\n]*$') THEN '{schemas.ERR_MALFORMED}' ")
+
+
+def _sql_unknown_field(allowed) -> str:
+    return f"size(array_except(map_keys({_OBJ}), array({_sql_in(allowed)}))) > 0"
+
+
+def _sql_not_string(names) -> str:
+    parts = [f"NOT coalesce(schema_of_variant({_sql_field(n, 'variant')}) IN ({_sql_in(_STRING_OR_NULL)}), true)"
+             for n in names]
+    return "(" + " OR ".join(parts) + ")"
+
+
+def _sql_base64(text: str) -> str:
+    return rf"({text} RLIKE r'^[A-Za-z0-9+/]*={{0,2}}$' AND length({text}) % 4 = 0)"
+
+
 def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: bool = False) -> DataFrame:
     """Add command columns (id, audio, audioCodec, language) and ``error``.
 
@@ -103,23 +144,22 @@ def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: b
     instead of rejecting the record; field names stay case-sensitive.
     """
     staged = _with_document(df, value, "_doc").withColumn(
-        "_obj", F.try_variant_get("_doc", "$", "map<string,variant>"))
-    doc, obj = F.col("_doc"), F.col("_obj")
-    audio_text = _field(doc, "audio")
-    error = _record_error(F.col(value), doc, obj)
+        "_obj", F.expr(f"try_variant_get({_DOC}, '$', 'map<string,variant>')"))
+    audio = _sql_field("audio")
+    error = "CASE " + _sql_record_error(value)
     if not allow_unknown_fields:
-        error = error.when(_unknown_field(obj, schemas.COMMAND_FIELDS), F.lit(schemas.ERR_UNKNOWN_FIELD))
-    error = (error.when(_any_not_string(doc, schemas.COMMAND_FIELDS), F.lit(schemas.ERR_BAD_TYPE))
-             .when(audio_text.isNotNull() & ~is_standard_base64(audio_text), F.lit(schemas.ERR_BAD_BASE64))
-             .when(audio_text.isNull(), F.lit(schemas.ERR_NULL_AUDIO)))
-    staged = staged.withColumn("error", error)
-    ok = F.col("error").isNull()
+        error += f"WHEN {_sql_unknown_field(schemas.COMMAND_FIELDS)} THEN '{schemas.ERR_UNKNOWN_FIELD}' "
+    error += (f"WHEN {_sql_not_string(schemas.COMMAND_FIELDS)} THEN '{schemas.ERR_BAD_TYPE}' "
+              f"WHEN {audio} IS NOT NULL AND NOT {_sql_base64(audio)} THEN '{schemas.ERR_BAD_BASE64}' "
+              f"WHEN {audio} IS NULL THEN '{schemas.ERR_NULL_AUDIO}' END")
+    staged = staged.withColumn("error", F.expr(error))
+
+    def valid(expr: str, name: str):
+        return F.expr(f"CASE WHEN `error` IS NULL THEN {expr} END").alias(name)
     return staged.select(
         *[c for c in df.columns if c not in schemas.COMMAND_FIELDS],
-        F.when(ok, _field(doc, "id")).alias("id"),
-        F.when(ok, F.unbase64(audio_text)).alias("audio"),
-        F.when(ok, _field(doc, "audioCodec")).alias("audioCodec"),
-        F.when(ok, _field(doc, "language")).alias("language"),
+        valid(_sql_field("id"), "id"), valid(f"unbase64({audio})", "audio"),
+        valid(_sql_field("audioCodec"), "audioCodec"), valid(_sql_field("language"), "language"),
         "error",
     )
 
@@ -157,25 +197,23 @@ def decode_parsed(df: DataFrame, value: str = "value") -> DataFrame:
     fields strings or null. Missing fields read as null.
     """
     staged = _with_document(df, value, "_doc").withColumn(
-        "_obj", F.try_variant_get("_doc", "$", "map<string,variant>"))
-    doc, obj = F.col("_doc"), F.col("_obj")
-
-    kind = _kind(doc, "probability")
-    number = ((kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"))
-              & ~F.abs(_field(doc, "probability", "double")).eqNullSafe(F.lit(float("inf"))))
-    bad_probability = ~F.coalesce(number | (kind == "VOID"), F.lit(True))
-    error = (_record_error(F.col(value), doc, obj)
-             .when(_unknown_field(obj, schemas.PARSED_FIELDS), F.lit(schemas.ERR_UNKNOWN_FIELD))
-             .when(_any_not_string(doc, ("id", "textCommand", "language")) | bad_probability,
-                   F.lit(schemas.ERR_BAD_TYPE)))
-    staged = staged.withColumn("error", error)
-    ok = F.col("error").isNull()
+        "_obj", F.expr(f"try_variant_get({_DOC}, '$', 'map<string,variant>')"))
+    kind = f"schema_of_variant({_sql_field('probability', 'variant')})"
+    number = (f"(({kind} IN ({_sql_in(_NUMBER_TYPES)}) OR {kind} LIKE 'DECIMAL%') "
+              f"AND NOT (abs({_sql_field('probability', 'double')}) <=> CAST('Infinity' AS DOUBLE)))")
+    bad_probability = f"NOT coalesce({number} OR {kind} = 'VOID', true)"
+    error = ("CASE " + _sql_record_error(value)
+             + f"WHEN {_sql_unknown_field(schemas.PARSED_FIELDS)} THEN '{schemas.ERR_UNKNOWN_FIELD}' "
+             + f"WHEN {_sql_not_string(('id', 'textCommand', 'language'))} OR {bad_probability} "
+             + f"THEN '{schemas.ERR_BAD_TYPE}' END")
+    staged = staged.withColumn("error", F.expr(error))
+
+    def valid(expr: str, name: str):
+        return F.expr(f"CASE WHEN `error` IS NULL THEN {expr} END").alias(name)
     return staged.select(
         *[c for c in df.columns if c not in schemas.PARSED_FIELDS],
-        F.when(ok, _field(doc, "id")).alias("id"),
-        F.when(ok, _field(doc, "textCommand")).alias("textCommand"),
-        F.when(ok, _field(doc, "probability", "double")).alias("probability"),
-        F.when(ok, _field(doc, "language")).alias("language"),
+        valid(_sql_field("id"), "id"), valid(_sql_field("textCommand"), "textCommand"),
+        valid(_sql_field("probability", "double"), "probability"), valid(_sql_field("language"), "language"),
         "error",
     )
 

@@ -14,7 +14,7 @@ def fence(df: DataFrame) -> DataFrame:
     routing) that means evaluating the whole chain twice. Filters on the
     columns of a fenced frame stay above it.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def select_where(df: DataFrame, condition, *columns) -> DataFrame:

@@ -30,9 +30,13 @@ PARSED_OUT = ("id", "textCommand", "probability", "language")
 
 
 class ColumnService:
-    """A service written as column expressions over the input fields."""
+    """A service written as column expressions over the input fields.
 
-    def outputs(self, fields: dict[str, Column]) -> dict[str, Column]:
+    ``outputs`` receives the names of the columns holding each input field
+    and returns one column expression per output field.
+    """
+
+    def outputs(self, fields: dict[str, str]) -> dict[str, Column]:
         raise NotImplementedError
 
 
@@ -51,11 +55,6 @@ class BatchService:
         self.outputs = outputs
 
 
-def _stub_probability(audio: Column) -> Column:
-    digits = F.substring(audio, 5, 2).cast("string")
-    return F.when(digits.rlike("^[0-9]{2}$"), digits.cast("int") / F.lit(100.0))
-
-
 class StubTranscriber(ColumnService):
     """Test stand-in for speech recognition over stand-in clips.
 
@@ -66,20 +65,20 @@ class StubTranscriber(ColumnService):
     """
 
     def outputs(self, fields):
-        audio = fields["audio"]
-        prob = _stub_probability(audio)
-        text = F.when(prob.isNotNull(), F.make_valid_utf8(F.substring(audio, 7, 1 << 30).cast("string")))
-        return {"id": fields["id"], "textCommand": text, "probability": prob,
-                "language": fields["language"]}
+        digits = f"CAST(substring(`{fields['audio']}`, 5, 2) AS STRING)"
+        prob = f"CASE WHEN {digits} RLIKE '^[0-9]{{2}}$' THEN CAST({digits} AS INT) / 100.0D END"
+        text = f"CASE WHEN ({prob}) IS NOT NULL THEN make_valid_utf8(CAST(substring(`{fields['audio']}`, 7) AS STRING)) END"
+        return {"id": F.col(fields["id"]), "textCommand": F.expr(text), "probability": F.expr(prob),
+                "language": F.col(fields["language"])}
 
 
 class StubTranslator(ColumnService):
     """Test stand-in for translation: prefixes the source tag, answers en-US."""
 
     def outputs(self, fields):
-        return {"id": fields["id"],
-                "textCommand": F.concat(F.lit("["), fields["language"], F.lit("] "), fields["textCommand"]),
-                "probability": fields["probability"],
+        return {"id": F.col(fields["id"]),
+                "textCommand": F.expr(f"concat('[', `{fields['language']}`, '] ', `{fields['textCommand']}`)"),
+                "probability": F.col(fields["probability"]),
                 "language": F.lit("en-US")}
 
 
@@ -133,8 +132,7 @@ def apply_service(df: DataFrame, service: ColumnService | BatchService,
     are null. Every other column passes through unchanged.
     """
     if isinstance(service, ColumnService):
-        fields = {name: F.col(col) for name, col in inputs.items()}
-        outs = service.outputs(fields)
+        outs = service.outputs(dict(inputs))
         cols = [(F.when(mask, c) if mask is not None else c).alias(prefix + n) for n, c in outs.items()]
         return df.select("*", *cols)
     return _apply_batch_service(df, service, inputs, mask, prefix)

@@ -78,38 +78,43 @@ def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
     """
     transcribe = transcribe or service_transcriber(services.StubTranscriber())
     translator = translator or services.StubTranslator()
-    valid = F.col("error").isNull()
-    eligible = valid & routing.payload_large_enough(F.col("audio"), min_audio_bytes)
-    staged = decoded.withColumns({"audio_bytes": F.octet_length("audio"),
-                                  "_eligible": F.coalesce(eligible, F.lit(False))})
+    staged = decoded.withColumns({
+        "audio_bytes": F.expr("octet_length(`audio`)"),
+        "_eligible": F.expr(f"coalesce(`error` IS NULL AND octet_length(`audio`) > {int(min_audio_bytes)}, false)")})
     heard = transcribe(staged, F.col("_eligible"))
-    route = F.when(F.col("_eligible"), routing.route_label(
-        F.col("t_probability"), F.col("t_language"), threshold, english_prefix))
+    t, lang = f"{float(threshold)!r}D", codec.sql_str(english_prefix)
+    route = F.expr(f"""CASE WHEN NOT `_eligible` THEN NULL
+        WHEN `t_probability` IS NULL THEN '{schemas.ROUTE_NULL_PROBABILITY}'
+        WHEN NOT coalesce(`t_probability` > {t} AND NOT isnan(`t_probability`), false)
+          THEN '{schemas.BRANCH_NOT_RECOGNIZED}'
+        WHEN `t_language` IS NULL THEN '{schemas.ROUTE_NULL_LANGUAGE}'
+        WHEN coalesce(startswith(`t_language`, {lang}), false) THEN '{schemas.BRANCH_LANG_EN}'
+        ELSE '{schemas.BRANCH_LANG_OTHER}' END""")
     labelled = heard.select(*[c for c in heard.columns if c != "audio"], route.alias("route"))
     other = F.col("route") == schemas.BRANCH_LANG_OTHER
     heard_fields = {"id": "t_id", "textCommand": "t_textCommand", "probability": "t_probability",
                     "language": "t_language"}
     if isinstance(translator, services.ColumnService):
         # An expression translator is evaluated in the final projection, for lang-other rows only.
-        answers = translator.outputs({n: F.col(c) for n, c in heard_fields.items()})
+        answers = translator.outputs(heard_fields)
         translated = labelled
     else:
         translated = services.apply_service(labelled, translator, heard_fields, other, prefix="x_")
         answers = {n: F.col("x_" + n) for n in heard_fields}
 
-    outcome = (F.when(~valid, F.lit(schemas.OUTCOME_QUARANTINED))
-               .when(~F.col("_eligible"), F.lit(schemas.OUTCOME_DROPPED))
-               .when(F.col("route").isin(schemas.ROUTE_NULL_PROBABILITY, schemas.ROUTE_NULL_LANGUAGE),
-                     F.lit(schemas.OUTCOME_QUARANTINED))
-               .when(F.col("route") == schemas.BRANCH_NOT_RECOGNIZED, F.lit(schemas.OUTCOME_UNRECOGNIZED))
-               .when(F.col("route") == schemas.BRANCH_LANG_EN, F.lit(schemas.OUTCOME_ENGLISH))
-               .otherwise(F.lit(schemas.OUTCOME_TRANSLATED)))
-    reason = F.coalesce(F.col("error"),
-                        F.when(F.col("route") == schemas.ROUTE_NULL_PROBABILITY, F.lit(schemas.ERR_NULL_PROBABILITY))
-                        .when(F.col("route") == schemas.ROUTE_NULL_LANGUAGE, F.lit(schemas.ERR_NULL_LANGUAGE)))
-    topic = (F.when(F.col("route").isin(schemas.BRANCH_LANG_EN, schemas.BRANCH_LANG_OTHER),
-                    F.lit(schemas.RECOGNIZED_TOPIC))
-             .when(F.col("route") == schemas.BRANCH_NOT_RECOGNIZED, F.lit(schemas.UNRECOGNIZED_TOPIC)))
+    outcome = F.expr(f"""CASE WHEN `error` IS NOT NULL THEN '{schemas.OUTCOME_QUARANTINED}'
+        WHEN NOT `_eligible` THEN '{schemas.OUTCOME_DROPPED}'
+        WHEN `route` IN ('{schemas.ROUTE_NULL_PROBABILITY}', '{schemas.ROUTE_NULL_LANGUAGE}')
+          THEN '{schemas.OUTCOME_QUARANTINED}'
+        WHEN `route` = '{schemas.BRANCH_NOT_RECOGNIZED}' THEN '{schemas.OUTCOME_UNRECOGNIZED}'
+        WHEN `route` = '{schemas.BRANCH_LANG_EN}' THEN '{schemas.OUTCOME_ENGLISH}'
+        ELSE '{schemas.OUTCOME_TRANSLATED}' END""")
+    reason = F.expr(f"""coalesce(`error`, CASE
+        WHEN `route` = '{schemas.ROUTE_NULL_PROBABILITY}' THEN '{schemas.ERR_NULL_PROBABILITY}'
+        WHEN `route` = '{schemas.ROUTE_NULL_LANGUAGE}' THEN '{schemas.ERR_NULL_LANGUAGE}' END)""")
+    topic = F.expr(f"""CASE WHEN `route` IN ('{schemas.BRANCH_LANG_EN}', '{schemas.BRANCH_LANG_OTHER}')
+          THEN '{schemas.RECOGNIZED_TOPIC}'
+        WHEN `route` = '{schemas.BRANCH_NOT_RECOGNIZED}' THEN '{schemas.UNRECOGNIZED_TOPIC}' END""")
 
     def pick(name: str) -> Column:
         return F.when(other, answers[name]).otherwise(F.col(heard_fields[name]))
