@@ -54,15 +54,6 @@ def _with_document(df: DataFrame, value: str, doc: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(doc)))))
 
 
-def _record_error(value: Column, doc: Column, obj: Column) -> Column:
-    """Checks on the whole record: no record at all, or not exactly one JSON object."""
-    text = value.cast("string")
-    return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(schemas.ERR_NO_RECORD))
-            .when(F.is_variant_null(doc), F.lit(schemas.ERR_NO_RECORD))
-            .when(~F.is_valid_utf8(value.cast("binary")) | obj.isNull()
-                  | ~text.rlike(_ENDS_WITH_OBJECT), F.lit(schemas.ERR_MALFORMED)))
-
-
 def _unknown_field(obj: Column, allowed: tuple[str, ...]) -> Column:
     """True when the object has a field name outside ``allowed`` (exact case)."""
     return F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(x) for x in allowed]))) > 0
