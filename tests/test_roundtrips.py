@@ -444,3 +444,11 @@ def test_folder_read_lists_only_clips(spark, tmp_path):
     (tmp_path / "c.flac.part").write_bytes(b"fLaC")
     names = sorted(r["path"].rsplit("/", 1)[-1] for r in files.read_audio_folder(spark, str(tmp_path)).collect())
     assert names == ["a.flac"]
+
+
+def test_quarantine_destination_name(spark, small):
+    from voxflow.plans.routing import _labelled
+    from voxflow.sources import sinks
+    recs = sinks.kafka_records(sinks.routed_messages(_labelled(spark, small), quarantine="voice-commands-dlq"))
+    topics = {r["topic"] for r in recs.select("topic").distinct().collect()}
+    assert "voice-commands-dlq" in topics and schemas.QUARANTINE_DESTINATION not in topics
