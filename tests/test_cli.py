@@ -37,3 +37,16 @@ def test_rerun_needs_overwrite(spark, small, tmp_path):
         cli.run(cli.parser().parse_args(argv), spark)
     cli.run(cli.parser().parse_args(argv + ["--overwrite"]), spark)
     assert sinks.read_destination(spark, out).count() == first
+
+
+def test_module_entry_point_runs(spark, small, tmp_path):
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = str(tmp_path / "out")
+    env = {**os.environ, "PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    done = subprocess.run([sys.executable, "-m", "voxflow", "route", "--input", f"{small}/voice_messages.parquet",
+                           "--output", out], env=env, cwd=str(tmp_path), capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert sinks.decode_routed_results(sinks.read_destination(spark, out)).count() > 0
