@@ -59,7 +59,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique output folder for one run of ``job`` in the shared folder."""
+    """A fresh, unique output folder for one run of ``job`` in the shared folder.
+
+    Folders are never removed by the library; keep or expire them with the
+    shared folder's own retention policy.
+    """
     return f"{shared_dir(spark)}/voxflow/{job}/{uuid.uuid4().hex}"
 
 
