@@ -20,7 +20,7 @@ from voxflow import schemas
 from voxflow.functions import codec
 from voxflow.functions.plan import select_where
 from voxflow.operators import routing, services, transforms
-from voxflow.operators.lookup import enrich_lookup
+from voxflow.operators.lookup import DEFAULT_PROBABILITY, DEFAULT_TEXT, enrich_lookup
 from voxflow.sources import tables
 
 Transcribe = Callable[[DataFrame, Column], DataFrame]
@@ -46,8 +46,8 @@ def service_transcriber(service: services.ColumnService | services.BatchService)
     return run
 
 
-def lookup_transcriber(transcripts: DataFrame, default_text: str = "call john",
-                       default_probability: float = 0.37) -> Transcribe:
+def lookup_transcriber(transcripts: DataFrame, default_text: str = DEFAULT_TEXT,
+                       default_probability: float = DEFAULT_PROBABILITY) -> Transcribe:
     """Transcribe by looking up known transcripts by command id.
 
     Unknown and null ids get the default answer; id and language come from
