@@ -133,7 +133,9 @@ def sample_unrecognized_for_review(spark: SparkSession, base: str, fraction: flo
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
-    return decode_messages(tables.voice_messages(spark, base)).filter(F.col("error").isNull())
+    """Valid commands (key, id, audio, audioCodec), decoded once behind a fence."""
+    d = decode_messages(tables.voice_messages(spark, base))
+    return select_where(d, F.col("error").isNull(), "key", "id", "audio", "audioCodec")
 
 
 def reused_command_ids(spark: SparkSession, base: str) -> DataFrame:

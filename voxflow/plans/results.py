@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voxflow import schemas
 from voxflow.functions import codec
+from voxflow.functions.plan import select_where
 from voxflow.functions.timeparts import utc_hour
 from voxflow.operators import routing
 from voxflow.sources import tables
@@ -27,13 +28,13 @@ def decode_result_messages(messages: DataFrame) -> DataFrame:
 
 def valid_results(decoded: DataFrame) -> DataFrame:
     """Decodable result records: topic, partition, offset, timestamp, key and parsed fields."""
-    return decoded.filter(F.col("error").isNull()).select(*RESULT_ROW)
+    return select_where(decoded, F.col("error").isNull(), *RESULT_ROW)
 
 
 def result_quarantine(decoded: DataFrame) -> DataFrame:
     """Undecodable result records with their raw value and reason."""
-    return decoded.filter(F.col("error").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", F.col("error").alias("reason"))
+    return select_where(decoded, F.col("error").isNotNull(),
+                        "topic", "partition", "offset", "key", "value", F.col("error").alias("reason"))
 
 
 def _results(spark: SparkSession, base: str) -> DataFrame:

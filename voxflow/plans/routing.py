@@ -168,7 +168,7 @@ def filter_payload(spark: SparkSession, base: str) -> DataFrame:
     """Valid commands whose decoded audio has more than 10 bytes."""
     d = decode_messages(tables.voice_messages(spark, base))
     keep = F.col("error").isNull() & routing.payload_large_enough(F.col("audio"))
-    return d.filter(keep).select("partition", "offset", "key", "id", "audio", "audioCodec", "language")
+    return select_where(d, keep, "partition", "offset", "key", "id", "audio", "audioCodec", "language")
 
 
 def transcribe_with(df: DataFrame, service) -> DataFrame:
@@ -248,8 +248,8 @@ def route_voice_commands_frame(spark: SparkSession, base: str) -> DataFrame:
 def rekey_commands_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Valid commands re-keyed by their own id (null id, null key); no shuffle."""
     d = decode_messages(tables.voice_messages(spark, base))
-    valid = d.filter(F.col("error").isNull()).select(
-        "partition", "offset", "key", "id", "audio", "audioCodec", "language")
+    valid = select_where(d, F.col("error").isNull(),
+                         "partition", "offset", "key", "id", "audio", "audioCodec", "language")
     return transforms.select_key(valid, F.col("id"))
 
 
@@ -283,8 +283,9 @@ def route_commands_by_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_lookup_job(spark: SparkSession, base: str) -> DataFrame:
     """Each valid command with its known transcript, or the default answer."""
-    d = decode_messages(tables.voice_messages(spark, base)).filter(F.col("error").isNull())
-    e = enrich_lookup(d.select("partition", "offset", "key", "id", "language"), tables.transcripts(spark, base))
+    d = select_where(decode_messages(tables.voice_messages(spark, base)), F.col("error").isNull(),
+                     "partition", "offset", "key", "id", "language")
+    e = enrich_lookup(d, tables.transcripts(spark, base))
     return e.select("partition", "offset", "key", "id", "language", "matched", "textCommand", "probability")
 
 
@@ -295,7 +296,7 @@ def unmatched_lookup_ids(spark: SparkSession, base: str) -> DataFrame:
     shuffles one row per distinct id rather than one per record.
     """
     d = decode_messages(tables.voice_messages(spark, base))
-    per_id = (d.filter(F.col("error").isNull() & F.col("id").isNotNull())
+    per_id = (select_where(d, F.col("error").isNull() & F.col("id").isNotNull(), "id")
               .groupBy("id").agg(F.count(F.lit(1)).alias("records")))
     known = tables.transcripts(spark, base).select("id")
     return per_id.join(known, "id", "left_anti").select("id", "records")
@@ -382,9 +383,9 @@ def unbatch_messages(messages: DataFrame) -> DataFrame:
     exploded = transforms.flat_map(base.select("partition", "offset", "key", elements.alias("_elements")),
                                    F.col("_elements"), "element").drop("_elements")
     decoded = codec.decode_command_elements(exploded, "element", require_audio=False)
-    return decoded.filter(F.col("error").isNull()).select(
-        "partition", "offset", F.col("position").cast("int").alias("position"), "key",
-        "id", "audio", "audioCodec", "language")
+    return select_where(decoded, F.col("error").isNull(),
+                        "partition", "offset", F.col("position").cast("int").alias("position"), "key",
+                        "id", "audio", "audioCodec", "language")
 
 
 def unbatch_array_messages(spark: SparkSession, base: str) -> DataFrame:

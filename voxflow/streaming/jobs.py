@@ -277,7 +277,7 @@ def latest_result_table(spark: SparkSession, folder: str, run: str, glob: str |
                         files_per_batch: int | None = None) -> DataFrame:
     """Upsert both result topics, as a stream, into a table of the latest result per id."""
     decoded = result_plans.decode_result_messages(folder_messages(spark, folder, glob, files_per_batch))
-    rows = decoded.filter(F.col("error").isNull()).select(*result_plans.RESULT_ROW)
+    rows = result_plans.valid_results(decoded)
     run_to_end(start_latest(rows, run))
     return read_latest(spark, f"{run}/table")
 
