@@ -8,6 +8,7 @@ push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxflow import schemas
 
@@ -34,7 +35,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     Decoding and routing are CPU-bound per record. A large topic dump already
     scans as thousands of splits and is left alone; a small file (one row
-    group is one split) is redistributed round-robin so all cores share it.
+    group is one split) is redistributed so all cores share it. Rows are
+    hashed on their generated row id: an even spread that, unlike a
+    round-robin repartition, needs no sort to stay the same when a task is
+    retried (the id depends only on the input split and row position).
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
@@ -43,7 +47,7 @@ def spread(df: DataFrame) -> DataFrame:
         # Sessions without a SparkContext (Spark Connect) leave the scan as it is.
         return df
     if splits * 2 <= target:
-        return df.repartition(target)
+        return df.repartition(target, F.monotonically_increasing_id())
     return df
 
 
