@@ -6,7 +6,7 @@ surviving record once, the translator only recognized non-English rows, and
 the result topics, the quarantine output and every report are projections
 of the same labelled frame. The job itself never shuffles: records are
 independent and keep their partitioning from the scan to the sink (a scan
-with fewer splits than cores is spread round-robin first by the reader).
+with fewer splits than cores is spread over the cores first by the reader).
 """
 
 from __future__ import annotations
