@@ -126,3 +126,12 @@ def test_batch_services_called_once_per_row_in_the_full_job(spark, data_root):
     assert got == want
     assert heard.value == routing.transcribe_commands(spark, folder).count()
     assert translated.value == routing.translate_selected(spark, folder).count()
+
+
+def test_many_split_inputs_are_not_respread(spark, small, tmp_path):
+    folder = tmp_path / "t"
+    tables.read_table(spark, small, "voice_messages").repartition(16).write.parquet(str(folder / "voice_messages.parquet"))
+    many = tables.voice_messages(spark, str(folder))
+    assert "Exchange" not in plan(many)
+    one = tables.voice_messages(spark, small)
+    assert "Exchange" in plan(one)
