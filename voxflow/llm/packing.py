@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,7 +28,9 @@ from voxflow.llm import corpus, textbatch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 GROUP_ROWS = 65_536
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 19
+#: The tokenizer's answers are far larger than the ids in them, so they are taken in small lots.
+_WORDS_AT_ONCE = 4_096
 
 
 @dataclass
@@ -39,10 +42,10 @@ class WordCache:
     length: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
 
-    def add(self, hashes: np.ndarray, found: list[list[int]]) -> None:
+    def add(self, hashes: np.ndarray, found: list[array]) -> None:
         length = np.fromiter(map(len, found), np.int64, len(found))
         at = len(self.ids) + np.cumsum(length) - length
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(length.sum()))
+        flat = np.frombuffer(b"".join(ids.tobytes() for ids in found), np.uint32)
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.concatenate([self.ids, flat])
@@ -86,7 +89,11 @@ def tokenize(tokenizer, data: np.ndarray, at: np.ndarray, cache: WordCache) -> t
     if len(new):
         raw = data.tobytes()
         words = [raw[s:e].decode("utf-8") for s, e in zip(starts[new].tolist(), ends[new].tolist())]
-        cache.add(distinct[~known], [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        found = []
+        for i in range(0, len(words), _WORDS_AT_ONCE):
+            part = tokenizer.encode_batch_fast(words[i:i + _WORDS_AT_ONCE], add_special_tokens=False)
+            found.extend(array("I", e.ids) for e in part)
+        cache.add(distinct[~known], found)
     place = np.searchsorted(cache.hashes, distinct)
     length = cache.length[place][which]
     out_at = np.concatenate([[0], np.cumsum(length)])
