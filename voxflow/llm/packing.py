@@ -11,11 +11,13 @@ filled, which is a vanishing share.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -101,9 +103,16 @@ def tokenize(tokenizer, data: np.ndarray, at: np.ndarray, cache: WordCache) -> t
     return cache.ids[source] if len(source) else np.zeros(0, np.uint32), out_at[first]
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> tuple:
+    """The tokenizer, its word cache, and whether texts can be cut into words; kept by each worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(definition), WordCache(), splits_at_spaces(definition)
+
+
 def splits_at_spaces(definition: str) -> bool:
     """Whether a tokenizer file describes a plain byte-level tokenizer, for which words can be cut."""
-    import json
     parts = json.loads(definition)
     before = parts.get("pre_tokenizer") or {}
     return (before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
@@ -126,9 +135,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
     schema = f"id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer, cache = Tokenizer.from_str(shared.value), WordCache()
-        by_word = splits_at_spaces(shared.value)
+        tokenizer, cache, by_word = _loaded(shared.value)
         for batch in batches:
             for part in textbatch.slices(batch, "text"):
                 data, at = textbatch.utf8(part.column("text"))
