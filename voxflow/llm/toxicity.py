@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from voxflow import session
 from voxflow.llm import corpus, textbatch
 
+#: Text that is hashed at once; its byte runs take about fifty times as much memory.
+SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,19 +54,16 @@ class Settings:
     sparsity: float = 3e-4
 
 
-def text_features(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed byte runs of each text, as (text number, bucket) pairs."""
-    pairs = []
-    batch = pa.record_batch({"text": texts})
+def text_features(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashed byte runs of each text, as (text number, bucket) pairs, some texts at a time."""
     done = 0
-    for part in textbatch.slices(batch, "text"):
+    for part in textbatch.slices(pa.record_batch({"text": texts}), "text", SLICE_BYTES):
         data, at = textbatch.utf8(part.column("text"))
         grams, text = textbatch.byte_grams(data, at, settings.gram)
         bucket = (grams >> np.uint64(64 - settings.bits)).astype(np.int64)
-        pairs.append(np.unique(((text + done) << settings.bits) | bucket))
+        keys = np.unique((text << settings.bits) | bucket)
+        yield (keys >> settings.bits) + done, keys & ((1 << settings.bits) - 1)
         done += part.num_rows
-    keys = np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
-    return keys >> settings.bits, keys & ((1 << settings.bits) - 1)
 
 
 def distinct_texts(texts: pa.Array) -> np.ndarray:
@@ -102,10 +102,11 @@ def fit(texts: pa.Array, positive: np.ndarray, prior: float,
     rest = n - n_pos
     if not n_pos or not rest:
         return none
-    row, bucket = text_features(texts, settings)
     size = 1 << settings.bits
-    in_pos = np.bincount(bucket[positive[row]], minlength=size)
-    in_rest = np.bincount(bucket[~positive[row]], minlength=size)
+    in_pos, in_rest = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for row, bucket in text_features(texts, settings):
+        in_pos += np.bincount(bucket[positive[row]], minlength=size)
+        in_rest += np.bincount(bucket[~positive[row]], minlength=size)
     # Only runs that are commoner in toxic texts than in general can be evidence; those whose excess
     # is no chance (by the log-likelihood ratio of a Poisson count) become features.
     p, u = (in_pos + 0.5) / (n_pos + 1), (in_rest + 0.5) / (rest + 1)
@@ -116,8 +117,8 @@ def fit(texts: pa.Array, positive: np.ndarray, prior: float,
         return none
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
-    used = place[bucket] >= 0
-    row, col = row[used], place[bucket[used]]
+    found = [(row[place[bucket] >= 0], place[bucket][place[bucket] >= 0]) for row, bucket in text_features(texts, settings)]
+    row, col = (np.concatenate(x) for x in zip(*found))
 
     weight, bias = np.zeros(len(chosen)), -1.0
     speed, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
@@ -159,7 +160,7 @@ class ToxicityModel:
     def _score(self, texts: pa.Array, table: np.ndarray) -> np.ndarray:
         shift = np.uint64(64 - self.settings.bits)
         out = []
-        for part in textbatch.slices(pa.record_batch({"text": texts}), "text"):
+        for part in textbatch.slices(pa.record_batch({"text": texts}), "text", SLICE_BYTES):
             data, at = textbatch.utf8(part.column("text"))
             grams, text = textbatch.byte_grams(data, at, self.settings.gram)
             bucket = (grams >> shift).astype(np.int64)
