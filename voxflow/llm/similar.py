@@ -11,13 +11,16 @@ So its members are compared with one of them, the hub, only. If document X isn't
 hub, then any Y that is similar enough to X differs from the hub in a shingle in which X differs, too
 (the symmetric differences must overlap, or X and Y would be further apart than X and the hub). So
 inverted lists over those differences bring the remaining pairs together, and long ones among them
-are treated in the same way. No link is lost by this, and no list is cut.
+are treated in the same way, each through the member nearest to the hub before. This goes on until a
+whole turn over all lists connects nothing new. No list is cut, but a pair that only a later turn
+would compare, after one without any new connection, is not linked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +95,7 @@ def _short_pairs(lists: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, sets: DataFrame, settings: Settings, differences: bool) -> DataFrame:
     """Exact comparison of pairs (a, b) by their full sets.
 
-    Returns a, b, linked and, if asked for, the shingles that only one of the two has.
+    Returns a, b, linked, the size of b's set and, if asked for, the shingles that only one of them has.
     """
     full = sets.select("node", "shingles")
     joined = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
@@ -102,16 +105,17 @@ def _compare(pairs: DataFrame, sets: DataFrame, settings: Settings, differences:
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
-                linked, apart = [], []
+                linked, apart, size = [], [], []
                 for raw_a, raw_b in zip(batch.column(2), batch.column(3)):
                     a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (raw_a, raw_b))
                     shared = len(np.intersect1d(a, b, assume_unique=True))
+                    size.append(len(b))
                     linked.append(100 * shared >= settings.percent * (len(a) + len(b) - shared))
                     apart.append(np.setxor1d(a, b, assume_unique=True).view(np.int64) if differences else None)
-                yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_()),
+                yield pa.record_batch({"a": batch.column(0), "b": batch.column(1), "linked": pa.array(linked, pa.bool_()), "size": pa.array(size, pa.int64()),
                                        "apart": pa.array(apart, pa.list_(pa.int64()))})
 
-    return joined.mapInArrow(judge, "a long, b long, linked boolean, apart array<long>")
+    return joined.mapInArrow(judge, "a long, b long, linked boolean, size long, apart array<long>")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
@@ -123,6 +127,35 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, settings: S
                        .dropDuplicates(["node"]).select("node", F.col("sketch").alias("shingles")), "full_sets")
 
 
+def _lists_of_differences(compared: DataFrame, settings: Settings) -> DataFrame:
+    """New lists (node, weight, key) that bring together what may still be similar beside a hub.
+
+    A node's difference from the hub can be further from a partner's by no more shingles than two
+    similar sets may differ in. So partners share one of the rarest elements of their differences, if
+    that many and one more are taken. Lists in which all are linked to the hub already are left out.
+    """
+    apart = compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "linked", "size",
+                            F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
+    shared = (apart.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all_linked"))
+              .filter("n > 1"))
+    most = F.floor(F.col("size") * (100 - settings.percent) / settings.percent).cast("int") + 1
+    rarest = (apart.join(shared, ["hub", "shingle"]).groupBy("hub", "node", "size", "all")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "all_linked"))).alias("found"))
+              # Elements that nobody shares come first and take up places.
+              .withColumn("places", most - (F.col("all") - F.size("found"))).filter("places > 0"))
+    # The node nearest to the hub is the likeliest to be near all others in a list.
+    return (rarest.select("hub", "node", (-F.col("all")).cast("long").alias("weight"), F.explode(F.slice("found", 1, F.col("places"))).alias("e"))
+            .filter("not e.all_linked").select("node", "weight", F.xxhash64("hub", "e.shingle").alias("key")))
+
+
+def _unsettled(lists: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The lists whose nodes are not all connected yet."""
+    part = F.coalesce("component", "node")
+    settled = (lists.join(grouped, "node", "left").groupBy("key")
+               .agg(F.min(part).alias("least"), F.max(part).alias("most")).filter("least < most").select("key"))
+    return lists.join(settled, "key", "left_semi").select("node", "weight", "key")
+
+
 def _links(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
     """All pairs of similar nodes that are needed to connect what belongs together."""
     values = nodes.select("node", F.explode("sketch").alias("key"))
@@ -151,6 +184,7 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
     sets = _full_sets(docs, nodes, near.select(F.explode(F.array("a", "b")).alias("node")).union(common.select("node")), settings)
     links = [corpus.keep(_compare(near, sets, settings, False).filter("linked").select("a", "b"), "links")]
 
+    connected = None
     while not common.isEmpty():
         # The member with the commonest values is most like all others.
         hubs = common.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count(F.lit(1)).alias("members"))
@@ -161,18 +195,13 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
                   .filter("a <> b").distinct())
         compared = corpus.keep(_compare(spokes.select("a", "b"), sets, settings, True), "spokes")
         links.append(compared.filter("linked").select("a", "b"))
-        apart = compared.select(F.col("b").alias("node"), "linked", F.explode("apart").alias("shingle"), "a").select(
-            "node", "linked", F.xxhash64("a", "shingle").alias("key"))
-        open_keys = (apart.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all_linked"))
-                     .filter("n > 1 and not all_linked").select("key"))
-        weights = compared.groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("weight"))
-        common = corpus.keep(apart.join(open_keys, "key", "left_semi").select("node", "key").distinct()
-                             .join(weights, "node").select("node", "weight", "key"), "common_lists")
-
-    every = links[0]
-    for more in links[1:]:
-        every = every.union(more)
-    return every
+        grouped = components(reduce(DataFrame.union, links))
+        before, connected = connected, grouped.filter("node <> component").count()
+        if connected == before:
+            break
+        lists = corpus.keep(_lists_of_differences(compared, settings), "difference_lists")
+        common = corpus.keep(_unsettled(lists, grouped), "common_lists")
+    return reduce(DataFrame.union, links)
 
 
 def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
