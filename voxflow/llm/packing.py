@@ -137,7 +137,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cache, by_word = _loaded(shared.value)
         for batch in batches:
-            for part in textbatch.slices(batch, "text"):
+            for part in textbatch.slices(batch, "text", 1 << 20):
                 data, at = textbatch.utf8(part.column("text"))
                 if by_word:
                     ids, first = tokenize(tokenizer, data, at, cache)
