@@ -30,9 +30,8 @@ STRICT_JSON = {
 }
 
 # A document ends with its closing brace, then only JSON white space.
-_ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 # Standard Base64 alphabet with at most two '=' of padding at the end.
-_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_CHARS = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 _STRING_OR_NULL = ("STRING", "VOID")
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -122,7 +121,7 @@ def _sql_not_string(names) -> str:
 
 
 def _sql_base64(text: str) -> str:
-    return rf"({text} RLIKE r'^[A-Za-z0-9+/]*={{0,2}}$' AND length({text}) % 4 = 0)"
+    return rf"({text} RLIKE r'\A[A-Za-z0-9+/]*={{0,2}}\z' AND length({text}) % 4 = 0)"
 
 
 def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: bool = False) -> DataFrame:

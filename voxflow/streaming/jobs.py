@@ -102,16 +102,21 @@ def stop_after_commits(query: StreamingQuery, batches: int = 1, timeout_s: float
     return len(query.recentProgress)
 
 
-def _split_dir(path: str) -> tuple[str, str]:
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return folder, name
+def _table_pattern(path: str) -> str:
+    """A pattern that matches only ``path``.
+
+    A stream needs a folder or a pattern; through a pattern it reads a table stored as one file and
+    one stored as a folder of files alike.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_voice_source(spark: SparkSession, base: str) -> DataFrame:
     """The input topic read as a stream from its earliest record into a file sink, read back."""
-    folder, name = _split_dir(f"{base}/voice_messages.parquet")
+    folder = _table_pattern(f"{base}/voice_messages.parquet")
     run = new_run_dir(spark, "stream_voice_source")
-    q = (folder_messages(spark, folder, name).writeStream.format("parquet")
+    q = (folder_messages(spark, folder).writeStream.format("parquet")
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/out"))
     run_to_end(q)
     return spark.read.schema(schemas.MESSAGE).parquet(f"{run}/out")
@@ -124,10 +129,10 @@ def read_routed_results(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def route_voice_commands_stream(spark: SparkSession, base: str) -> DataFrame:
     """The routing job run as a stream over the input topic; result topics read back."""
-    folder, name = _split_dir(f"{base}/voice_messages.parquet")
+    folder = _table_pattern(f"{base}/voice_messages.parquet")
     run = new_run_dir(spark, "route_voice_commands_stream")
     # The dump is one file (one split): spread each micro-batch over the cluster.
-    run_to_end(start_routing(folder_messages(spark, folder, name), f"{run}/out", f"{run}/checkpoint",
+    run_to_end(start_routing(folder_messages(spark, folder), f"{run}/out", f"{run}/checkpoint",
                              spread_to=spark.sparkContext.defaultParallelism))
     return read_routed_results(spark, f"{run}/out")
 
@@ -183,8 +188,8 @@ def follow_results(spark: SparkSession, folder: str, run: str, glob: str | None
 
 def follow_result_topics(spark: SparkSession, base: str) -> DataFrame:
     """Follow both result topics as a stream into a checkpointed sink; valid records read back."""
-    folder, name = _split_dir(f"{base}/parsed_messages.parquet")
-    return follow_results(spark, folder, new_run_dir(spark, "follow_result_topics"), name)
+    folder = _table_pattern(f"{base}/parsed_messages.parquet")
+    return follow_results(spark, folder, new_run_dir(spark, "follow_result_topics"))
 
 
 def ingest_stream(spark: SparkSession, folder: str, run: str, files_per_batch: int | None = None,
@@ -284,8 +289,8 @@ def latest_result_table(spark: SparkSession, folder: str, run: str, glob: str |
 
 def latest_result_per_command(spark: SparkSession, base: str) -> DataFrame:
     """Upsert both result topics, as a stream, into the latest-result-per-id table; read it back."""
-    folder, name = _split_dir(f"{base}/parsed_messages.parquet")
-    t = latest_result_table(spark, folder, new_run_dir(spark, "latest_result_per_command"), name)
+    folder = _table_pattern(f"{base}/parsed_messages.parquet")
+    t = latest_result_table(spark, folder, new_run_dir(spark, "latest_result_per_command"))
     return t.select("id", "topic", "textCommand", "probability", "language", "timestamp", "partition", "offset")
 
 
@@ -324,7 +329,7 @@ def deduped_table(spark: SparkSession, run: str) -> DataFrame:
 
 def dedupe_retried_messages_stream(spark: SparkSession, base: str) -> DataFrame:
     """The input topic de-duplicated by a stateful stream, read back after all input."""
-    folder, name = _split_dir(f"{base}/voice_messages.parquet")
+    folder = _table_pattern(f"{base}/voice_messages.parquet")
     run = new_run_dir(spark, "dedupe_retried_messages_stream")
-    run_to_end(start_dedupe(folder_messages(spark, folder, name), run))
+    run_to_end(start_dedupe(folder_messages(spark, folder), run))
     return deduped_table(spark, run)
