@@ -18,6 +18,12 @@ CASES = [
     (b"{", "malformed", None),
     (b'[{"id":"a"}]', "malformed", None),
     (b'{"id":"a","audio":"QQ=="} trailing', "malformed", None),
+    (b'{"id":"a","audio":"QQ=="} {"id":"b"}', "malformed", None),
+    (b'{"id":"a","audio":"QQ=="}}', "malformed", None),
+    (b'{"id":"a","audio":"QQ=="} x }', "malformed", None),
+    (b'{"id":"a","audio":"QQ=="},{"id":"b"}', "malformed", None),
+    (b"null x", "malformed", None),
+    (b'{"id":"a","audio":"QUJ\\n"}', "bad_base64", None),
     (b'"text"', "malformed", None),
     (b'\xff\xfe{}', "malformed", None),
     (b"{}", "null_audio", None),

@@ -63,8 +63,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         commands = loading.ingest_clips(files.read_audio_folder(spark, args.clips))
         if args.json:
             loading.export_commands(commands, args.json)
-            commands = loading.scan_commands(files.read_text_folder(spark, args.json, "*.txt"),
-                                             array_suffixes=(".txt",)).filter("error IS NULL")
+            commands = loading.read_export(spark, args.json)
         loading.publish(loading.command_messages(commands), args.topic)
     elif args.command == "follow-results":
         q = jobs.start_follow_results(spark, args.input, args.output.rstrip("/"), available_now=args.once)

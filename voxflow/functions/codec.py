@@ -27,9 +27,13 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowNonNumericNumbers": "true",
+    # Long clips are long strings; the parser's own limit would reject them.
+    "maxStringLen": "2147483647",
 }
 
-# A document ends with its closing brace, then only JSON white space.
+#: The largest value that Spark holds in a VARIANT.
+VARIANT_BYTES = 128 * 1024 * 1024
+
 # Standard Base64 alphabet with at most two '=' of padding at the end.
 _BASE64_CHARS = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
@@ -42,15 +46,40 @@ def is_standard_base64(text: Column) -> Column:
     return text.rlike(_BASE64_CHARS) & ((F.length(text) % 4) == 0)
 
 
-def _with_document(df: DataFrame, value: str, doc: str) -> DataFrame:
+def with_document(df: DataFrame, value: str, doc: str) -> DataFrame:
     """Parse ``value`` (binary or text) once into the variant column ``doc``.
 
-    The parse sits behind a generator so that later filters on derived
-    columns cannot be rewritten into a second copy of the parse.
+    ``doc`` is null unless the text is exactly one JSON value. The parse sits
+    behind a generator so that later filters on derived columns cannot be
+    rewritten into a second copy of the parse.
     """
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, "variant", STRICT_JSON)
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(doc)))))
+    found, seal = _sealed_values(text)
+    parsed = df.select("*", F.inline(F.array(F.struct(found.alias("_found"), seal.alias("_seal")))))
+    one = (F.size("_found") == 2) & (F.try_variant_get(F.get("_found", F.lit(1)), "$", "bigint") == F.col("_seal"))
+    value_or_null = F.coalesce(F.get("_found", F.lit(0)), F.parse_json(F.lit("null")))
+    return parsed.withColumn(doc, F.when(one, value_or_null)).drop("_found", "_seal")
+
+
+def _sealed_values(text: Column) -> tuple[Column, Column]:
+    """The JSON values of ``text`` followed by a hash of it, and that hash.
+
+    Spark's parser stops after the first complete value and ignores what follows. So the text is read
+    as an array that the hash closes: it comes last only if all of the text was read.
+    """
+    seal = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.from_json(closed, "array<variant>", STRICT_JSON), seal
+
+
+def json_values(text: Column) -> Column:
+    """The comma-separated JSON values of ``text`` as an array of variants, or null if it is anything else."""
+    parsed, seal = _sealed_values(text)
+    # The one-element transform binds the parsed array, so it is parsed once.
+    read = F.transform(F.array(parsed), lambda found: F.when(
+        F.try_variant_get(F.try_element_at(found, F.lit(-1)), "$", "bigint") == seal,
+        F.slice(found, F.lit(1), F.size(found) - 1)))
+    return F.get(read, F.lit(0))
 
 
 def _unknown_field(obj: Column, allowed: tuple[str, ...]) -> Column:
@@ -102,12 +131,15 @@ def _sql_field(name: str, kind: str = "string") -> str:
     return f"try_variant_get({_DOC}, '$.{name}', '{kind}')"
 
 
-def _sql_record_error(value: str) -> str:
+def _sql_record_error(df: DataFrame, value: str) -> str:
+    """The rules on a whole record. One that is too large for Spark to parse fails the job by name."""
     v = f"`{value}`"
+    place = "".join(f", ' {c} ', `{c}`" for c in ("partition", "offset") if c in df.columns)
     return (f"WHEN {v} IS NULL OR octet_length({v}) = 0 THEN '{schemas.ERR_NO_RECORD}' "
             f"WHEN is_variant_null({_DOC}) THEN '{schemas.ERR_NO_RECORD}' "
-            f"WHEN NOT is_valid_utf8(CAST({v} AS BINARY)) OR {_OBJ} IS NULL "
-            rf"OR NOT (CAST({v} AS STRING) RLIKE r'\}}[ \t\r\n]*$') THEN '{schemas.ERR_MALFORMED}' ")
+            f"WHEN {_DOC} IS NULL AND octet_length({v}) > {VARIANT_BYTES} "
+            f"THEN raise_error(concat('record too large to parse:'{place}, ' bytes ', octet_length({v}))) "
+            f"WHEN NOT is_valid_utf8(CAST({v} AS BINARY)) OR {_OBJ} IS NULL THEN '{schemas.ERR_MALFORMED}' ")
 
 
 def _sql_unknown_field(allowed) -> str:
@@ -133,10 +165,10 @@ def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: b
     With ``allow_unknown_fields`` extra fields (of any type) are ignored
     instead of rejecting the record; field names stay case-sensitive.
     """
-    staged = _with_document(df, value, "_doc").withColumn(
+    staged = with_document(df, value, "_doc").withColumn(
         "_obj", F.expr(f"try_variant_get({_DOC}, '$', 'map<string,variant>')"))
     audio = _sql_field("audio")
-    error = "CASE " + _sql_record_error(value)
+    error = "CASE " + _sql_record_error(df, value)
     if not allow_unknown_fields:
         error += f"WHEN {_sql_unknown_field(schemas.COMMAND_FIELDS)} THEN '{schemas.ERR_UNKNOWN_FIELD}' "
     error += (f"WHEN {_sql_not_string(schemas.COMMAND_FIELDS)} THEN '{schemas.ERR_BAD_TYPE}' "
@@ -186,13 +218,13 @@ def decode_parsed(df: DataFrame, value: str = "value") -> DataFrame:
     probability may be a JSON number, the bare token NaN, or null; the other
     fields strings or null. Missing fields read as null.
     """
-    staged = _with_document(df, value, "_doc").withColumn(
+    staged = with_document(df, value, "_doc").withColumn(
         "_obj", F.expr(f"try_variant_get({_DOC}, '$', 'map<string,variant>')"))
     kind = f"schema_of_variant({_sql_field('probability', 'variant')})"
     number = (f"(({kind} IN ({_sql_in(_NUMBER_TYPES)}) OR {kind} LIKE 'DECIMAL%') "
               f"AND NOT (abs({_sql_field('probability', 'double')}) <=> CAST('Infinity' AS DOUBLE)))")
     bad_probability = f"NOT coalesce({number} OR {kind} = 'VOID', true)"
-    error = ("CASE " + _sql_record_error(value)
+    error = ("CASE " + _sql_record_error(df, value)
              + f"WHEN {_sql_unknown_field(schemas.PARSED_FIELDS)} THEN '{schemas.ERR_UNKNOWN_FIELD}' "
              + f"WHEN {_sql_not_string(('id', 'textCommand', 'language'))} OR {bad_probability} "
              + f"THEN '{schemas.ERR_BAD_TYPE}' END")
