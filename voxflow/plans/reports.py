@@ -18,7 +18,7 @@ from voxflow import schemas
 from voxflow.functions.plan import select_where
 from voxflow.functions.timeparts import utc_day, utc_hour
 from voxflow.operators import routing
-from voxflow.plans.routing import _labelled, decode_messages
+from voxflow.plans.routing import _labelled, decode_messages, route_records
 from voxflow.sources import tables
 
 
@@ -126,10 +126,13 @@ def low_confidence_top_texts(spark: SparkSession, base: str, n: int = 20) -> Dat
 
 def sample_unrecognized_for_review(spark: SparkSession, base: str, fraction: float = 0.01,
                                    seed: int = 20260301) -> DataFrame:
-    """Bernoulli sample (fixed seed) of unrecognized commands for human review."""
-    rows = select_where(_labelled(spark, base), F.col("topic") == schemas.UNRECOGNIZED_TOPIC,
+    """Repeatable sample of unrecognized commands for human review.
+
+    Records are drawn before they are decoded, each with the same chance, so only the sample is routed.
+    """
+    drawn = tables.draw(tables.voice_messages(spark, base), fraction, seed)
+    return select_where(route_records(decode_messages(drawn)), F.col("topic") == schemas.UNRECOGNIZED_TOPIC,
                         "key", "partition", "offset", "id", "textCommand", "probability", "language")
-    return (rows.sample(withReplacement=False, fraction=fraction, seed=seed))
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
@@ -142,7 +145,7 @@ def reused_command_ids(spark: SparkSession, base: str) -> DataFrame:
     """Command ids carried by records with at least two different audio payloads."""
     return (_valid(spark, base).filter(F.col("id").isNotNull())
             .groupBy("id").agg(F.count(F.lit(1)).alias("records"),
-                               F.count_distinct("audio").alias("distinct_audio"))
+                               F.count_distinct(F.sha2("audio", 256)).alias("distinct_audio"))
             .filter(F.col("distinct_audio") >= 2))
 
 
@@ -193,7 +196,7 @@ def payload_size_quantiles(spark: SparkSession, base: str, accuracy: int = 10000
 
 def top_message_keys(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The busiest keys and their share of all input records (null keys in the total)."""
-    msgs = tables.voice_messages(spark, base, spread_small=False)
+    msgs = tables.voice_messages(spark, base)
     total = msgs.agg(F.count(F.lit(1))).scalar()
     counts = (msgs.filter(F.col("key").isNotNull()).groupBy("key")
               .agg(F.count(F.lit(1)).alias("records")))
@@ -204,14 +207,14 @@ def top_message_keys(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def approx_distinct_devices_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct non-null keys per UTC day."""
-    msgs = tables.voice_messages(spark, base, spread_small=False)
+    msgs = tables.voice_messages(spark, base)
     return (msgs.groupBy(utc_day(F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("key", rsd).cast("bigint").alias("devices")))
 
 
 def partition_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Offset and create-time coverage of each input partition."""
-    msgs = tables.voice_messages(spark, base, spread_small=False)
+    msgs = tables.voice_messages(spark, base)
     return (msgs.groupBy("partition")
             .agg(F.count_distinct("offset").alias("records"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"), F.min("timestamp").alias("min_timestamp"),
@@ -231,7 +234,7 @@ def late_arrival_report(spark: SparkSession, base: str, block: int = 100_000,
     map-side-combined aggregation first, so a record landed many times
     never reaches one task in bulk.
     """
-    msgs = tables.voice_messages(spark, base, spread_small=False).select("partition", "offset", "timestamp")
+    msgs = tables.voice_messages(spark, base).select("partition", "offset", "timestamp")
     blocked = msgs.withColumn("block", F.floor(F.col("offset") / F.lit(block)))
     per_offset = blocked.groupBy("partition", "block", "offset").agg(F.max("timestamp").alias("ts"))
     ts_us = F.unix_micros("ts")
@@ -258,28 +261,30 @@ def retry_duplicates(spark: SparkSession, base: str) -> DataFrame:
     group. A group holding a large share of all records is reduced inside
     every task before anything moves.
     """
-    msgs = tables.voice_messages(spark, base, spread_small=False)
-    per_offset = msgs.groupBy("key", "value", "timestamp", "partition", "offset").count()
-    grouped = (per_offset.groupBy("key", "value", "timestamp")
+    msgs = tables.voice_messages(spark, base)
+    hashed = msgs.select("key", F.sha2("value", 256).alias("digest"), "timestamp", "partition", "offset",
+                         F.octet_length("value").cast("bigint").alias("value_bytes"))
+    per_offset = hashed.groupBy("key", "digest", "value_bytes", "timestamp", "partition", "offset").count()
+    grouped = (per_offset.groupBy("key", "digest", "value_bytes", "timestamp")
                .agg(F.min(F.struct("partition", "offset")).alias("first"), F.count(F.lit(1)).alias("copies")))
     return grouped.filter(F.col("copies") >= 2).select(
         F.col("first.partition").alias("first_partition"), F.col("first.offset").alias("first_offset"),
         F.col("key").cast("string").alias("key"), "timestamp",
-        F.octet_length("value").cast("bigint").alias("value_bytes"), "copies")
+        "value_bytes", "copies")
 
 
 def dedupe_messages(msgs: DataFrame) -> DataFrame:
     """One message per (key, value, timestamp) group: the one at the smallest (partition, offset)."""
-    first = F.min(F.struct("partition", "offset", "topic", "timestampType")).alias("first")
-    return (msgs.groupBy("key", "value", "timestamp").agg(first)
-            .select("key", "value", F.col("first.topic").alias("topic"),
+    first = F.min(F.struct("partition", "offset", "topic", "timestampType", "value")).alias("first")
+    return (msgs.groupBy("key", F.sha2("value", 256).alias("digest"), "timestamp").agg(first)
+            .select("key", "first.value", F.col("first.topic").alias("topic"),
                     F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
                     "timestamp", F.col("first.timestampType").alias("timestampType")))
 
 
 def dedupe_retried_messages(spark: SparkSession, base: str) -> DataFrame:
     """The input topic without producer retries and repeated landings."""
-    return dedupe_messages(tables.voice_messages(spark, base, spread_small=False))
+    return dedupe_messages(tables.voice_messages(spark, base))
 
 
 
@@ -300,10 +305,9 @@ def service_load_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def translation_review_sample(spark: SparkSession, base: str, fraction: float = 0.01,
                               seed: int = 20260302) -> DataFrame:
-    """Fixed-seed Bernoulli sample of translated commands, source and translation side by side."""
-    lab = _labelled(spark, base)
-    rows = select_where(lab, F.col("route") == schemas.BRANCH_LANG_OTHER,
+    """Repeatable sample of translated commands, source and translation side by side."""
+    lab = route_records(decode_messages(tables.draw(tables.voice_messages(spark, base), fraction, seed)))
+    return select_where(lab, F.col("route") == schemas.BRANCH_LANG_OTHER,
                         "partition", "offset", "id", F.col("heard_language").alias("source_language"),
                         F.col("heard_text").alias("source_text"), F.col("textCommand").alias("translated_text"),
                         "probability")
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)

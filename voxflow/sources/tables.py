@@ -30,37 +30,24 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    Decoding and routing are CPU-bound per record. A large topic dump already
-    scans as thousands of splits and is left alone; a small file (one row
-    group is one split) is redistributed so all cores share it. Rows are
-    hashed on their generated row id: an even spread that, unlike a
-    round-robin repartition, needs no sort to stay the same when a task is
-    retried (the id depends only on the input split and row position).
+def draw(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """A random share of the rows of a Parquet scan, each drawn on its own.
+
+    A row's file name and its number in the file decide, so every run draws the same rows, however
+    many tasks read them, and copies of a record are drawn independently.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) leave the scan as it is.
-        return df
-    if splits * 2 <= target:
-        return df.repartition(target, F.monotonically_increasing_id())
-    return df
-
-
-def voice_messages(spark: SparkSession, base_dir: str, spread_small: bool = True) -> DataFrame:
-    """The input topic dump (spread over all cores when it scans as few splits)."""
-    df = read_table(spark, base_dir, "voice_messages")
-    return spread(df) if spread_small else df
-
-
-def parsed_messages(spark: SparkSession, base_dir: str, spread_small: bool = True) -> DataFrame:
-    """The result topics dump (spread over all cores when it scans as few splits)."""
-    df = read_table(spark, base_dir, "parsed_messages")
-    return spread(df) if spread_small else df
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return stored.filter(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
+
+
+def voice_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The input topic dump."""
+    return read_table(spark, base_dir, "voice_messages")
+
+
+def parsed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The result topics dump."""
+    return read_table(spark, base_dir, "parsed_messages")
 
 
 def transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
