@@ -18,21 +18,21 @@ def plan(df) -> str:
 
 
 def test_routing_job_has_no_shuffle(spark, small):
-    msgs = tables.voice_messages(spark, small, spread_small=False)
+    msgs = tables.voice_messages(spark, small)
     text = plan(routed_results(route_records(decode_messages(msgs))))
     assert "Exchange" not in text
     assert "ReadSchema: struct<key:binary,value:binary,partition:int,offset:bigint>" in text
 
 
 def test_result_filter_does_not_recompute_routing(spark, small):
-    msgs = tables.voice_messages(spark, small, spread_small=False)
+    msgs = tables.voice_messages(spark, small)
     text = plan(routed_results(route_records(decode_messages(msgs))))
     # One JSON parse and one routing pass; the topic filter sits above the fence.
     assert text.count("from_json") == 1
 
 
 def test_window_filter_reaches_the_scan(spark, small):
-    msgs = routing.window_messages(tables.voice_messages(spark, small, spread_small=False),
+    msgs = routing.window_messages(tables.voice_messages(spark, small),
                                    "2026-03-08 00:00:00", "2026-03-15 00:00:00")
     text = plan(routed_results(route_records(decode_messages(msgs))))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in text
@@ -88,7 +88,7 @@ def test_lookup_salts_unmatchable_rows(spark, small):
 
 
 def test_window_bounds_are_utc_in_any_session_zone(spark, small):
-    msgs = tables.voice_messages(spark, small, spread_small=False)
+    msgs = tables.voice_messages(spark, small)
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -128,10 +128,13 @@ def test_batch_services_called_once_per_row_in_the_full_job(spark, data_root):
     assert translated.value == routing.translate_selected(spark, folder).count()
 
 
-def test_many_split_inputs_are_not_respread(spark, small, tmp_path):
-    folder = tmp_path / "t"
-    tables.read_table(spark, small, "voice_messages").repartition(16).write.parquet(str(folder / "voice_messages.parquet"))
-    many = tables.voice_messages(spark, str(folder))
-    assert "Exchange" not in plan(many)
-    one = tables.voice_messages(spark, small)
-    assert "Exchange" in plan(one)
+def test_replay_filters_in_the_scan_and_shuffles_nothing(spark, small):
+    msgs = routing.window_messages(tables.voice_messages(spark, small), "2026-03-08 00:00:00", "2026-03-15 00:00:00")
+    text = plan(decode_messages(msgs))
+    assert "Exchange" not in text and "GreaterThanOrEqual(timestamp" in text
+
+
+def test_no_audio_returns_from_the_model(spark, small):
+    text = plan(models.transcribe_with_speech_model(spark, small))
+    returned = text.split(") MapInArrow", 1)[1].split("Arguments:", 1)[1].split("\n", 1)[0]
+    assert "t_textCommand" in returned and "audio#" not in returned.split("], ")[-1]

@@ -16,7 +16,7 @@ from helpers import messages
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
-    msgs = tables.voice_messages(spark, f"{data_root}/odd", spread_small=False)
+    msgs = tables.voice_messages(spark, f"{data_root}/odd")
     runs = []
     for n in (1, 3, 7):
         out = routed_results(route_records(decode_messages(msgs.repartition(n))))

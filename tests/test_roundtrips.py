@@ -202,7 +202,7 @@ def test_latest_upsert_is_order_independent(spark, small, tmp_path):
 def test_latest_stream_in_several_batches(spark, small, tmp_path):
     from voxflow.streaming import jobs
     landing = str(tmp_path / "landing")
-    (tables.parsed_messages(spark, small, spread_small=False)
+    (tables.parsed_messages(spark, small)
      .repartitionByRange(4, F.col("offset").desc()).write.parquet(landing))
     got = sorted(tuple(r) for r in jobs.latest_result_table(spark, landing, str(tmp_path / "run"), "*.parquet", 1).collect())
     want = sorted(tuple(r) for r in results.latest_per_id(results.read_result_topics(spark, small)).collect())
@@ -293,7 +293,7 @@ def test_streaming_dedupe_is_order_independent(spark, small, tmp_path):
     from voxflow.streaming import jobs
     landing = str(tmp_path / "landing")
     # Newest offsets first, so retries arrive before the records they copy.
-    (tables.voice_messages(spark, small, spread_small=False)
+    (tables.voice_messages(spark, small)
      .repartitionByRange(5, F.col("offset").desc()).write.parquet(landing))
     run = str(tmp_path / "run")
     jobs.run_to_end(jobs.start_dedupe(jobs.folder_messages(spark, landing, "*.parquet", 1), run))
@@ -381,7 +381,7 @@ def test_streaming_quarantine_equals_batch(spark, data_root, tmp_path):
     from voxflow.streaming import jobs
     folder = f"{data_root}/odd"
     landing = str(tmp_path / "landing")
-    tables.voice_messages(spark, folder, spread_small=False).repartitionByRange(4, "partition", "offset") \
+    tables.voice_messages(spark, folder).repartitionByRange(4, "partition", "offset") \
         .write.parquet(landing)
     out = str(tmp_path / "out")
     jobs.run_to_end(jobs.start_routing(jobs.folder_messages(spark, landing, "*.parquet", 1), out, str(tmp_path / "ck")))
@@ -394,7 +394,7 @@ def test_consumer_quarantines_once_across_restart(spark, data_root, tmp_path):
     from voxflow.streaming import jobs
     folder = f"{data_root}/odd"
     landing = str(tmp_path / "landing")
-    tables.parsed_messages(spark, folder, spread_small=False).repartitionByRange(5, "topic", "partition", "offset") \
+    tables.parsed_messages(spark, folder).repartitionByRange(5, "topic", "partition", "offset") \
         .write.parquet(landing)
     run = str(tmp_path / "run")
     valid = jobs.follow_results(spark, landing, run, "*.parquet", files_per_batch=1, stop_after=1)
@@ -429,7 +429,7 @@ def test_streaming_dedupe_with_watermark(spark, small, tmp_path):
     from voxflow.plans import reports
     from voxflow.streaming import jobs
     landing = str(tmp_path / "landing")
-    tables.voice_messages(spark, small, spread_small=False).repartitionByRange(3, "offset").write.parquet(landing)
+    tables.voice_messages(spark, small).repartitionByRange(3, "offset").write.parquet(landing)
     run = str(tmp_path / "run")
     q = jobs.start_dedupe(jobs.folder_messages(spark, landing, "*.parquet", 1), run, watermark="400 days")
     jobs.run_to_end(q)

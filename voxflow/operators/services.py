@@ -124,31 +124,32 @@ def stub_batch_translator() -> BatchService:
 
 def apply_service(df: DataFrame, service: ColumnService | BatchService,
                   inputs: dict[str, str], mask: Column | None = None,
-                  prefix: str = "") -> DataFrame:
+                  prefix: str = "", drop: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``service`` to the rows selected by ``mask``.
 
     ``inputs`` maps the service's field names to columns of ``df``. The
     outputs are added as ``prefix + name``; for rows outside the mask they
-    are null. Every other column passes through unchanged.
+    are null. Every other column passes through unchanged, but for those in
+    ``drop``: payloads that nothing needs after the service has read them.
     """
     if isinstance(service, ColumnService):
         outs = service.outputs(dict(inputs))
         cols = [(F.when(mask, c) if mask is not None else c).alias(prefix + n) for n, c in outs.items()]
-        return df.select("*", *cols)
-    return _apply_batch_service(df, service, inputs, mask, prefix)
+        return df.select(*[c for c in df.columns if c not in drop], *cols)
+    return _apply_batch_service(df, service, inputs, mask, prefix, drop)
 
 
 def _apply_batch_service(df: DataFrame, service: BatchService, inputs: dict[str, str],
-                         mask: Column | None, prefix: str) -> DataFrame:
+                         mask: Column | None, prefix: str, drop: tuple[str, ...]) -> DataFrame:
     from voxflow.session import ship_package
     ship_package(df.sparkSession)
     mask_col = "_service_mask"
     staged = df.withColumn(mask_col, F.coalesce(mask, F.lit(False)) if mask is not None else F.lit(True))
     out_fields = [T.StructField(prefix + f.name, f.dataType, True) for f in service.outputs.fields]
-    out_schema = T.StructType([f for f in df.schema.fields] + out_fields)
+    out_schema = T.StructType([f for f in df.schema.fields if f.name not in drop] + out_fields)
     factory, names = service.factory, [(n, inputs[n]) for n in service.inputs]
     out_types = [f.dataType for f in service.outputs.fields]
-    keep = df.columns
+    keep = [c for c in df.columns if c not in drop]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = factory()

@@ -5,8 +5,7 @@ input record with its outcome. Nothing is forked: the transcriber sees each
 surviving record once, the translator only recognized non-English rows, and
 the result topics, the quarantine output and every report are projections
 of the same labelled frame. The job itself never shuffles: records are
-independent and keep their partitioning from the scan to the sink (a scan
-with fewer splits than cores is spread over the cores first by the reader).
+independent and keep their partitioning from the scan to the sink.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def service_transcriber(service: services.ColumnService | services.BatchService)
     """Wrap a transcription service as a step adding ``t_*`` columns to masked rows."""
     def run(df: DataFrame, mask: Column) -> DataFrame:
         inputs = {"id": "id", "audio": "audio", "audioCodec": "audioCodec", "language": "language"}
-        return services.apply_service(df, service, inputs, mask, prefix="t_")
+        return services.apply_service(df, service, inputs, mask, prefix="t_", drop=("audio",))
     return run
 
 
@@ -152,6 +151,13 @@ def fail_on_quarantine(labelled: DataFrame) -> DataFrame:
     return select_where(labelled, F.when(bad, F.raise_error(message)).otherwise(F.lit(True)), *labelled.columns)
 
 
+def apply_error_policy(labelled: DataFrame, on_error: str) -> DataFrame:
+    """Set invalid records aside (``"quarantine"``) or let the first one end the job (``"fail"``)."""
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    return fail_on_quarantine(labelled) if on_error == "fail" else labelled
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +179,7 @@ def filter_payload(spark: SparkSession, base: str) -> DataFrame:
 
 def transcribe_with(df: DataFrame, service) -> DataFrame:
     """Apply a transcription service to every row of a command frame."""
-    t = services.apply_service(df, service, {n: n for n in schemas.COMMAND_FIELDS}, None, prefix="t_")
+    t = services.apply_service(df, service, {n: n for n in schemas.COMMAND_FIELDS}, None, prefix="t_", drop=("audio",))
     return t.select("partition", "offset", "key", F.col("t_id").alias("id"),
                     F.col("t_textCommand").alias("textCommand"),
                     F.col("t_probability").alias("probability"), F.col("t_language").alias("language"))
@@ -313,11 +319,7 @@ def run_routing_job(messages: DataFrame, out_dir: str, transcribe: Transcribe |
     a rerun never duplicates results; ``"overwrite"`` replaces it.
     """
     from voxflow.sources import sinks
-    labelled = route_records(decode_messages(messages), transcribe, translator)
-    if on_error == "fail":
-        labelled = fail_on_quarantine(labelled)
-    elif on_error != "quarantine":
-        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    labelled = apply_error_policy(route_records(decode_messages(messages), transcribe, translator), on_error)
     sinks.write_routed(sinks.routed_messages(labelled), out_dir, mode)
     return out_dir
 
@@ -374,9 +376,8 @@ def unbatch_messages(messages: DataFrame) -> DataFrame:
     command field rules, and any other value yield nothing. Audio may be null.
     """
     base = messages.select("partition", "offset", codec.utf8_text(F.col("key")).alias("key"), "value")
-    text = F.col("value").cast("string")
-    doc = F.from_json(text, "variant", codec.STRICT_JSON)
-    closed = text.rlike(r"[\}\]][ \t\r\n]*$") & F.is_valid_utf8(F.col("value"))
+    base = codec.with_document(base, "value", "_doc")
+    doc, closed = F.col("_doc"), F.is_valid_utf8(F.col("value"))
     as_object = F.try_variant_get(doc, "$", "map<string,variant>")
     as_array = F.try_variant_get(doc, "$", "array<variant>")
     elements = F.when(closed & as_object.isNotNull(), F.array(doc)).when(closed, as_array)

@@ -25,7 +25,7 @@ from voxflow import schemas
 from voxflow.plans import results as result_plans
 from voxflow.plans.loading import ingest_clips
 from voxflow.plans.reports import dedupe_messages
-from voxflow.plans.routing import decode_messages, route_records
+from voxflow.plans.routing import Transcribe, apply_error_policy, decode_messages, route_records
 from voxflow.session import new_run_dir
 from voxflow.sources import files, sinks
 
@@ -66,21 +66,28 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="0 seconds")
 
 
-def start_routing(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                  query_name: str | None = None, spread_to: int | None = None) -> StreamingQuery:
+def start_routing(messages: DataFrame, out_dir: str | None, checkpoint: str, available_now: bool = True,
+                  query_name: str | None = None, transcribe: Transcribe | None = None, translator=None,
+                  on_error: str = "quarantine", kafka_servers: str | None = None) -> StreamingQuery:
     """Start the routing job over a message stream, writing through one routed sink.
 
-    ``spread_to`` redistributes each micro-batch round-robin over that many
-    tasks before decoding, for sources with a few large splits.
+    ``transcribe``, ``translator`` and ``on_error`` are those of the batch job (``run_routing_job``).
+    Results go to files under ``out_dir`` or, with ``kafka_servers``, each to the Kafka topic that its
+    destination names; Kafka may get a record twice if the job is restarted.
     """
-    if spread_to:
-        messages = messages.repartition(spread_to)
-    routed = sinks.routed_messages(route_records(decode_messages(messages)))
-    writer = (routed.writeStream.format("parquet").partitionBy("destination")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    labelled = route_records(decode_messages(messages), transcribe, translator)
+    routed = sinks.routed_messages(apply_error_policy(labelled, on_error))
+    if (out_dir is None) == (kafka_servers is None):
+        raise ValueError("name either an output folder or Kafka servers")
+    if kafka_servers:
+        writer = (sinks.kafka_records(routed).writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", kafka_servers).option("includeHeaders", "true"))
+    else:
+        writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", out_dir)
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now).start(out_dir)
+    return _trigger(writer, available_now).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -131,9 +138,7 @@ def route_voice_commands_stream(spark: SparkSession, base: str) -> DataFrame:
     """The routing job run as a stream over the input topic; result topics read back."""
     folder = _table_pattern(f"{base}/voice_messages.parquet")
     run = new_run_dir(spark, "route_voice_commands_stream")
-    # The dump is one file (one split): spread each micro-batch over the cluster.
-    run_to_end(start_routing(folder_messages(spark, folder), f"{run}/out", f"{run}/checkpoint",
-                             spread_to=spark.sparkContext.defaultParallelism))
+    run_to_end(start_routing(folder_messages(spark, folder), f"{run}/out", f"{run}/checkpoint"))
     return read_routed_results(spark, f"{run}/out")
 
 
@@ -298,7 +303,7 @@ def start_dedupe(messages: DataFrame, run: str, watermark: str | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Streaming de-duplication of producer retries and repeated landings.
 
-    State per (key, value, timestamp) group, kept in the checkpoint, holds
+    State per group of equal key, hash of the value and timestamp, kept in the checkpoint, holds
     the smallest (partition, offset) seen so far; each micro-batch appends
     the groups whose minimum changed to a change log (one folder per batch
     id, overwritten on replay, so the sink is idempotent). With a
@@ -308,8 +313,8 @@ def start_dedupe(messages: DataFrame, run: str, watermark: str | None = None,
     """
     if watermark:
         messages = messages.withWatermark("timestamp", watermark)
-    first = F.min(F.struct("partition", "offset", "topic", "timestampType")).alias("first")
-    groups = messages.groupBy("key", "value", "timestamp").agg(first)
+    first = F.min(F.struct("partition", "offset", "topic", "timestampType", "value")).alias("first")
+    groups = messages.groupBy("key", F.sha2("value", 256).alias("digest"), "timestamp").agg(first)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/changes/batch={batch_id}")
@@ -322,7 +327,7 @@ def start_dedupe(messages: DataFrame, run: str, watermark: str | None = None,
 def deduped_table(spark: SparkSession, run: str) -> DataFrame:
     """The de-duplicated topic: the final minimum per group over the change log."""
     changes = spark.read.parquet(f"{run}/changes").drop("batch")
-    flat = changes.select("key", "value", "timestamp", "first.partition", "first.offset", "first.topic",
+    flat = changes.select("key", "first.value", "timestamp", "first.partition", "first.offset", "first.topic",
                           "first.timestampType")
     return dedupe_messages(flat).select(*[f.name for f in schemas.MESSAGE.fields])
 
