@@ -45,12 +45,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in a training sequence of 2048 tokens.
-
-    ``packing.pieces`` gives the token ids of the same pieces to whoever writes the sequences.
-    """
-    pieces = packing.pieces(docs.select(F.col("doc_id").alias("id"), "text"), packing.tokenizer_path(), with_ids=False)
-    return packing.pack(pieces, rows=docs.count()).withColumnRenamed("id", "doc_id")
+    """Token ids of every document piece and its place in a training sequence of 2048 tokens."""
+    pieces = packing.pieces(docs.select(F.col("doc_id").alias("id"), "text"), packing.tokenizer_path())
+    return packing.pack_with_ids(pieces, rows=docs.count()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voxflow.llm import decontamination, language, lm, packing, personal, similar, textbatch, toxicity, urls, vectors, warc
 
 DOCS = "id long, text string, hash string"
@@ -121,6 +122,16 @@ def test_packing_keeps_every_token_once(spark):
     assert len({r.sequence_id for r in rows}) <= 1.05 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_packed_corpus_holds_whole_sequences(spark):
+    docs = [(i % 30, prose(i, 5 + 90 * i), "x") for i in range(40)]  # some ids occur twice
+    packed = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(docs, DOCS).withColumnRenamed("id", "doc_id"), "")
+    rows = packed.collect()
+    assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 and len(r.ids) == r.length for r in rows)
+    whole = packing.sequences(packed.withColumnRenamed("doc_id", "id")).collect()
+    assert sum(len(s.ids) for s in whole) == sum(r.length for r in rows)
+    assert sum(s.ids.count(0) for s in whole) == 40 and max(len(s.ids) for s in whole) <= 2048
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(urls.SITE_RULES, "host string, path string, verdict string")
     given = ["http://a.EXAMPLE.com/en/1?x", "http://www.example.com/en/", "http://x.net/fr/#a", "http://notnet/fr/", None, "no url",

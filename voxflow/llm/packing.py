@@ -225,6 +225,18 @@ def pack(parts: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS, r
     return dealt.groupBy("_group").applyInPandas(place, schema + ", sequence_id long, offset long")
 
 
+def pack_with_ids(parts: DataFrame, capacity: int = 2048, rows: int | None = None) -> DataFrame:
+    """Like ``pack``, for pieces with token ids.
+
+    The ids are far larger than all else, so they wait in the shared folder while the pieces are placed
+    by length, and are joined to their places afterwards.
+    """
+    parts = corpus.keep(parts.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = pack(parts.select("_row", "id", "piece", "length"), capacity, rows=rows)
+    return (parts.join(placed.select("_row", "sequence_id", "offset"), "_row")
+            .select(*[c for c in parts.columns if c != "_row"], "sequence_id", "offset"))
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Whole sequences from packed pieces with ids: sequence_id, ids, and the documents in order."""
     part = F.struct("offset", "id", "length", "ids")
