@@ -151,6 +151,13 @@ def test_held_out_accuracy(spark, data_root):
     assert scores[0] > scores[1]
 
 
+def test_language_model_trains_when_the_first_block_is_held_out(spark):
+    rows = [(i, "a b c d " * 2000, i == 0) for i in range(4)]
+    docs = spark.createDataFrame(rows, "id long, text string, held_out boolean").coalesce(1)
+    found = lm.score(docs, lm.Settings(block_bytes=1 << 12)).collect()
+    assert all(r.score > 0.9 * r.base_score for r in found)
+
+
 def test_toxicity_of_unseen_texts():
     r = random.Random(3)
     texts = [prose(i, 60) + (" vile insult" if i % 4 == 0 else "") for i in range(400)]  # invented insults

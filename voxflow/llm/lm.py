@@ -30,7 +30,7 @@ END = 0
 class Settings:
     """``common`` tokens are predicted one by one, all others in bands by count; ``width`` is the
     size of the state. ``block_bytes`` of text form a block. ``rate`` is the step size of the tasks;
-    the first block alone trains with twice that."""
+    the first block with training documents alone trains with twice that."""
 
     common: int = 512
     width: int = 16
@@ -140,10 +140,10 @@ def train(blocks: DataFrame, known: gru.Vocabulary, settings: Settings) -> bytes
                                    "read": [read]})
 
     schema = "weights binary, read double"
-    first = blocks.filter(F.col("block") == (blocks.agg(F.min("block")).first()[0] or 0))
-    start = first.mapInArrow(learn(None, 2 * settings.rate), schema).first()
-    if start is None:
+    first = blocks.filter(F.exists("held_out", lambda h: ~h)).agg(F.min("block")).first()[0]
+    if first is None:
         return gru.Model(known, settings.width).pack()
+    start = blocks.filter(F.col("block") == first).mapInArrow(learn(None, 2 * settings.rate), schema).first()
     # Averages of averages: at most eight sets of weights reach the driver, however many tasks trained.
     trained = blocks.mapInArrow(learn(start.weights, settings.rate), schema)
     parts = trained.repartition(8).mapInArrow(average, schema).collect()
