@@ -56,6 +56,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert similar.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_every_passage_at_the_least_similarity_is_found(spark):
+    item = prose(3, 49, 5000).split()  # 45 shingles, 40 of which are left when a word in the middle changes
+    docs = [(i, " ".join([*item[:24], f"new{i}", *item[25:]]), "x") for i in range(400)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.find_items(spark.createDataFrame(docs, DOCS), items).count() == 400
+
+
 def test_benchmark_passages_are_found_even_when_edited(spark):
     item = prose(3, 40, 5000)
     edited = item.split()

@@ -1,21 +1,19 @@
 """Documents that contain passages of a benchmark.
 
-A benchmark item is looked for in windows of its own length in words. Every window has a SimHash
-fingerprint over its five-word shingles. Fingerprints are cut into eight blocks of eight bits; two
-fingerprints that differ in at most 15 bits have a block that differs in at most one, so an index
-over the blocks and their one-bit changes finds all of them. The exact similarity of the shingles,
-weighted by how often each occurs, then decides.
+A benchmark item is looked for in windows of its own length in words. A window that is similar enough
+lacks few of the item's five-word shingles. So it holds one of the item's rarest, if one more of these
+are taken than it may lack, and an index over them finds every such window. The exact similarity of the
+shingles, weighted by how often each occurs, then decides.
 
 A window can reach the needed similarity only if at least that share of its shingles occurs in the
-benchmark. So fingerprints are made only for windows that are dense in benchmark shingles, which
-loses none. All steps are Spark expressions.
+benchmark. So only windows that are dense in benchmark shingles are looked up, which loses none. All steps are Spark expressions.
 """
 
 from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxflow.functions.plan import fence, select_where
@@ -23,9 +21,6 @@ from voxflow.llm import bloom, corpus
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BLOCKS = 8
-#: With eight blocks that are compared up to one changed bit, no fingerprint this near is missed.
-RADIUS = 2 * BLOCKS - 1
 
 
 def shingled(texts: DataFrame, *others: str) -> DataFrame:
@@ -39,34 +34,22 @@ def shingled(texts: DataFrame, *others: str) -> DataFrame:
     return hashed.select(*others, F.slice(run, 1, F.greatest(F.size("words") - (SHINGLE - 1), F.lit(0))).alias("shingles"))
 
 
-def with_fingerprint(windows: DataFrame) -> DataFrame:
-    """Add the 64-bit SimHash of column ``shingles``: each bit as in most of the shingles.
-
-    Four 16-bit counters share a number, so sixteen sums count all bits.
-    """
-    lanes = [F.expr(f"aggregate(shingles, 0L, (total, h) -> total + (shiftrightunsigned(h, {k}) & {0x0001000100010001}L))")
-             .alias(f"_lane{k}") for k in range(16)]
-    counted = fence(windows.select("*", *lanes))
-    bits = [f"if((shiftrightunsigned(_lane{k}, {16 * j}) & 65535) * 2 > size(shingles), shiftleft(1L, {k + 16 * j}), 0L)"
-            for k in range(16) for j in range(4)]
-    return counted.withColumn("fingerprint", F.expr(" | ".join(bits))).drop(*[f"_lane{k}" for k in range(16)])
-
-
-def _blocks(fingerprint: Column, near: bool) -> Column:
-    """(number, value) of each block; with ``near`` also every value that differs in one bit."""
-    changes = [0] + [1 << k for k in range(64 // BLOCKS)] * near
-    values = [F.struct(F.lit(b).alias("number"),
-                       F.shiftrightunsigned(fingerprint, b * 64 // BLOCKS).bitwiseAND(F.lit(255)).bitwiseXOR(F.lit(c)).alias("value"))
-              for b in range(BLOCKS) for c in changes]
-    return F.array(*values)
-
-
 def _numbered(shingles: str) -> Column:
     """Shingles as a set that keeps repeats: each hashed with how often it occurred before."""
     again = (f"transform({shingles}, (h, i) -> xxhash64(h, size(filter(slice({shingles}, 1, i), x -> x = h))))")
     return F.expr(f"if(size(array_distinct({shingles})) = size({shingles}), transform({shingles}, h -> xxhash64(h, 0)), {again})")
 
 
+def _rarest(index: DataFrame, similarity: float) -> DataFrame:
+    """The shingles (item_row, length, shingle) of each item of which a similar window has at least one."""
+    each = index.select("item_row", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    return (each.join(counts, "shingle").groupBy("item_row", "length")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+            .select("item_row", "length", F.explode(F.array_distinct(F.expr(
+                f"slice(found.shingle, 1, length - int(ceil({similarity} * length)) + 1)"))).alias("shingle")))
+
+
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Benchmark items found in documents.
 
@@ -75,7 +58,8 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     the best window. Items of fewer than five words are too short to tell copies from chance and are
     left out, as are null and empty texts. Rows that share an id count as one document.
     """
-    index = corpus.keep(with_fingerprint(shingled(items, "item_id").filter("size(shingles) > 0")), "benchmark_items")
+    index = corpus.keep(shingled(items, "item_id").filter("size(shingles) > 0")
+                        .withColumn("item_row", F.monotonically_increasing_id()), "benchmark_items")
     known = index.select(F.explode("shingles").alias("shingle"), F.size("shingles").alias("length")).distinct()
     facts = index.agg(F.min(F.size("shingles")).alias("least"), F.sum(F.size("shingles")).alias("all")).first()
     least = ceil(similarity * (facts["least"] or 1))
@@ -98,17 +82,14 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     dense = f"filter(transform(at, (p, i) -> if(get(at, i + {need} - 1) - p < length, p, null)), p -> p is not null)"
     starts = places.select("row", "length", F.explode(F.expr(
         f"array_distinct(transform({dense}, p -> greatest(0, least(p, total - length))))")).alias("start"))
-    windows = (possible.select("row", "id", F.col("shingles").alias("whole")).join(starts, "row")
-               .select("id", "length", "start", F.expr("slice(whole, start + 1, length)").alias("shingles")))
-    windows = with_fingerprint(windows.distinct())
-
-    asked = windows.select("*", F.explode(_blocks(F.col("fingerprint"), False)).alias("block"))
-    given = index.select("item_id", F.size("shingles").alias("length"), F.col("shingles").alias("item"),
-                         F.col("fingerprint").alias("item_print"), F.explode(_blocks(F.col("fingerprint"), True)).alias("block"))
-    pairs = (asked.join(given, ["length", "block"])
-             .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-             .dropDuplicates(["id", "item_id", "start", "fingerprint"]))
-    pairs = fence(pairs.select("id", "item_id", "start", _numbered("shingles").alias("a"), _numbered("item").alias("b")))
+    windows = (possible.select("row", F.col("shingles").alias("whole")).join(starts, "row")
+               .select("row", "length", "start", F.explode(F.array_distinct(F.expr("slice(whole, start + 1, length)"))).alias("shingle")))
+    keys = corpus.small_enough(corpus.keep(_rarest(index, similarity), "benchmark_keys"))
+    pairs = (windows.join(keys, ["length", "shingle"]).select("row", "start", "item_row").distinct()
+             .join(possible.select("row", "id", "shingles"), "row")
+             .join(index.select("item_row", "item_id", F.col("shingles").alias("item")), "item_row")
+             .select("id", "item_id", "start", "item", F.expr("slice(shingles, start + 1, size(item))").alias("window")))
+    pairs = fence(pairs.select("id", "item_id", "start", _numbered("window").alias("a"), _numbered("item").alias("b")))
     shared = F.size(F.array_intersect("a", "b"))
     judged = select_where(pairs.withColumn("similarity", shared / (F.size("a") + F.size("b") - shared)),
                           F.col("similarity") >= similarity, "id", "item_id", "start", "similarity")
