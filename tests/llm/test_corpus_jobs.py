@@ -56,6 +56,36 @@ def test_near_duplicates_match_all_pairs(spark):
     assert similar.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_copies_among_documents_of_shared_passages_are_linked(spark):
+    # Whatever the two copies share is in other documents, too, which come between them as hubs.
+    made = ["1AB", "2AB", "3AB", *(f"{i}{j}{q}" for i, j in ("12", "13", "23") for q in "AB"), *map("".join, combinations("ABCDEF", 3))]
+    passages = {name: " ".join(f"{name}{k}" for k in range(12)) for name in "123ABCDEF"}
+    rows = [(10 + i, " ".join(passages[name] for name in names), "x") for i, names in enumerate(made)]
+    copied = " ".join(passages[name] for name in "123")
+    rows += [(1, copied, "x"), (2, copied.rsplit(" ", 1)[0], "x")]
+    found = similar.near_duplicates(spark.createDataFrame(rows, DOCS), similar.Settings(words=1, short=2)).collect()
+    assert [(x.id, x.component_id) for x in found if x.id != x.component_id] == [(2, 1)]
+
+
+def test_differences_link_what_whole_sets_would():
+    r = random.Random(4)
+    hub, sets = set(range(100)), []
+    for i in range(80):
+        start = sets[r.randrange(i)] if i % 3 else hub
+        sets.append(start - set(r.sample(sorted(start), 6)) | {r.randrange(100, 200) for _ in range(6)})
+    near = [[5 * len(a & b) >= 4 * len(a | b) for b in [*sets, hub]] for a in sets]
+    rows = pa.table({"node": range(80), "linked": [n[-1] for n in near], "size": [len(s) for s in sets],
+                     "all": [len(s ^ hub) for s in sets], "shingles": [sorted(s ^ hub) for s in sets]})
+
+    def groups(links):
+        group = [80 if n[-1] else i for i, n in enumerate(near)]
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    assert groups(similar._similar_by_differences(rows, 80)) == groups((a, b) for a, b in combinations(range(80), 2) if near[a][b])
+
+
 def test_every_passage_at_the_least_similarity_is_found(spark):
     item = prose(3, 49, 5000).split()  # 45 shingles, 40 of which are left when a word in the middle changes
     docs = [(i, " ".join([*item[:24], f"new{i}", *item[25:]]), "x") for i in range(400)]

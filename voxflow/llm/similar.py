@@ -11,9 +11,10 @@ So its members are compared with one of them, the hub, only. If document X isn't
 hub, then any Y that is similar enough to X differs from the hub in a shingle in which X differs, too
 (the symmetric differences must overlap, or X and Y would be further apart than X and the hub). So
 inverted lists over those differences bring the remaining pairs together, and long ones among them
-are treated in the same way, each through the member nearest to the hub before. This goes on until a
-whole turn over all lists connects nothing new. No list is cut, but a pair that only a later turn
-would compare, after one without any new connection, is not linked.
+are treated in the same way, while in lists of bounded size all differences are compared at once. This
+goes on until no list is left whose members aren't all connected, so no link is lost and no list is
+cut. It ends because hubs are taken in one fixed order of all documents: a list made of differences
+from a hub has only documents that come after it.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ class Settings:
 
     ``sketch`` values are retained per document. Two similar documents share at least ``common`` of
     them (the chance of fewer is below one in a million), and the estimate from them is at most
-    ``margin`` too low. Lists of more than ``short`` documents are resolved through a hub.
+    ``margin`` too low. Lists of more than ``short`` documents are resolved through a hub, and so are
+    lists of more than ``block`` differences from it or ``elements`` in all of them.
     """
 
     words: int = 5
@@ -49,6 +51,8 @@ class Settings:
     common: int = 18
     margin: float = 0.35
     short: int = 8
+    block: int = 1024
+    elements: int = 1 << 21
 
 
 def shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -127,33 +131,97 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, settings: S
                        .dropDuplicates(["node"]).select("node", F.col("sketch").alias("shingles")), "full_sets")
 
 
-def _lists_of_differences(compared: DataFrame, settings: Settings) -> DataFrame:
-    """New lists (node, weight, key) that bring together what may still be similar beside a hub.
+def _differences(compared: DataFrame) -> DataFrame:
+    """What each node's difference from a hub shares with those of others, rarest first.
 
-    A node's difference from the hub can be further from a partner's by no more shingles than two
-    similar sets may differ in. So partners share one of the rarest elements of their differences, if
-    that many and one more are taken. Lists in which all are linked to the hub already are left out.
+    Returns hub, node, linked, size (of the node's set), all (size of the difference) and found.
     """
     apart = compared.select(F.col("a").alias("hub"), F.col("b").alias("node"), "linked", "size",
                             F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
     shared = (apart.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all_linked"))
               .filter("n > 1"))
-    most = F.floor(F.col("size") * (100 - settings.percent) / settings.percent).cast("int") + 1
-    rarest = (apart.join(shared, ["hub", "shingle"]).groupBy("hub", "node", "size", "all")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "all_linked"))).alias("found"))
-              # Elements that nobody shares come first and take up places.
-              .withColumn("places", most - (F.col("all") - F.size("found"))).filter("places > 0"))
-    # The node nearest to the hub is the likeliest to be near all others in a list.
-    return (rarest.select("hub", "node", (-F.col("all")).cast("long").alias("weight"), F.explode(F.slice("found", 1, F.col("places"))).alias("e"))
-            .filter("not e.all_linked").select("node", "weight", F.xxhash64("hub", "e.shingle").alias("key")))
-
-
-def _unsettled(lists: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The lists whose nodes are not all connected yet."""
+    return (apart.join(shared, ["hub", "shingle"]).groupBy("hub", "node", "linked", "size", "all")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "all_linked"))).alias("found")))
+
+
+def _lists_of_differences(differences: DataFrame, settings: Settings) -> DataFrame:
+    """New lists (hub, node, key) that bring together what may still be similar beside a hub.
+
+    Two similar sets differ in at most ``most`` shingles, and so do their differences from the hub.
+    From the sizes of both differences follows how many elements they share at least, so partners have
+    one of the rarest elements in common, if enough of these are taken. Nodes that are linked to the
+    hub need only partners that aren't. Lists in which all are linked to the hub already are left out.
+    """
+    most = F.floor(F.col("size") * (100 - settings.percent) / settings.percent)
+    found = differences.withColumn("alone", F.col("all") - F.size("found"))
+    partner = found.groupBy("hub").agg(*[F.min(F.when(who, F.col(name))).alias(f"{name}_{kind}") for name in ("all", "alone")
+                                         for kind, who in (("any", F.lit(True)), ("open", ~F.col("linked")))])
+    least_all, least_alone = (F.when(F.col("linked"), F.col(f"{name}_open")).otherwise(F.col(f"{name}_any"))
+                              for name in ("all", "alone"))
+    # Elements that nobody shares come first and take up places.
+    places = F.least(most - least_alone, F.floor((F.col("all") - least_all + most) / 2)) + 1 - F.col("alone")
+    rarest = (found.join(partner, "hub").filter(F.col("all_open").isNotNull())
+              .withColumn("places", places.cast("int")).filter("places > 0"))
+    return (rarest.select("hub", "node", F.explode(F.slice("found", 1, F.col("places"))).alias("e"))
+            .filter("not e.all_linked").select("hub", "node", F.xxhash64("hub", "e.shingle").alias("key")))
+
+
+def _similar_by_differences(group: pa.Table, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect what is similar among nodes whose differences from one hub are given.
+
+    Nodes that are linked to the hub are connected through it, so pairs of them are not looked at.
+    """
+    group = group.take(pa.array(np.argsort(group.column("linked").to_numpy(), kind="stable")))
+    node, size, apart = (group.column(name).to_numpy() for name in ("node", "size", "all"))
+    n_open = len(node) - int(group.column("linked").to_numpy().sum())
+    lists = group.column("shingles").combine_chunks()
+    owner = np.repeat(np.arange(len(node)), lists.value_lengths().to_numpy())
+    _, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((n_open, len(node)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        lo, hi = np.searchsorted(column, [start, start + 2048])
+        has = np.zeros((len(node), 2048), np.float32)
+        has[owner[lo:hi], column[lo:hi] - start] = 1
+        both += has[:n_open] @ has.T
+    total = size[:n_open, None] + size
+    shared = (total - (apart[:n_open, None] + apart - 2 * both.astype(np.int64))) // 2
+    near = 100 * shared >= percent * (total - shared)
+    for i in np.flatnonzero(near[:, n_open:].any(axis=1)).tolist():
+        yield int(node[i]), int(node[n_open + near[i, n_open:].argmax()])
+    left = np.ones(n_open, bool)
+    for first in range(n_open):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            i = reached.pop()
+            new = np.flatnonzero(near[i, :n_open] & left)
+            left[new] = False
+            reached.extend(new.tolist())
+            yield from ((int(node[i]), int(node[j])) for j in new)
+
+
+def _links_in_lists(lists: DataFrame, differences: DataFrame, settings: Settings) -> DataFrame:
+    """Links within lists (hub, node, key) of bounded size, each compared as a whole."""
+    percent = settings.percent
+
+    def judge(group: pa.Table) -> pa.Table:
+        found = np.array(list(_similar_by_differences(group, percent)), np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return (lists.join(differences.select("hub", "node", "linked", "size", "all", F.col("found.shingle").alias("shingles")), ["hub", "node"])
+            .groupBy("key").applyInArrow(judge, "a long, b long"))
+
+
+def _unsettled(lists: DataFrame, differences: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The lists whose nodes are not all connected yet, with their numbers of members and elements."""
     part = F.coalesce("component", "node")
-    settled = (lists.join(grouped, "node", "left").groupBy("key")
-               .agg(F.min(part).alias("least"), F.max(part).alias("most")).filter("least < most").select("key"))
-    return lists.join(settled, "key", "left_semi").select("node", "weight", "key")
+    sizes = differences.select("hub", "node", F.size("found").alias("n"))
+    settled = (lists.join(sizes, ["hub", "node"]).join(grouped, "node", "left").groupBy("key")
+               .agg(F.min(part).alias("least"), F.max(part).alias("most"), F.count(F.lit(1)).alias("members"),
+                    F.sum("n").alias("elements")).filter("least < most").select("key", "members", "elements"))
+    return lists.join(settled, "key")
 
 
 def _links(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
@@ -184,23 +252,25 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
     sets = _full_sets(docs, nodes, near.select(F.explode(F.array("a", "b")).alias("node")).union(common.select("node")), settings)
     links = [corpus.keep(_compare(near, sets, settings, False).filter("linked").select("a", "b"), "links")]
 
-    connected = None
+    sizes = common.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    common = common.join(sizes, "key")
+    links.append(corpus.keep(_compare(_short_pairs(common.filter(~is_long).select("key", "node")), sets, settings, False)
+                             .filter("linked").select("a", "b"), "links"))
+    # The member with the commonest values is most like all others.
+    weights = corpus.keep(common.select("node", "weight").distinct(), "weights")
+    common = common.filter(is_long).select("node", "key")
     while not common.isEmpty():
-        # The member with the commonest values is most like all others.
-        hubs = common.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count(F.lit(1)).alias("members"))
-        common = common.join(hubs, "key")
-        short = _short_pairs(common.filter(~is_long).select("key", "node"))
-        links.append(corpus.keep(_compare(short, sets, settings, False).filter("linked").select("a", "b"), "links"))
-        spokes = (common.filter(is_long).select(F.col("hub.node").alias("a"), F.col("node").alias("b"), "weight")
+        hubs = common.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+        spokes = (common.join(hubs, "key").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
                   .filter("a <> b").distinct())
-        compared = corpus.keep(_compare(spokes.select("a", "b"), sets, settings, True), "spokes")
+        compared = corpus.keep(_compare(spokes, sets, settings, True), "spokes")
         links.append(compared.filter("linked").select("a", "b"))
-        grouped = components(reduce(DataFrame.union, links))
-        before, connected = connected, grouped.filter("node <> component").count()
-        if connected == before:
-            break
-        lists = corpus.keep(_lists_of_differences(compared, settings), "difference_lists")
-        common = corpus.keep(_unsettled(lists, grouped), "common_lists")
+        differences = corpus.keep(_differences(compared), "differences")
+        lists = corpus.keep(_lists_of_differences(differences, settings), "difference_lists")
+        lists = corpus.keep(_unsettled(lists, differences, components(reduce(DataFrame.union, links))), "common_lists")
+        bounded = (F.col("members") <= settings.block) & (F.col("elements") <= settings.elements)
+        links.append(corpus.keep(_links_in_lists(lists.filter(bounded), differences, settings), "links"))
+        common = lists.filter(~bounded).select("node", "key")
     return reduce(DataFrame.union, links)
 
 
