@@ -86,6 +86,13 @@ def test_differences_link_what_whole_sets_would():
     assert groups(similar._similar_by_differences(rows, 80)) == groups((a, b) for a, b in combinations(range(80), 2) if near[a][b])
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    text = prose(8, 60, 5000)
+    rows = [(None, text + " more", "x"), (5, text, "x"), (None, prose(9, 60, 5000), "x")]
+    found = similar.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(str(x.component_id) for x in found) == ["5", "5", "None"]
+
+
 def test_every_passage_at_the_least_similarity_is_found(spark):
     item = prose(3, 49, 5000).split()  # 45 shingles, 40 of which are left when a word in the middle changes
     docs = [(i, " ".join([*item[:24], f"new{i}", *item[25:]]), "x") for i in range(400)]

@@ -125,9 +125,9 @@ def _compare(pairs: DataFrame, sets: DataFrame, settings: Settings, differences:
 def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
     """The whole shingle sets of the wanted nodes, read from the texts again."""
     chosen = corpus.keep(nodes.join(wanted.distinct(), "node", "left_semi").select("node", "example", *SET_KEY), "chosen")
-    ids = corpus.small_enough(chosen.select(F.col("example").alias("id")).distinct())
-    found = sketches(docs.join(ids, "id", "left_semi"), settings, whole=True)
-    return corpus.keep(found.join(chosen.withColumnRenamed("example", "id"), ["id", *SET_KEY])
+    ids = corpus.small_enough(chosen.select("example").distinct())
+    found = sketches(docs.join(ids, F.col("id").eqNullSafe(F.col("example")), "left_semi"), settings, whole=True)
+    return corpus.keep(found.join(chosen, SET_KEY)
                        .dropDuplicates(["node"]).select("node", F.col("sketch").alias("shingles")), "full_sets")
 
 
