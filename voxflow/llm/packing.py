@@ -15,7 +15,7 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -74,13 +74,14 @@ def word_cuts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts, np.searchsorted(starts, at)
 
 
-def tokenize(tokenizer, data: np.ndarray, at: np.ndarray, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(tokenizer, data: np.ndarray, at: np.ndarray, cache: WordCache,
+             cuts: Callable = word_cuts) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, and where each text's ids start.
 
     Each distinct word goes to the tokenizer once, which gives the ids of the whole text because the
-    parts are cut where the tokenizer splits anyway.
+    parts are cut where the tokenizer splits anyway; ``cuts`` finds these places.
     """
-    starts, first = word_cuts(data, at)
+    starts, first = cuts(data, at)
     ends = np.append(starts[1:], len(data))
     hashes = textbatch.word_hashes(data, starts, ends, fold_case=False)
     distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
