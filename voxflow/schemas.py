@@ -95,10 +95,22 @@ COMMAND_FILE = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+# One row per call to the transcription service.
+TRANSCRIPTION_CALL = T.StructType([
+    T.StructField("callId", T.LongType()),
+    T.StructField("commandId", T.StringType()),
+    T.StructField("modelVersion", T.StringType()),
+    T.StructField("startTime", T.TimestampType()),
+    T.StructField("endTime", T.TimestampType()),
+    T.StructField("textCommand", T.StringType()),
+    T.StructField("probability", T.DoubleType()),
+])
+
 TABLE_SCHEMAS = {
     "voice_messages": MESSAGE,
     "parsed_messages": MESSAGE,
     "transcripts": TRANSCRIPTS,
     "audio_files": AUDIO_FILE,
     "command_files": COMMAND_FILE,
+    "transcription_calls": TRANSCRIPTION_CALL,
 }

@@ -63,3 +63,8 @@ def audio_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def command_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing of the JSON command-file folder, one row per file with its text."""
     return read_table(spark, base_dir, "command_files")
+
+
+def transcription_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log of calls to the transcription service."""
+    return read_table(spark, base_dir, "transcription_calls")
