@@ -1,19 +1,18 @@
 """Large clips, repeated publishing and repeatable samples."""
 
-from helpers import command_value, messages
+import os
+import subprocess
+import sys
 
 from voxflow.plans import loading, reports
-from voxflow.plans.routing import decode_messages
 from voxflow.sources import tables
 
 
-def test_long_clip_survives_decoding_and_export(spark, tmp_path):
-    audio = bytes(range(256)) * 80_000
-    decoded = decode_messages(messages(spark, [command_value("long", audio)]))
-    assert decoded.selectExpr("error", "length(audio)").first() == (None, len(audio))
-    loading.export_commands(decoded, str(tmp_path / "json"))
-    back = loading.read_export(spark, str(tmp_path / "json"))
-    assert back.selectExpr("id", "length(audio)").collect() == [("long", len(audio))]
+def test_long_clip_survives_decoding_and_export(tmp_path):
+    # In a process of its own: a Spark session that has held such a clip doesn't give the memory back.
+    job = os.path.join(os.path.dirname(os.path.abspath(__file__)), "long_clip.py")
+    done = subprocess.run([sys.executable, job, str(tmp_path)], capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
 
 
 def test_array_files_hold_exactly_one_array(spark):

@@ -377,7 +377,7 @@ def test_translation_review_sample(spark, data_root):
 
 
 def test_streaming_quarantine_equals_batch(spark, data_root, tmp_path):
-    from voxflow.plans.routing import _read_quarantine
+    from voxflow.plans.routing import read_quarantine
     from voxflow.streaming import jobs
     folder = f"{data_root}/odd"
     landing = str(tmp_path / "landing")
@@ -385,7 +385,7 @@ def test_streaming_quarantine_equals_batch(spark, data_root, tmp_path):
         .write.parquet(landing)
     out = str(tmp_path / "out")
     jobs.run_to_end(jobs.start_routing(jobs.folder_messages(spark, landing, "*.parquet", 1), out, str(tmp_path / "ck")))
-    got = bag(tuple(r) for r in _read_quarantine(spark, out).collect())
+    got = bag(tuple(r) for r in read_quarantine(spark, out).collect())
     want = bag(tuple(r) for r in routing.quarantine_voice_messages(spark, folder).collect())
     assert got == want and sum(got.values()) > 0
 

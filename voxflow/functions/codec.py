@@ -156,14 +156,16 @@ def _sql_base64(text: str) -> str:
     return rf"({text} RLIKE r'\A[A-Za-z0-9+/]*={{0,2}}\z' AND length({text}) % 4 = 0)"
 
 
-def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: bool = False) -> DataFrame:
+def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: bool = False,
+                    allow_null_audio: bool = False) -> DataFrame:
     """Add command columns (id, audio, audioCodec, language) and ``error``.
 
     ``error`` is the first failed rule: no_record, malformed, unknown_field,
     bad_type, bad_base64, null_audio; null for a valid command. The command
     columns are null for invalid records. ``value`` may be binary or text.
     With ``allow_unknown_fields`` extra fields (of any type) are ignored
-    instead of rejecting the record; field names stay case-sensitive.
+    instead of rejecting the record; field names stay case-sensitive. With
+    ``allow_null_audio`` a command without audio is valid.
     """
     staged = with_document(df, value, "_doc").withColumn(
         "_obj", F.expr(f"try_variant_get({_DOC}, '$', 'map<string,variant>')"))
@@ -173,7 +175,7 @@ def decode_commands(df: DataFrame, value: str = "value", allow_unknown_fields: b
         error += f"WHEN {_sql_unknown_field(schemas.COMMAND_FIELDS)} THEN '{schemas.ERR_UNKNOWN_FIELD}' "
     error += (f"WHEN {_sql_not_string(schemas.COMMAND_FIELDS)} THEN '{schemas.ERR_BAD_TYPE}' "
               f"WHEN {audio} IS NOT NULL AND NOT {_sql_base64(audio)} THEN '{schemas.ERR_BAD_BASE64}' "
-              f"WHEN {audio} IS NULL THEN '{schemas.ERR_NULL_AUDIO}' END")
+              + f"WHEN {audio} IS NULL THEN '{schemas.ERR_NULL_AUDIO}' " * (not allow_null_audio) + "END")
     staged = staged.withColumn("error", F.expr(error))
 
     def valid(expr: str, name: str):

@@ -82,6 +82,16 @@ class StubTranslator(ColumnService):
                 "language": F.lit("en-US")}
 
 
+class FixedTranslator(ColumnService):
+    """A translator that gives the same text for every command and leaves all else as it is."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+    def outputs(self, fields):
+        return {**{name: F.col(column) for name, column in fields.items()}, "textCommand": F.lit(self.text)}
+
+
 def stub_transcribe_table(table: pa.Table) -> pa.Table:
     """The stub transcriber as a batch client (same answers as StubTranscriber)."""
     audio = table.column("audio").to_pylist()

@@ -20,10 +20,14 @@ from voxflow.functions import codec
 from voxflow.functions.plan import select_where
 from voxflow.operators import routing, services, transforms
 from voxflow.operators.lookup import DEFAULT_PROBABILITY, DEFAULT_TEXT, enrich_lookup
+from voxflow.operators.running import latest_before
 from voxflow.sources import tables
 
 Transcribe = Callable[[DataFrame, Column], DataFrame]
 
+#: The error that ends a job under the failing policy: partition, offset and reason.
+INVALID_RECORD = "invalid record at partition %s offset %s: %s"
+
 RESULT_COLUMNS = ("topic", "key", "partition", "offset", "id", "textCommand", "probability", "language")
 BRANCH_COLUMNS = ("key", "partition", "offset", "id", "textCommand", "probability", "language")
 
@@ -65,15 +69,46 @@ def lookup_transcriber(transcripts: DataFrame, default_text: str = DEFAULT_TEXT,
     return run
 
 
+def call_log_transcriber(calls: DataFrame, default_text: str = DEFAULT_TEXT,
+                         default_probability: float = DEFAULT_PROBABILITY) -> Transcribe:
+    """Transcribe as of the past: by the latest answer that the service had given before the record's time.
+
+    An answer is a call with an end, a text and a probability; of answers that ended at the same time, the
+    one with the greatest call id counts. Commands without one get the default answer. Adds ``t_callId``.
+    """
+    answers = calls.filter("endTime IS NOT NULL AND textCommand IS NOT NULL AND probability IS NOT NULL").select(
+        F.col("commandId").alias("id"), F.col("endTime").alias("timestamp"), "callId", "textCommand", "probability")
+
+    def run(df: DataFrame, mask: Column) -> DataFrame:
+        asked = select_where(df, mask & F.col("id").isNotNull(), "id", "timestamp")
+        found = latest_before(asked, answers, "id", "timestamp", ["callId", "textCommand", "probability"])
+        found = found.filter("callId IS NOT NULL").withColumn("_salt", F.lit(0)).withColumnsRenamed(
+            {"id": "_id", "timestamp": "_time", "textCommand": "_text", "probability": "_probability", "callId": "t_callId"})
+        # Rows that can't have an answer are spread over the shuffle.
+        staged = df.withColumn("_mask", mask).withColumn("_asks", F.when(F.col("_mask"), F.col("id"))).withColumn(
+            "_spread", F.when(F.col("_asks").isNull(), 1 + F.pmod(F.hash("partition", "offset"), F.lit(1024))).otherwise(0))
+        joined = staged.join(found, (F.col("_asks") == F.col("_id")) & (F.col("timestamp") == F.col("_time"))
+                             & (F.col("_spread") == F.col("_salt")), "left")
+        hit, on = F.col("t_callId").isNotNull(), F.col("_mask")
+        return joined.select(
+            *df.columns, F.when(on, F.col("id")).alias("t_id"),
+            F.when(on, F.when(hit, F.col("_text")).otherwise(F.lit(default_text))).alias("t_textCommand"),
+            F.when(on, F.when(hit, F.col("_probability")).otherwise(F.lit(default_probability))).alias("t_probability"),
+            F.when(on, F.col("language")).alias("t_language"), "t_callId")
+    return run
+
+
 def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
-                  translator: services.ColumnService | services.BatchService | None = None,
+                  translator: services.ColumnService | services.BatchService | Transcribe | None = None,
                   threshold: float = schemas.THRESHOLD, min_audio_bytes: int = schemas.MIN_AUDIO_BYTES,
-                  english_prefix: str = schemas.ENGLISH_PREFIX) -> DataFrame:
+                  english_prefix: str = schemas.ENGLISH_PREFIX, carry: tuple[str, ...] = ()) -> DataFrame:
     """Label every decoded record with its outcome and its routed result.
 
     Columns: partition, offset, key, timestamp, value, declared_language,
     audio_codec, audio_bytes, outcome, reason, route, topic, and the result
-    fields id, textCommand, probability, language (after translation).
+    fields id, textCommand, probability, language (after translation). ``carry`` names further columns
+    to keep, of the records or those that the transcriber adds. A translator may also be a step that
+    adds ``x_*`` columns to masked rows.
     """
     transcribe = transcribe or service_transcriber(services.StubTranscriber())
     translator = translator or services.StubTranslator()
@@ -98,7 +133,8 @@ def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
         answers = translator.outputs(heard_fields)
         translated = labelled
     else:
-        translated = services.apply_service(labelled, translator, heard_fields, other, prefix="x_")
+        translated = (translator(labelled, other) if callable(translator)
+                      else services.apply_service(labelled, translator, heard_fields, other, prefix="x_"))
         answers = {n: F.col("x_" + n) for n in heard_fields}
 
     outcome = F.expr(f"""CASE WHEN `error` IS NOT NULL THEN '{schemas.OUTCOME_QUARANTINED}'
@@ -125,7 +161,7 @@ def route_records(decoded: DataFrame, transcribe: Transcribe | None = None,
         pick("id").alias("id"), pick("textCommand").alias("textCommand"),
         pick("probability").alias("probability"), pick("language").alias("language"),
         F.col("t_textCommand").alias("heard_text"), F.col("t_probability").alias("heard_probability"),
-        F.col("t_language").alias("heard_language"))
+        F.col("t_language").alias("heard_language"), *carry)
 
 
 def routed_results(labelled: DataFrame) -> DataFrame:
@@ -146,8 +182,7 @@ def fail_on_quarantine(labelled: DataFrame) -> DataFrame:
     the row can reach a sink, and cannot be pruned away.
     """
     bad = F.col("outcome") == schemas.OUTCOME_QUARANTINED
-    message = F.format_string("invalid record at partition %s offset %s: %s",
-                              F.col("partition"), F.col("offset"), F.col("reason"))
+    message = F.format_string(INVALID_RECORD, F.col("partition"), F.col("offset"), F.col("reason"))
     return select_where(labelled, F.when(bad, F.raise_error(message)).otherwise(F.lit(True)), *labelled.columns)
 
 
@@ -287,6 +322,17 @@ def route_commands_by_lookup(spark: SparkSession, base: str) -> DataFrame:
     return _read_results(spark, out)
 
 
+def route_commands_by_call_log(spark: SparkSession, base: str) -> DataFrame:
+    """The routing job with the answers that the service had given by each record's time; results read back."""
+    from voxflow.session import new_run_dir
+    from voxflow.sources import sinks
+    heard = call_log_transcriber(tables.transcription_calls(spark, base))
+    out = run_routing_job(tables.voice_messages(spark, base), new_run_dir(spark, "route_commands_by_call_log"),
+                          transcribe=heard, carry=("t_callId",))
+    back = sinks.read_destination(spark, out, carry="t_callId long")
+    return sinks.decode_routed_results(back, ("t_callId",)).select(*RESULT_COLUMNS, F.col("t_callId").alias("callId"))
+
+
 def enrich_lookup_job(spark: SparkSession, base: str) -> DataFrame:
     """Each valid command with its known transcript, or the default answer."""
     d = select_where(decode_messages(tables.voice_messages(spark, base)), F.col("error").isNull(),
@@ -309,18 +355,20 @@ def unmatched_lookup_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_routing_job(messages: DataFrame, out_dir: str, transcribe: Transcribe | None = None,
-                    translator=None, on_error: str = "quarantine", mode: str = "errorifexists") -> str:
+                    translator=None, on_error: str = "quarantine", mode: str = "errorifexists",
+                    carry: tuple[str, ...] = ()) -> str:
     """Run the batch routing job and write its outputs under ``out_dir``.
 
     One write pass feeds every destination: ``destination=recognized-commands``,
     ``destination=unrecognized-commands`` and ``destination=quarantine``.
     With ``on_error="fail"`` the first invalid record aborts the job instead.
     ``mode`` is the write mode: by default an existing output is an error, so
-    a rerun never duplicates results; ``"overwrite"`` replaces it.
+    a rerun never duplicates results; ``"overwrite"`` replaces it. ``carry`` names further columns to
+    write beside each message (see ``route_records``).
     """
     from voxflow.sources import sinks
-    labelled = apply_error_policy(route_records(decode_messages(messages), transcribe, translator), on_error)
-    sinks.write_routed(sinks.routed_messages(labelled), out_dir, mode)
+    labelled = apply_error_policy(route_records(decode_messages(messages), transcribe, translator, carry=carry), on_error)
+    sinks.write_routed(sinks.routed_messages(labelled, carry=carry), out_dir, mode)
     return out_dir
 
 
@@ -335,7 +383,7 @@ def _read_results(spark: SparkSession, out: str) -> DataFrame:
     return sinks.decode_routed_results(sinks.read_destination(spark, out))
 
 
-def _read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     from voxflow.sources import sinks
     q = sinks.read_destination(spark, out, schemas.QUARANTINE_DESTINATION)
     return q.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
@@ -355,7 +403,7 @@ def fail_on_invalid_record(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_voice_messages(spark: SparkSession, base: str) -> DataFrame:
     """Run the routing job and read back its quarantine destination: every record set aside."""
-    return _read_quarantine(spark, _run(spark, tables.voice_messages(spark, base), "quarantine_voice_messages"))
+    return read_quarantine(spark, _run(spark, tables.voice_messages(spark, base), "quarantine_voice_messages"))
 
 
 def routed_sink(spark: SparkSession, base: str) -> DataFrame:

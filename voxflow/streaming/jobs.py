@@ -15,19 +15,23 @@ the earliest record on first start.
 
 from __future__ import annotations
 
+import re
 import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxflow import schemas
+from voxflow.operators.services import FixedTranslator
 from voxflow.plans import results as result_plans
 from voxflow.plans.loading import ingest_clips
 from voxflow.plans.reports import dedupe_messages
-from voxflow.plans.routing import Transcribe, apply_error_policy, decode_messages, route_records
+from voxflow.plans.routing import (INVALID_RECORD, Transcribe, apply_error_policy, decode_messages,
+                                   lookup_transcriber, route_records)
 from voxflow.session import new_run_dir
-from voxflow.sources import files, sinks
+from voxflow.sources import files, sinks, tables
 
 
 def folder_messages(spark: SparkSession, folder: str, glob: str | None = None,
@@ -163,6 +167,47 @@ def resume_routing(spark: SparkSession, folder: str, run: str, glob: str | None
     return read_routed_results(spark, f"{run}/out")
 
 
+def route_stream_with_services(spark: SparkSession, base: str) -> DataFrame:
+    """The streaming routing job with known transcripts and a fixed translation as its services."""
+    folder = _table_pattern(f"{base}/voice_messages.parquet")
+    run = new_run_dir(spark, "route_stream_with_services")
+    run_to_end(start_routing(folder_messages(spark, folder), f"{run}/out", f"{run}/checkpoint",
+                             transcribe=lookup_transcriber(tables.transcripts(spark, base)),
+                             translator=FixedTranslator("call juan")))
+    return read_routed_results(spark, f"{run}/out")
+
+
+def route_past_invalid_records(spark: SparkSession, folder: str, run: str, glob: str | None = None,
+                               files_per_batch: int | None = None) -> str | None:
+    """Route until an invalid record ends the job, then go on with invalid records set aside.
+
+    Both runs write to ``run``/out and share a checkpoint. The batch that failed has written nothing, and
+    the second run takes it again, so nothing is lost or repeated. Returns the error that names the
+    invalid record, or None if there was none. Any other failure is raised.
+    """
+    def start(on_error: str) -> StreamingQuery:
+        return start_routing(folder_messages(spark, folder, glob, files_per_batch), f"{run}/out",
+                             f"{run}/checkpoint", on_error=on_error)
+
+    stopped = None
+    try:
+        run_to_end(start("fail"))
+    except StreamingQueryException as failure:
+        named = re.search(INVALID_RECORD.replace("%s", r"(?:\d+|null)", 2).replace("%s", r"\w+"), str(failure))
+        if not named:
+            raise
+        stopped = named.group()
+    run_to_end(start("quarantine"))
+    return stopped
+
+
+def resume_after_invalid_record(spark: SparkSession, base: str) -> DataFrame:
+    """Stop the streaming routing job at an invalid record, resume it with such records set aside."""
+    run = new_run_dir(spark, "resume_after_invalid_record")
+    route_past_invalid_records(spark, _table_pattern(f"{base}/voice_messages.parquet"), run)
+    return read_routed_results(spark, f"{run}/out")
+
+
 def start_follow_results(spark: SparkSession, folder: str, run: str, glob: str | None = None,
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the result-topic consumer: valid records to ``destination=results``,
