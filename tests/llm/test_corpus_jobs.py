@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -202,6 +203,31 @@ def test_language_model_trains_when_the_first_block_is_held_out(spark):
     assert all(r.score > 0.9 * r.base_score for r in found)
 
 
+def test_base_scores_count_tokens_over_all_blocks(spark):
+    # Small blocks: some words are in one block only, some are held out in one and learned in another.
+    texts = [prose(i, 40, 60 + 40 * i) + f" only{i} shared{i // 2}" for i in range(24)] + ["", None, "A a"]
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts)]
+    found = lm.score(spark.createDataFrame(rows, "id long, text string, held_out boolean"), lm.Settings(block_bytes=500)).collect()
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t, _ in rows}
+    seen = Counter(w for i, _, out in rows if not out for w in tokens[i])
+    total = sum(seen.values())
+    for r in found:
+        own = tokens[r.id]
+        base = sum(np.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in seen for w in own), total)
+        assert abs(r.base_score - base) < 1e-6 * abs(base)
+    assert len(found) == len(rows)
+
+
+def test_toxicity_is_learned_from_tables(spark):
+    rows = [(i, prose(i, 60) + (" vile insult" if i % 4 == 0 else "")) for i in range(400)]  # invented insults
+    model = toxicity.train(spark.createDataFrame([*rows, (None, None)], "id long, text string"),
+                           spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(0, 400, 2)], "id long, toxic int"), prior=0.25)
+    texts = spark.createDataFrame([(prose(999, 50) + " vile insult",), (prose(998, 50),), (None,), ("",)], "text string")
+    scores = [r[0] for r in texts.select(model.score("text")).collect()]
+    assert scores[0] > 0.5 > max(scores[1:]) and min(scores) >= 0
+
+
 def test_toxicity_of_unseen_texts():
     r = random.Random(3)
     texts = [prose(i, 60) + (" vile insult" if i % 4 == 0 else "") for i in range(400)]  # invented insults

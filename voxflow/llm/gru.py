@@ -114,7 +114,7 @@ class Model:
             slopes["classes"], slopes["class_bias"] = states.T @ e, np.ones(len(e), np.float32) @ e
             slopes["tokens"], slopes["token_bias"] = np.zeros_like(w["tokens"]), np.zeros_like(w["token_bias"])
             back = e @ w["classes"].T
-        order = np.argsort(kind.astype(np.int16), kind="stable")
+        order = np.argsort(kind.astype(np.min_scalar_type(self.vocabulary.classes)), kind="stable")
         ends = np.searchsorted(kind[order], np.arange(self.vocabulary.head_classes + 1))
         for c in range(self.vocabulary.head_classes):
             at = order[ends[c]:ends[c + 1]]
@@ -171,7 +171,7 @@ def train(model: Model, kind: np.ndarray, number: np.ndarray, first: np.ndarray,
             onward = (onward * keep + into[t] @ w["state"].T + back[t]) * alive[t]
             into[t, :, 2 * n:] = d_new
         used = numbers.ravel()
-        order = np.argsort(used.astype(np.int16), kind="stable")
+        order = np.argsort(used.astype(np.min_scalar_type(model.vocabulary.inputs)), kind="stable")
         rows, at = np.unique(used[order], return_index=True)
         found = np.add.reduceat(into.reshape(-1, 3 * n)[order], at)
         for k, slope in slopes.items():

@@ -28,14 +28,26 @@ END = 0
 
 @dataclass(frozen=True)
 class Settings:
-    """``common`` tokens are predicted one by one, all others in bands by count; ``width`` is the
-    size of the state. ``block_bytes`` of text form a block. ``rate`` is the step size of the tasks;
-    the first block with training documents alone trains with twice that."""
+    """The commonest tokens are predicted one by one, all others in bands by count. Their number is
+    ``scale`` times the number of training tokens to the power of ``growth``, so it grows with the corpus.
+    ``width`` is the size of the state. ``block_bytes`` of text form a block. ``rate`` is the step size of
+    the tasks; the first block with training documents alone trains with twice that."""
 
-    common: int = 512
+    scale: float = 2.0
+    growth: float = 0.4
     width: int = 16
     rate: float = 0.004
-    block_bytes: int = 16 << 20
+    block_bytes: int = 8 << 20
+
+
+def pack_places(places: np.ndarray) -> bytes:
+    """Whole numbers as bytes, all lowest bytes first, so that the many zeros of small numbers compress."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_places(raw: pa.Buffer) -> np.ndarray:
+    """The numbers that ``pack_places`` packed."""
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def token_blocks(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -43,6 +55,7 @@ def token_blocks(docs: DataFrame, settings: Settings) -> DataFrame:
     session.ship_package(docs.sparkSession)
     id_type = docs.schema["id"].dataType.simpleString()
 
+    @textbatch.frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbatch.slices(batch, "text", settings.block_bytes):
@@ -50,41 +63,49 @@ def token_blocks(docs: DataFrame, settings: Settings) -> DataFrame:
                 starts, ends, first = textbatch.words(data, at)
                 tokens = np.insert(textbatch.word_hashes(data, starts, ends), first[1:], np.uint64(END))
                 lengths = np.diff(first) + 1
-                distinct, place = np.unique(tokens, return_inverse=True)
+                distinct, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
+                # The commonest tokens come first, so that most places are small numbers.
+                order = np.argsort(-times, kind="stable")
+                distinct, place = distinct[order], np.argsort(order)[place]
                 learn = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), lengths)
                 seen = np.bincount(place[learn], minlength=len(distinct))
                 yield pa.record_batch({
                     "ids": pa.array([part.column("id").to_pylist()], pa.list_(part.schema.field("id").type)),
                     "held_out": pa.array([part.column("held_out").to_pylist()], pa.list_(pa.bool_())),
-                    "lengths": pa.array([lengths]), "places": pa.array([place.astype(np.int32).tobytes()]),
-                    "tokens": pa.array([distinct.view(np.int64)]), "seen": pa.array([seen])})
+                    "lengths": pa.array([lengths]), "places": pa.array([pack_places(place)]),
+                    "tokens": pa.array([distinct.view(np.int64)]), "seen": pa.array([seen.astype(np.int32)])})
 
     blocks = docs.select("id", "text", "held_out").mapInArrow(
         cut, f"ids array<{id_type}>, held_out array<boolean>, lengths array<long>, places binary, "
-             "tokens array<long>, seen array<long>")
+             "tokens array<long>, seen array<int>")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def count_tokens(blocks: DataFrame) -> DataFrame:
-    """How often each token occurs in the training documents of the whole corpus: token, count."""
+    """How often each token occurs in the training documents of the corpus (maybe never), and in how many blocks."""
     return (blocks.select(F.inline(F.arrays_zip(F.col("tokens").alias("token"), F.col("seen").alias("n"))))
-            .toDF("token", "n").filter("n > 0").groupBy("token").agg(F.sum("n").alias("count")))
+            .toDF("token", "n").groupBy("token")
+            .agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("blocks")))
 
 
 def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """Blocks with the corpus-wide count of each of their tokens, in the same order as the tokens."""
+    """Blocks with the corpus-wide counts of their tokens, by the tokens' places.
+
+    Most distinct tokens are in a single block, whose own count is that of the corpus already.
+    """
+    counts = counts.filter("blocks > 1").select("token", "count")
     listed = blocks.select("block", F.posexplode("tokens").alias("place", "token"))
     found = (listed.join(counts, "token").groupBy("block")
              .agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("found")))
-    return blocks.drop("seen").join(found, "block", "left")
+    return blocks.join(found, "block", "left")
 
 
 def vocabulary(counts: DataFrame, settings: Settings) -> tuple[gru.Vocabulary, int, int]:
     """What the model needs of the counts, all training tokens, and how many are distinct."""
-    head = counts.orderBy(F.desc("count"), "token").limit(settings.common).collect()
-    common = {r.token for r in head}
     band = F.floor(F.log2(F.col("count"))).cast("int").alias("band")
     rows = counts.groupBy(band).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
+    common = int(settings.scale * sum(r.n for r in rows) ** settings.growth)
+    head = counts.orderBy(F.desc("count"), "token").limit(common).collect()
     bands = np.zeros(max([r.band for r in rows], default=0) + 1)
     for r in rows:
         bands[r.band] += r.n + gru.ADDED * r.distinct
@@ -100,17 +121,18 @@ def vocabulary(counts: DataFrame, settings: Settings) -> tuple[gru.Vocabulary, i
 def _block(row: dict, known: gru.Vocabulary) -> tuple[np.ndarray, ...]:
     """A block's tokens as arrays: places, counts by distinct token, and their codes for the model."""
     tokens = np.array(row["tokens"].values, np.int64).view(np.uint64)
-    counts = np.zeros(len(tokens), np.int64)
+    counts = np.array(row["seen"].values, np.int64)
     if row["found"].is_valid:
         found = row["found"].values
         counts[found.field(0).to_numpy()] = found.field(1).to_numpy()
-    return np.frombuffer(row["places"].as_buffer(), np.int32), counts, *known.encode(tokens, counts)
+    return unpack_places(row["places"].as_buffer()), counts, *known.encode(tokens, counts)
 
 
 def train(blocks: DataFrame, known: gru.Vocabulary, settings: Settings) -> bytes:
     """Weights of a model trained on all blocks, without their held-out documents."""
 
     def learn(start: bytes | None, rate: float):
+        @textbatch.frugal
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, read = gru.Model(known, settings.width), 0
             if start:
@@ -161,10 +183,11 @@ def score(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """
     blocks = corpus.keep(token_blocks(docs, settings), "token_blocks")
     counts = corpus.keep(count_tokens(blocks), "token_counts")
-    known, total, distinct = vocabulary(counts, settings)
+    known, total, distinct = vocabulary(counts.filter("count > 0"), settings)
     blocks = corpus.keep(with_counts(blocks, counts), "counted_blocks")
     weights = train(blocks, known, settings)
 
+    @textbatch.frugal
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = gru.Model(known, settings.width).unpack(weights)
         for batch in batches:

@@ -135,6 +135,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
+    @textbatch.frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cache, by_word = _loaded(shared.value)
         for batch in batches:
@@ -201,15 +202,19 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return where, offset
 
 
-def pack(parts: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS, rows: int | None = None) -> DataFrame:
+def pack(parts: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Add sequence_id and offset to pieces (id, piece, length and any more columns).
 
-    ``rows`` is the number of pieces, if roughly known; it sets how many groups are packed side by
-    side. Every piece gets a place; a sequence is filled from 0 without holes.
+    Every piece gets a place; a sequence is filled from 0 without holes. Full pieces are sequences of
+    their own, with negative numbers; the others are packed in groups of about ``group_rows``. ``parts``
+    is read more than once, so it should be a stored table.
     """
     session.ship_package(parts.sparkSession)
-    groups = max(1, round((rows if rows is not None else parts.count()) / group_rows))
     names = parts.columns
+    full = (parts.filter(F.col("length") == capacity)
+            .select(*names, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
+    parts = parts.filter(F.col("length") < capacity)
+    groups = max(1, round(parts.count() / group_rows))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema.fields)
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
@@ -223,17 +228,17 @@ def pack(parts: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS, r
         return out
 
     dealt = parts.withColumn("_group", F.pmod(F.xxhash64("id", "piece", "length"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(place, schema + ", sequence_id long, offset long")
+    return full.union(dealt.groupBy("_group").applyInPandas(place, schema + ", sequence_id long, offset long"))
 
 
-def pack_with_ids(parts: DataFrame, capacity: int = 2048, rows: int | None = None) -> DataFrame:
+def pack_with_ids(parts: DataFrame, capacity: int = 2048) -> DataFrame:
     """Like ``pack``, for pieces with token ids.
 
     The ids are far larger than all else, so they wait in the shared folder while the pieces are placed
     by length, and are joined to their places afterwards.
     """
     parts = corpus.keep(parts.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    placed = pack(parts.select("_row", "id", "piece", "length"), capacity, rows=rows)
+    placed = pack(parts.select("_row", "id", "piece", "length"), capacity)
     return (parts.join(placed.select("_row", "sequence_id", "offset"), "_row")
             .select(*[c for c in parts.columns if c != "_row"], "sequence_id", "offset"))
 
@@ -257,5 +262,5 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset, one row per piece.
     """
     docs = corpus.read(spark, tables, "documents").select(F.col("doc_id").alias("id"), "text")
-    cut = pieces(docs, tokenizer_path(), with_ids=False)
-    return pack(cut, rows=docs.count()).withColumnRenamed("id", "doc_id")
+    cut = corpus.keep(pieces(docs, tokenizer_path(), with_ids=False), "pieces")
+    return pack(cut).withColumnRenamed("id", "doc_id")

@@ -74,6 +74,7 @@ def sketches(docs: DataFrame, settings: Settings, whole: bool = False) -> DataFr
     id_type = docs.schema["id"].dataType.simpleString()
     kind = "binary" if whole else "array<long>"
 
+    @textbatch.frugal
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbatch.slices(batch, "text"):
@@ -105,6 +106,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, settings: Settings, differences:
     joined = (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
               .select("a", "b", "set_a", "set_b"))
 
+    @textbatch.frugal
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):

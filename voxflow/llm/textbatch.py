@@ -8,7 +8,9 @@ session.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,23 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def frugal(work: Callable) -> Callable:
+    """Make a task's function return the memory that it has freed to the system when it ends.
+
+    Python workers live on between tasks. Without this, each keeps as much as its largest task needed.
+    """
+    @wraps(work)
+    def run(*given):
+        try:
+            yield from work(*given)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (a bijection, so it adds no collisions)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

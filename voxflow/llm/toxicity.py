@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,12 +174,13 @@ class ToxicityModel:
         """The toxicity score of a text column."""
         model = self
 
-        @F.pandas_udf("double")
-        def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("double")
+        @textbatch.frugal
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             table = np.zeros(1 << model.settings.bits, np.float32)
             table[model.buckets] = model.weights
             for texts in batches:
-                yield pd.Series(model._score(pa.array(texts, pa.large_string(), from_pandas=True), table))
+                yield pa.array(model._score(texts, table))
 
         return toxicity(text)
 
@@ -209,13 +209,14 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
               .select("id", "text", F.coalesce("positive", F.lit(False)).alias("positive"),
                       F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)).alias("part")))
 
-    def train_part(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "text"], kind="stable")
-        buckets, weights, bias = fit(pa.array(rows["text"], pa.large_string(), from_pandas=True),
-                                     rows["positive"].to_numpy(bool), prior, settings)
-        return pd.DataFrame({"buckets": [buckets], "weights": [weights], "bias": [bias]})
+    def train_part(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
+        buckets, weights, bias = fit(rows.column("text").combine_chunks(),
+                                     rows.column("positive").to_numpy().astype(bool), prior, settings)
+        return pa.table({"buckets": pa.array([buckets], pa.list_(pa.int64())),
+                         "weights": pa.array([weights], pa.list_(pa.float64())), "bias": pa.array([bias], pa.float64())})
 
-    models = sample.groupBy("part").applyInPandas(
+    models = sample.groupBy("part").applyInArrow(
         train_part, "buckets array<long>, weights array<double>, bias double").collect()
     total = np.zeros(1 << settings.bits)
     for m in models:
