@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document piece and its place in a training sequence of 2048 tokens."""
     pieces = packing.pieces(docs.select(F.col("doc_id").alias("id"), "text"), packing.tokenizer_path())
-    return packing.pack_with_ids(pieces, rows=docs.count()).withColumnRenamed("id", "doc_id")
+    return packing.pack_with_ids(pieces).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
