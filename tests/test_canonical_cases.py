@@ -9,7 +9,7 @@ from voxflow.operators import services
 from voxflow.plans.routing import decode_messages, route_records, routed_results, service_transcriber
 from helpers import command_value, messages
 
-# Made-up ids and answers: each id maps to (text, probability, language).
+# What the transcriber answers in each standard case: text, probability, language.
 ANSWERS = {
     "english": ("call john", 0.95, "en-US"),
     "spanish": ("llamar a juan", 0.95, "es-AR"),
