@@ -101,6 +101,54 @@ def test_every_passage_at_the_least_similarity_is_found(spark):
     assert decontamination.find_items(spark.createDataFrame(docs, DOCS), items).count() == 400
 
 
+def test_fingerprint_index_finds_all_within_its_radius(spark):
+    r = random.Random(8)
+    items = [(10 + i % 2, r.getrandbits(64) - 2**63, i) for i in range(40)]
+    asked = [(length, p ^ sum(1 << b for b in r.sample(range(63), r.randrange(20)))) for length, p, _ in items for _ in range(10)]
+    found = decontamination.near_prints(spark.createDataFrame(asked, "length int, fingerprint long"),
+                                        spark.createDataFrame(items, "length int, fingerprint long, item_row long"))
+    want = {(m, q, i) for m, q in asked for n, p, i in items if m == n and ((p ^ q) % 2**64).bit_count() <= decontamination.RADIUS}
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_fingerprints_alone_find_nine_in_ten_edited_passages(spark):
+    edits, originals = [], []
+    for i in range(300):  # one word changed in the middle: the least similarity that counts
+        item = prose(1000 + i, 49, 5000).split()
+        originals.append((i, " ".join(item)))
+        edits.append((i, " ".join([*item[:24], "changed", *item[25:]])))
+    given, asked = (decontamination.with_fingerprint(decontamination.shingled(spark.createDataFrame(x, "item_row long, text string"), "item_row"))
+                    .withColumn("length", F.size("shingles")) for x in (originals, edits))
+    near = decontamination.near_prints(asked, given).join(asked.select("fingerprint", "item_row"), ["fingerprint", "item_row"])
+    assert near.count() >= 270
+
+
+def test_found_items_match_plain_windows(spark):
+    r, docs = random.Random(11), []
+    items = [(i, prose(300 + i, 12 + 5 * i, 400)) for i in range(6)] + [(6, "a b c d e f a b c d e f a b c d e f")]
+    for i in range(80):  # items with some words changed, dropped or repeated, in other text
+        text = r.choice(items)[1].split()
+        for _ in range(r.randrange(4)):
+            k = r.randrange(len(text))
+            text[k:k + 1] = r.choice([["new"], [], [text[k]] * 2])
+        docs.append((i, " ".join([prose(i, r.randrange(30)), *text, prose(i + 500, r.randrange(30))]), "x"))
+
+    def grams(text):
+        w = text.split()
+        return [tuple(w[k:k + 5]) for k in range(len(w) - 4)]
+
+    want = {}
+    for (d, text, _), (i, item) in ((d, i) for d in docs for i in items):
+        have, need = grams(text), Counter(grams(item))
+        size = need.total()
+        best = max(((Counter(have[k:k + size]) & need).total() / (Counter(have[k:k + size]) | need).total()
+                    for k in range(max(1, len(have) - size + 1))), default=0)
+        if best >= 0.8:
+            want[d, i] = round(best, 9)
+    found = decontamination.find_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(x.id, x.item_id): round(x.similarity, 9) for x in found.collect()} == want and len(want) > 20
+
+
 def test_benchmark_passages_are_found_even_when_edited(spark):
     item = prose(3, 40, 5000)
     edited = item.split()
