@@ -173,6 +173,35 @@ def test_personal_data_positions_and_redaction(spark):
     assert df.filter("id is null or id > 1").filter("size(spans) > 0").count() == 0
 
 
+def test_base_spans_match_plain_matching(spark):
+    # Made-up addresses and numbers for the test, in long texts that are full of them.
+    r = random.Random(4)
+    bits = ["a.b@c.de", "x@y", "10.0.0.255", "1.2.3.256", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (658) 555-4270",
+            "+12", "word", "ü😀", "\n", "card", "12 34", "@", "a@b.c@d.e"]
+    docs = [(i, " ".join(r.choice(bits) for _ in range(n)), "x") for i, n in enumerate([0, 1, 2, 3, 30, 500, 4000])] + ODD
+
+    def luhn(m):
+        d = [int(c) for c in reversed(re.sub("[^0-9]", "", m))]
+        return 14 <= len(d) <= 19 and sum(sum(divmod(x * (1 + i % 2), 10)) for i, x in enumerate(d)) % 10 == 0
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", luhn),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+    want = {i: sorted((m.start(), rank, m.end(), kind) for rank, (kind, rule, valid) in enumerate(rules)
+                      for m in re.finditer(rule, text or "") if valid(m[0])) for i, text, _ in docs}
+    found = personal.with_spans(spark.createDataFrame(docs, DOCS)).collect()
+    assert {x.id: [(s.start, s.rank, s.end, s.kind) for s in x.spans if s.kind in personal.BASE] for x in found} == want
+
+
+def test_context_and_known_key_formats(spark):
+    # Made-up numbers and keys for the test; contexts stand across and beside the borders of text parts.
+    rows = [(n, "é" * n + " ssn: 123-45-6789", "x") for n in (0, 1000, 1015, 1020, 1024, 2040, 5000)]
+    rows += [(1, "123-45-6789", "x"), (2, "see AKIA" + "A1B2" * 4 + " or ghp_" + "a1" * 18, "x")]
+    found = {x.id: [(s.kind, s.start) for s in x.spans] for x in personal.with_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {**{n: [("social", n + 6)] for n in (0, 1000, 1015, 1020, 1024, 2040, 5000)}, 1: [], 2: [("key", 4), ("key", 28)]}
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ü</p>\r\n\r\nWARC/1.1\r\n", "", None, "<p>ü</p>\r\n\r\nWARC/1.1\r\n", "x"]
     pages = spark.createDataFrame([(i, None if i == 4 else f"http://a/{i}\n", h) for i, h in enumerate(html)],

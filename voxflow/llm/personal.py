@@ -19,6 +19,9 @@ from voxflow.llm import corpus
 THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARACTERS = 40
+#: Texts are cut into parts of this many characters, so that a look at the context of a match costs the
+#: same wherever it stands.
+PART = 1024
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,10 @@ KINDS = [
          "x.m not rlike '^(000|666|9)|-00-|0000$'", 0.3, r"ssn|social|security"),
     Kind("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+", "x.m rlike '[0-9]' and x.m rlike '[A-Za-z]'",
          0.2, r"""(?:password|passwd|secret|token|api[_-]?key)["']?\s*[:=]\s*["']?\z"""),
+    # Keys that well-known services mark by their first letters, web tokens, and headers of private keys.
+    Kind("key", r"\b(?:(?:AKIA|ASIA)[0-9A-Z]{16}\b|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|"
+         r"AIza[A-Za-z0-9_-]{35}|[rs]k_live_[A-Za-z0-9]{16,}+|eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++)|"
+         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", "true", 0.9, r"key|token|secret"),
 ]
 BASE = ("email", "ip", "card", "phone")
 
@@ -70,6 +77,12 @@ def _sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _running_total(numbers: str) -> str:
+    """SQL for the running total of an array: each turn adds what stands 1, 2, 4, ... places before."""
+    return (f"aggregate(sequence(0, int(ceil(log2(size({numbers}))))), {numbers}, "
+            "(a, k) -> transform(a, (x, i) -> x + coalesce(get(a, i - shiftleft(1, k)), 0)))")
+
+
 def with_spans(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
     """Add an array of the personal data in column ``text``: structs (start, rank, end, kind, score).
 
@@ -79,28 +92,31 @@ def with_spans(docs: DataFrame, text: str = "text", into: str = "spans") -> Data
     """
     own = [f"_hits_{k.name}" for k in KINDS]
     found = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-    matches = {}
+    matches, steps = {}, {}
     for kind, column in zip(KINDS, own):
         every = f"regexp_extract_all(_text, {_sql(kind.pattern)}, 0)"
         none = "cast(array() as array<string>)"
         matches[column] = F.expr(f"if(contains(_text, '{kind.sign}'), {every}, {none})" if kind.sign else every)
-    found = fence(found.withColumns(matches))
+        # With the text between matches, their lengths give their places.
+        gaps = f"slice(transform(split(_text, {_sql(kind.pattern)}, -1), g -> length(g)), 1, size({column}))"
+        steps[f"_steps_{kind.name}"] = F.expr(f"if(size({column}) = 0, cast(array() as array<int>), "
+                                              f"zip_with({gaps}, {column}, (gap, m) -> gap + length(m)))")
+    parts = F.expr(f"regexp_extract_all(_text, '(?s).{{1,{PART}}}+', 0)")
+    found = fence(fence(found.withColumns(matches)).withColumns({**steps, "_parts": parts}))
     spans = []
     for rank, (kind, column) in enumerate(zip(KINDS, own)):
-        # The text between matches gives their places: each starts after all gaps and matches before it.
-        gaps = f"transform(split(_text, {_sql(kind.pattern)}, -1), g -> length(g))"
-        places = (f"aggregate(zip_with({gaps}, {column}, (gap, m) -> struct(gap, m)), "
-                  "named_struct('at', 0, 'out', cast(array() as array<struct<start:int,m:string>>)), "
-                  "(a, x) -> named_struct('at', a.at + x.gap + coalesce(length(x.m), 0), 'out', "
-                  "if(x.m is null, a.out, array_append(a.out, named_struct('start', a.at + x.gap, 'm', x.m)))), a -> a.out)")
-        near = f"lower(substring(_text, greatest(x.start - {CONTEXT_CHARACTERS}, 0) + 1, least(x.start, {CONTEXT_CHARACTERS})))"
+        places = (f"zip_with({_running_total(f'_steps_{kind.name}')}, {column}, "
+                  "(to, m) -> named_struct('start', to - length(m), 'm', m))")
+        since = f"greatest(x.start - {CONTEXT_CHARACTERS}, 0)"
+        near = (f"lower(substring(concat(get(_parts, int({since} div {PART})), coalesce(get(_parts, int({since} div {PART}) + 1), '')), "
+                f"{since} % {PART} + 1, least(x.start, {CONTEXT_CHARACTERS})))")
         score = f"double({kind.score} + if({near} rlike {_sql(kind.context)}, {CONTEXT_BONUS}, 0))"
         judged = (f"transform(filter({places}, x -> {kind.valid}), "
                   f"x -> named_struct('start', x.start, 'rank', {rank}, 'end', x.start + length(x.m), "
                   f"'kind', '{kind.name}', 'score', {score}))")
         spans.append(f"if(size({column}) = 0, cast(array() as array<struct<start:int,rank:int,end:int,kind:string,score:double>>), "
                      f"filter({judged}, s -> s.score >= {THRESHOLD}))")
-    return found.withColumn(into, F.expr(f"array_sort(concat({', '.join(spans)}))")).drop("_text", *own)
+    return found.withColumn(into, F.expr(f"array_sort(concat({', '.join(spans)}))")).drop("_text", "_parts", *own, *steps)
 
 
 def redact(text: Column, spans: Column) -> Column:
