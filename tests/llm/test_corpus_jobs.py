@@ -264,6 +264,14 @@ def test_url_rules(spark):
     assert sorted((str(r.url), str(r.rule), r.verdict) for r in found) == sorted(want)
 
 
+def test_long_rule_lists_get_a_larger_filter(spark):
+    assert [urls.filter_bits(n) for n in (0, 5, 16_384, 16_385, 4_000_000, 10**9)] == [12, 12, 12, 13, 20, 21]
+    rules = spark.range(40_000).selectExpr("concat('h', id, '.org') as host", "'/' as path", "'block' as verdict")
+    asked = spark.range(39_000, 41_000).selectExpr("id", "concat('http://www.h', id, '.org/x') as url")
+    assert urls.judge(asked, rules).filter("verdict = 'block'").count() == 1000
+    assert urls.judge(asked.limit(0), rules).count() == 0
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")

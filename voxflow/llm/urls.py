@@ -9,6 +9,8 @@ expressions.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def _hash(host_: Column, path_: Column) -> Column:
     return F.xxhash64(host_, path_)
 
 
+def filter_bits(rules: int) -> int:
+    """Size of the Bloom filter for a number of rules: a 64-bit block for every four, as a power of two.
+
+    It has 4,096 blocks at least and two million (16 MB) at most, enough for eight million rules. Longer
+    lists pass more keys that are not listed to the exact join.
+    """
+    return min(21, max(12, ceil(log2(max(rules, 1) / 4))))
+
+
 def judge(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """Add host, path, rule and verdict to ``urls`` (a column url and any others, but not these four).
 
@@ -52,8 +63,9 @@ def judge(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFr
              .filter("rule_host is not null and rule_path is not null")
              .groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict")))
     # A path has a key for each length that a rule's path has; URLs bound how many lengths there are.
-    depths = [r[0] for r in rules.select(F.length("rule_path")).distinct().collect()]
-    listed = bloom.build(rules.select(_hash(F.col("rule_host"), F.col("rule_path")).alias("key")), "key")
+    depths = {r[0]: r["count"] for r in rules.groupBy(F.length("rule_path")).count().collect()}
+    bits = filter_bits(sum(depths.values()))
+    listed = bloom.build(rules.select(_hash(F.col("rule_host"), F.col("rule_path")).alias("key")), "key", bits)
 
     distinct = urls.select("url").filter(F.col("url").contains("://")).distinct()
     labels = F.split(host(F.col("url")), r"\.")
@@ -64,7 +76,7 @@ def judge(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFr
             .select("url", "full", "rule_host", F.explode(F.array(*map(F.lit, depths or [0]))).alias("depth"))
             .filter(F.length("full") >= F.col("depth"))
             .select("url", "rule_host", F.expr("substring(full, 1, depth)").alias("rule_path")))
-    possible = keys.filter(bloom.may_contain(listed.scalar(), _hash(F.col("rule_host"), F.col("rule_path"))))
+    possible = keys.filter(bloom.may_contain(listed.scalar(), _hash(F.col("rule_host"), F.col("rule_path")), bits))
     size = F.length("rule_host") + F.length("rule_path")
     found = (possible.join(rules, ["rule_host", "rule_path"])
              .groupBy("url").agg(F.max(F.struct(size, F.length("rule_host"), F.concat("rule_host", "rule_path").alias("rule"),
