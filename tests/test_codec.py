@@ -2,6 +2,7 @@
 
 import pytest
 
+from voxflow.functions import codec
 from voxflow.plans.routing import decode_messages
 from helpers import messages
 
@@ -70,3 +71,12 @@ def test_unknown_fields_can_be_allowed(spark):
     lax = {r["offset"]: r["error"] for r in decode_messages(messages(spark, values), allow_unknown_fields=True).collect()}
     assert strict == {0: "unknown_field", 1: "unknown_field"}
     assert lax == {0: None, 1: "null_audio"}
+
+
+def test_oversized_junk_is_malformed_and_an_oversized_command_fails_the_job(spark, monkeypatch):
+    # A small limit stands for the real one. Spark can't parse the last value, but it starts as an object.
+    monkeypatch.setattr(codec, "VARIANT_BYTES", 8)
+    junk = [b'{"id":"a","audio":"QQQQQQQQ', b"not JSON at all", b'{"id":"a","audio":"QQ=="', b"\xff\xfe" * 8]
+    assert {r["error"] for r in decode_messages(messages(spark, junk)).collect()} == {"malformed"}
+    with pytest.raises(Exception, match="record too large to parse"):
+        decode_messages(messages(spark, [b'{"id":"a","audio":"QQ=="} more'])).collect()

@@ -132,12 +132,13 @@ def _sql_field(name: str, kind: str = "string") -> str:
 
 
 def _sql_record_error(df: DataFrame, value: str) -> str:
-    """The rules on a whole record. One that is too large for Spark to parse fails the job by name."""
+    """The rules on a whole record. A JSON object too large for Spark to hold fails the job by name."""
     v = f"`{value}`"
     place = "".join(f", ' {c} ', `{c}`" for c in ("partition", "offset") if c in df.columns)
     return (f"WHEN {v} IS NULL OR octet_length({v}) = 0 THEN '{schemas.ERR_NO_RECORD}' "
             f"WHEN is_variant_null({_DOC}) THEN '{schemas.ERR_NO_RECORD}' "
             f"WHEN {_DOC} IS NULL AND octet_length({v}) > {VARIANT_BYTES} "
+            f"AND json_object_keys(CAST({v} AS STRING)) IS NOT NULL "
             f"THEN raise_error(concat('record too large to parse:'{place}, ' bytes ', octet_length({v}))) "
             f"WHEN NOT is_valid_utf8(CAST({v} AS BINARY)) OR {_OBJ} IS NULL THEN '{schemas.ERR_MALFORMED}' ")
 
