@@ -24,6 +24,13 @@ def prose(seed, n, words=300):
     return " ".join(f"w{r.randrange(words)}" for _ in range(n))
 
 
+def test_places_of_tokens_are_packed_small():
+    places = (np.random.default_rng(5).pareto(1, 100_000) * 3).astype(np.int64) % 200_000
+    packed = lm.pack_places(places)
+    assert len(packed) < 1.5 * len(places)
+    assert (lm.unpack_places(pa.py_buffer(packed), len(places)) == places).all()
+
+
 def test_tokens_and_hashes_follow_the_rules_for_words():
     texts = ["A b\tC", None, "", "a B c", "ü Ü"]
     data, at = textbatch.utf8(pa.array(texts))

@@ -41,12 +41,13 @@ class Settings:
 
 
 def pack_places(places: np.ndarray) -> bytes:
-    """Whole numbers as bytes, all lowest bytes first, so that the many zeros of small numbers compress."""
-    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers as compressed bytes, all lowest bytes first, as small numbers are zero in all others."""
+    return pa.compress(places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def unpack_places(raw: pa.Buffer) -> np.ndarray:
-    """The numbers that ``pack_places`` packed."""
+def unpack_places(packed: pa.Buffer, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``pack_places`` packed."""
+    raw = pa.decompress(packed, 4 * n, "zstd")
     return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
@@ -125,7 +126,8 @@ def _block(row: dict, known: gru.Vocabulary) -> tuple[np.ndarray, ...]:
     if row["found"].is_valid:
         found = row["found"].values
         counts[found.field(0).to_numpy()] = found.field(1).to_numpy()
-    return unpack_places(row["places"].as_buffer()), counts, *known.encode(tokens, counts)
+    n = int(row["lengths"].values.to_numpy().sum())
+    return unpack_places(row["places"].as_buffer(), n), counts, *known.encode(tokens, counts)
 
 
 def train(blocks: DataFrame, known: gru.Vocabulary, settings: Settings) -> bytes:
