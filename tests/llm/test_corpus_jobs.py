@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from voxflow.llm import decontamination, language, lm, packing, personal, similar, textbatch, toxicity, urls, vectors, warc
+from voxflow.llm import decontamination, gru, language, lm, packing, personal, similar, textbatch, toxicity, urls, vectors, warc
 
 DOCS = "id long, text string, hash string"
 ODD = [(900, None, "x"), (901, "", "x"), (902, " \n\t ", "x"), (903, "one", "x"), (None, "no id here", None)]
@@ -311,6 +311,40 @@ def test_base_scores_count_tokens_over_all_blocks(spark):
     assert len(found) == len(rows)
 
 
+def test_counted_blocks_name_common_tokens_only(spark):
+    rows = [(i, prose(i, 400, 3000) + " the" * 40, i == 0) for i in range(12)]
+    docs = spark.createDataFrame(rows, "id long, text string, held_out boolean")
+    blocks = lm.token_blocks(docs, lm.Settings(block_bytes=4000)).localCheckpoint()
+    counts = lm.count_tokens(blocks)
+    known, _, distinct = lm.vocabulary(counts.filter("count > 0"), lm.Settings())
+    counted = lm.with_counts(blocks, counts, known)
+    named = {t % 2**64 for r in counted.collect() for _, _, t in r.found if t is not None}
+    assert "tokens" not in counted.columns and set(known.head.tolist()) <= named and len(named) < distinct / 2
+
+
+def test_gradients_of_predictions():
+    known = gru.Vocabulary(np.arange(100, dtype=np.uint64), np.arange(200.0, 100, -1), np.array([5.0, 9.0]))
+    model, rng = gru.Model(known, 4), np.random.default_rng(2)
+    states, number = rng.normal(size=(50, 4)).astype(np.float32), rng.integers(0, 102, 50)
+    kind = np.where(number < 100, number // gru.CLASS_SIZE, number - 98)
+    for name in ("classes", "tokens"):
+        model.weights[name] += rng.normal(0, 0.3, model.weights[name].shape).astype(np.float32)
+    slopes: dict = {}
+    _, back = model.predict(states, kind, number, slopes)
+
+    def change(values, at):
+        """How the mean loss follows one value."""
+        losses, old = [], values[at]
+        for values[at] in (old + 0.01, old - 0.01):
+            losses.append(-model.predict(states, kind, number)[0].astype(float).mean())
+        values[at] = old
+        return (losses[0] - losses[1]) / 0.02
+
+    assert abs(change(states, (7, 2)) - back[7, 2]) < 1e-4
+    for name, at in (("classes", (1, 3)), ("classes", (4, 0)), ("tokens", (0, 2, 5)), ("tokens", (1, 4, 7))):
+        assert abs(change(model.weights[name], at) - slopes[name][at]) < 1e-4
+
+
 def test_toxicity_is_learned_from_tables(spark):
     rows = [(i, prose(i, 60) + (" vile insult" if i % 4 == 0 else "")) for i in range(400)]  # invented insults
     model = toxicity.train(spark.createDataFrame([*rows, (None, None)], "id long, text string"),

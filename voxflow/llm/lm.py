@@ -64,9 +64,10 @@ def token_blocks(docs: DataFrame, settings: Settings) -> DataFrame:
                 starts, ends, first = textbatch.words(data, at)
                 tokens = np.insert(textbatch.word_hashes(data, starts, ends), first[1:], np.uint64(END))
                 lengths = np.diff(first) + 1
-                distinct, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
+                listed = pa.array(tokens).dictionary_encode()
+                distinct, place = listed.dictionary.to_numpy(), listed.indices.to_numpy()
                 # The commonest tokens come first, so that most places are small numbers.
-                order = np.argsort(-times, kind="stable")
+                order = np.argsort(-np.bincount(place, minlength=len(distinct)), kind="stable")
                 distinct, place = distinct[order], np.argsort(order)[place]
                 learn = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool), lengths)
                 seen = np.bincount(place[learn], minlength=len(distinct))
@@ -89,16 +90,19 @@ def count_tokens(blocks: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("blocks")))
 
 
-def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+def with_counts(blocks: DataFrame, counts: DataFrame, known: gru.Vocabulary) -> DataFrame:
     """Blocks with the corpus-wide counts of their tokens, by the tokens' places.
 
-    Most distinct tokens are in a single block, whose own count is that of the corpus already.
+    Most distinct tokens are in a single block, whose own count is that of the corpus already. Only tokens
+    common enough for the model to predict one by one are still named, so most hashes aren't moved along.
     """
-    counts = counts.filter("blocks > 1").select("token", "count")
+    common = F.col("count") >= (float(known.head_counts[-1]) if len(known.head) else float("inf"))
+    counts = counts.filter((F.col("blocks") > 1) | common).select("token", "count", common.alias("common"))
     listed = blocks.select("block", F.posexplode("tokens").alias("place", "token"))
     found = (listed.join(counts, "token").groupBy("block")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("found")))
-    return blocks.join(found, "block", "left")
+             .agg(F.collect_list(F.struct("place", "count", F.when(F.col("common"), F.col("token")).alias("token")))
+                  .alias("found")))
+    return blocks.drop("tokens").join(found, "block", "left")
 
 
 def vocabulary(counts: DataFrame, settings: Settings) -> tuple[gru.Vocabulary, int, int]:
@@ -121,13 +125,14 @@ def vocabulary(counts: DataFrame, settings: Settings) -> tuple[gru.Vocabulary, i
 
 def _block(row: dict, known: gru.Vocabulary) -> tuple[np.ndarray, ...]:
     """A block's tokens as arrays: places, counts by distinct token, and their codes for the model."""
-    tokens = np.array(row["tokens"].values, np.int64).view(np.uint64)
     counts = np.array(row["seen"].values, np.int64)
+    named, tokens = np.zeros(0, np.int64), np.zeros(0, np.uint64)
     if row["found"].is_valid:
-        found = row["found"].values
-        counts[found.field(0).to_numpy()] = found.field(1).to_numpy()
+        at, count, token = row["found"].values.flatten()
+        counts[at.to_numpy()] = count.to_numpy()
+        named, tokens = at.filter(token.is_valid()).to_numpy(), token.drop_null().to_numpy().view(np.uint64)
     n = int(row["lengths"].values.to_numpy().sum())
-    return unpack_places(row["places"].as_buffer(), n), counts, *known.encode(tokens, counts)
+    return unpack_places(row["places"].as_buffer(), n), counts, *known.encode(counts, named, tokens)
 
 
 def train(blocks: DataFrame, known: gru.Vocabulary, settings: Settings) -> bytes:
@@ -186,7 +191,7 @@ def score(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     blocks = corpus.keep(token_blocks(docs, settings), "token_blocks")
     counts = corpus.keep(count_tokens(blocks), "token_counts")
     known, total, distinct = vocabulary(counts.filter("count > 0"), settings)
-    blocks = corpus.keep(with_counts(blocks, counts), "counted_blocks")
+    blocks = corpus.keep(with_counts(blocks, counts, known), "counted_blocks")
     weights = train(blocks, known, settings)
 
     @textbatch.frugal
